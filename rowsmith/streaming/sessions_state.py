@@ -1,0 +1,124 @@
+"""Per-(user, day) session state for the streaming sessioniser.
+
+Sessions never cross midnight, so each (user, day) group is sessionised on its own: the state
+holds that group's distinct events until the watermark passes the end of the day, then is
+dropped. Spreading state by day keeps one very active account from piling all its events into
+a single state row. Each call re-emits the group's sessions (sign +1) and retracts the ones it
+emitted before (sign -1), so downstream tables can be replaced or adjusted exactly.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import types as T
+
+CART_TYPES = ("cart", "add_to_cart", "addtocart")
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("sign", T.IntegerType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("local_num", T.IntegerType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("end_time", T.TimestampNTZType()),
+        T.StructField("seconds", T.LongType()),
+        T.StructField("event_count", T.LongType()),
+        T.StructField("total_revenue", T.DoubleType()),
+        T.StructField("device_type", T.StringType()),
+        T.StructField("traffic_source", T.StringType()),
+        T.StructField("has_view", T.BooleanType()),
+        T.StructField("has_cart", T.BooleanType()),
+        T.StructField("has_purchase", T.BooleanType()),
+        T.StructField("converted", T.BooleanType()),
+    ]
+)
+STATE_SCHEMA = T.StructType(
+    [T.StructField("events", T.StringType()), T.StructField("emitted", T.StringType())]
+)
+EVENT_COLUMNS = ["event_id", "ts", "event_type", "price", "device_type", "traffic_source"]
+
+
+def _sessions(ev: pd.DataFrame, gap_seconds: int, first_event: bool, by_revenue: bool):
+    ev = ev.drop_duplicates("event_id").sort_values(["ts", "event_id"], kind="mergesort")
+    ts = ev["ts"].to_numpy(dtype="datetime64[ns]")
+    gaps = np.diff(ts).astype("timedelta64[s]").astype(np.int64)
+    starts = np.concatenate([[True], gaps > gap_seconds])
+    ev = ev.assign(local_num=np.cumsum(starts).astype(np.int32))
+    rows = []
+    for num, g in ev.groupby("local_num", sort=True):
+        etype = g["event_type"]
+        purchase = (etype == "purchase").to_numpy()
+        revenue = float(g["price"].to_numpy()[purchase].sum()) if purchase.any() else 0.0
+        if first_event:
+            device, source = g["device_type"].iloc[0], g["traffic_source"].iloc[0]
+        else:
+            device = g["device_type"].dropna().min() if g["device_type"].notna().any() else None
+            source = (
+                g["traffic_source"].dropna().min() if g["traffic_source"].notna().any() else None
+            )
+        start, end = g["ts"].iloc[0], g["ts"].iloc[-1]
+        has_purchase = bool(purchase.any())
+        rows.append(
+            dict(
+                local_num=int(num),
+                start_time=start,
+                end_time=end,
+                seconds=int((end - start).total_seconds()),
+                event_count=len(g),
+                total_revenue=revenue,
+                device_type=None if pd.isna(device) else device,
+                traffic_source=None if pd.isna(source) else source,
+                has_view=bool((etype == "view").any()),
+                has_cart=bool(etype.isin(CART_TYPES).any()),
+                has_purchase=has_purchase,
+                converted=(revenue > 0) if by_revenue else has_purchase,
+            )
+        )
+    return ev, rows
+
+
+def make_state_function(gap_seconds: int, first_event: bool, by_revenue: bool):
+    """The function for ``applyInPandasWithState`` under one set of session rules."""
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        user_id, day = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        old_events = pd.DataFrame(columns=EVENT_COLUMNS)
+        emitted = []
+        if state.exists:
+            stored_events, stored_emitted = state.get
+            old_events = pd.DataFrame(json.loads(stored_events), columns=EVENT_COLUMNS)
+            old_events["ts"] = pd.to_datetime(old_events["ts"])
+            emitted = json.loads(stored_emitted)
+        new = [p[EVENT_COLUMNS] for p in pdfs]
+        events = pd.concat([old_events, *new], ignore_index=True)
+        events["ts"] = pd.to_datetime(events["ts"])
+        events, rows = _sessions(events, gap_seconds, first_event, by_revenue)
+
+        out = [dict(sign=1, user_id=user_id, day=day, **r) for r in rows]
+        out += [
+            dict(sign=-1, user_id=user_id, day=day, local_num=e[0], device_type=e[1],
+                 converted=e[2], event_count=0)
+            for e in emitted
+        ]
+        keep = events[EVENT_COLUMNS].assign(ts=events["ts"].dt.strftime("%Y-%m-%dT%H:%M:%S"))
+        state.update(
+            (
+                json.dumps(keep.astype(object).where(keep.notna(), None).values.tolist()),
+                json.dumps([[r["local_num"], r["device_type"], r["converted"]] for r in rows]),
+            )
+        )
+        day_end = pd.Timestamp(day) + pd.Timedelta(days=1)
+        state.setTimeoutTimestamp(int(day_end.value // 1_000_000))
+        frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        yield frame
+
+    return update
