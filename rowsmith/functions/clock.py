@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from .strings import col_of, strip
 
-NULL_INT = F.lit(None).cast("int")
+
+def _null_int() -> Column:
+    return F.lit(None).cast("int")
 
 
 def _twelve_hour(hh: Column, marker: Column) -> Column:
@@ -33,7 +35,7 @@ def hour_strict(c: Column | str) -> Column:
     hh = F.substring(digits, 1, 2).try_cast("int")
     mm = F.substring(digits, 3, 2).try_cast("int")
     ok = ok & hh.between(1, 12) & mm.between(0, 59)
-    return F.when(ok, _twelve_hour(hh, marker)).otherwise(NULL_INT)
+    return F.when(ok, _twelve_hour(hh, marker)).otherwise(_null_int())
 
 
 def hour_lenient(c: Column | str) -> Column:
@@ -42,7 +44,7 @@ def hour_lenient(c: Column | str) -> Column:
     ok = s.rlike("^[0-9]{4}[AP]$")
     hh = F.substring(s, 1, 2).try_cast("int")
     marker = F.substring(s, 5, 1)
-    return F.when(ok, _twelve_hour(hh, marker)).otherwise(NULL_INT)
+    return F.when(ok, _twelve_hour(hh, marker)).otherwise(_null_int())
 
 
 def issue_year_strict(c: Column | str) -> Column:

@@ -133,7 +133,7 @@ sessions AS (
   SELECT printf('%s_R%03d', user_id, session_num) AS session_id, user_id,
          CAST(session_num AS INTEGER) AS session_num, min(ts) AS start_time, max(ts) AS end_time,
          CAST(floor(date_diff('second', min(ts), max(ts)) / 60) AS INTEGER) AS duration_minutes,
-         count(*)::BIGINT AS event_count, bool_or(event_type = 'purchase') AS converted,
+         count(*)::BIGINT AS event_count, coalesce(bool_or(event_type = 'purchase'), false) AS converted,
          coalesce(sum(CASE WHEN event_type = 'purchase' THEN price END), 0.0) AS total_revenue,
          first(device_type ORDER BY ts, event_id) AS device_type,
          first(traffic_source ORDER BY ts, event_id) AS traffic_source,

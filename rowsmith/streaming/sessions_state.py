@@ -98,8 +98,10 @@ def make_state_function(gap_seconds: int, first_event: bool, by_revenue: bool):
             old_events = pd.DataFrame(json.loads(stored_events), columns=EVENT_COLUMNS)
             old_events["ts"] = pd.to_datetime(old_events["ts"])
             emitted = json.loads(stored_emitted)
-        new = [p[EVENT_COLUMNS] for p in pdfs]
-        events = pd.concat([old_events, *new], ignore_index=True)
+        parts = [p[EVENT_COLUMNS] for p in pdfs]
+        if len(old_events):
+            parts.insert(0, old_events)
+        events = pd.concat(parts, ignore_index=True)
         events["ts"] = pd.to_datetime(events["ts"])
         events, rows = _sessions(events, gap_seconds, first_event, by_revenue)
 
@@ -116,8 +118,10 @@ def make_state_function(gap_seconds: int, first_event: bool, by_revenue: bool):
                 json.dumps([[r["local_num"], r["device_type"], r["converted"]] for r in rows]),
             )
         )
-        day_end = pd.Timestamp(day) + pd.Timedelta(days=1)
-        state.setTimeoutTimestamp(int(day_end.value // 1_000_000))
+        day_end_ms = int((pd.Timestamp(day) + pd.Timedelta(days=1)).value // 1_000_000)
+        # Rows later than the promised lateness can reach a day the watermark has passed;
+        # such a group expires at the next watermark move instead of failing the query.
+        state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
         frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
         yield frame
 
