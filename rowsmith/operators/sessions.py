@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import parse_event_time
 from ..functions.strings import blank_to_null, is_decimal_text, strip
-from ..runtime import attach_row
+from ..runtime import attach_row, cut_lineage
 
 CART_TYPES = ("cart", "add_to_cart", "addtocart")
 TEXT_FIELDS = ("product_id", "category", "device_type", "traffic_source")
@@ -102,7 +102,9 @@ def funnel_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+def sessionize(
+    events: DataFrame, rules: SessionRules = DEFAULT_RULES, materialise: bool = True
+) -> DataFrame:
     """One row per (user, session) from typed events.
 
     A session starts at a user's first event, after a gap strictly over ``gap_seconds``, and
@@ -112,6 +114,10 @@ def sessionize(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFr
     by event id, the gap window and the per-session aggregate all reuse that partitioning.
     Session numbers per user are then the per-day numbers plus the count of the user's
     sessions on earlier days, taken from a small per-(user, day) table.
+
+    With ``materialise`` the per-session table is checkpointed once, so the events are not
+    scanned and shuffled a second time for the offsets, and a lost executor recomputes from
+    the checkpoint.
     """
     ev = events.withColumn("day", F.to_date("ts")).repartition("user_id", "day")
     ev = ev.dropDuplicates(["user_id", "day", "event_id"])
@@ -142,6 +148,8 @@ def sessionize(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFr
         F.coalesce(F.bool_or(is_purchase), F.lit(False)).alias("has_purchase"),
     )
 
+    if materialise:
+        per_session = cut_lineage(per_session)
     per_day = per_session.groupBy("user_id", "day").agg(F.max("_local").alias("_n"))
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(
