@@ -17,7 +17,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write ``df`` as CSV or TSV text, replacing earlier output.
 
-    Fields holding the separator, quotes or newlines are quoted, with quotes doubled.
+    Fields holding the separator, quotes or newlines are quoted, with quotes doubled; leading
+    and trailing spaces are kept as they are.
     """
     (
         df.write.mode("overwrite")
@@ -25,7 +26,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
