@@ -293,6 +293,44 @@ def hotspot_concentration(hotspots: DataFrame, priced: DataFrame, n: int = 10) -
     )
 
 
+def location_hour_counts(priced: DataFrame) -> DataFrame:
+    """Tickets and fines per (stripped location, hour of day); one partially aggregated pass
+    from which both the location ranking and each location's busiest hours are derived."""
+    loc = location_keys(priced.select(*LOCATION, "hour_of_day", "fine"))
+    return loc.groupBy(*LOCATION, "hour_of_day").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("fine").alias("revenue")
+    )
+
+
+def revenue_hotspots_from_counts(counts: DataFrame, k: int = 20, days: int = 365) -> DataFrame:
+    """``revenue_hotspots`` computed from ``location_hour_counts``."""
+    usable = counts.filter((F.col("street_code1") != "") & (F.col("street_name") != ""))
+    agg = usable.groupBy(*LOCATION).agg(
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+    )
+    order = [F.col("tickets").desc(), F.col("street_code1").asc(), F.col("street_name").asc()]
+    top = ranked_top(agg, order, k, [*LOCATION, "tickets", "revenue"])
+    return top.withColumn("tickets_per_day", F.col("tickets") / F.lit(float(days)))
+
+
+def peak_hours_from_counts(hotspots: DataFrame, counts: DataFrame, width: int = 4):
+    """Busiest circular window of each ranked location, from ``location_hour_counts``."""
+    spots = F.broadcast(hotspots.select("rank", *LOCATION))
+    at_spots = counts.filter(F.col("hour_of_day").between(0, 23)).join(spots, list(LOCATION))
+    best = best_window(
+        window_totals(at_spots, ["rank"], "hour_of_day", "tickets", width), ["rank"], width
+    )
+    out = spots.join(best, "rank", "left")
+    return out.select(
+        F.col("rank").cast("int").alias("rank"),
+        *LOCATION,
+        F.coalesce("start_hour", F.lit(0)).cast("int").alias("start_hour"),
+        F.coalesce("end_hour", F.lit(width - 1)).cast("int").alias("end_hour"),
+        F.coalesce("total_tickets", F.lit(0)).cast("bigint").alias("window_tickets"),
+    )
+
+
 def hotspot_peak_hours(hotspots: DataFrame, clean: DataFrame, width: int = 4) -> DataFrame:
     """Busiest circular window of the day for each ranked location.
 

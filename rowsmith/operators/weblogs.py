@@ -165,6 +165,44 @@ def sensitive_paths_of(flagged: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def path_counts(flagged: DataFrame) -> DataFrame:
+    """Requests and errors per ``(hour, ip, base_path)`` with the path's sensitivity.
+
+    Scores (sum over paths) and sensitive-path hits both derive from this one partially
+    aggregated table, so the log is parsed, deduplicated and shuffled once for both.
+    """
+    return flagged.groupBy("hour", "ip", base_path().alias("base_path")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("is_error").alias("errors"),
+        F.bool_or("is_sensitive").alias("is_sensitive"),
+    )
+
+
+def scores_from_paths(paths: DataFrame, weights: tuple[int, int, int] = (1, 3, 10)):
+    """``score_clients`` computed from ``path_counts``."""
+    w_req, w_err, w_sens = weights
+    agg = paths.groupBy("hour", "ip").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.coalesce(F.sum(F.when(F.col("is_sensitive"), F.col("requests"))), F.lit(0)).alias(
+            "sensitive"
+        ),
+    )
+    score = w_req * F.col("requests") + w_err * F.col("errors") + w_sens * F.col("sensitive")
+    return agg.select(
+        "hour", "ip",
+        *[F.col(c).cast("bigint").alias(c) for c in ("requests", "errors", "sensitive")],
+        score.cast("bigint").alias("score"),
+    )
+
+
+def sensitive_hits_of_top(paths: DataFrame, k: int = 3) -> DataFrame:
+    """Sensitive base paths and hit counts of every hour's top-``k`` clients."""
+    top = F.broadcast(top_clients_per_hour(scores_from_paths(paths), k).select("hour", "ip"))
+    hits = paths.filter("is_sensitive").join(top, ["hour", "ip"], "inner")
+    return hits.select("hour", "ip", "base_path", F.col("requests").alias("hits"))
+
+
 def approx_distinct_clients_per_hour(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ips per hour (relative standard error ``rsd``)."""
     return parsed.groupBy("hour").agg(

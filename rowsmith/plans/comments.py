@@ -8,8 +8,6 @@ folder, in a folder named after the input location.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as EV
 from ..operators import textclass as TC
-from ..runtime import work_path
+from ..runtime import work_path_for
 from ..sources.sinks import path_exists, save_model, write_parquet
 from ..sources.tables import read_table
 
@@ -31,8 +29,7 @@ def _labelled(spark, tables_dir) -> DataFrame:
 
 
 def _model_dir(spark, tables_dir) -> str:
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "comment_model", key)
+    return work_path_for(spark, "comment_model", tables_dir)
 
 
 def comment_text_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +132,7 @@ def write_batch_scores(spark: SparkSession, tables_dir: str, output_path: str) -
 
 def saved_model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxic probability and prediction for every test comment, written and read back."""
-    out = work_path(spark, "comment_scores")
+    out = work_path_for(spark, "comment_scores", tables_dir)
     write_batch_scores(spark, tables_dir, out)
     return spark.read.parquet(out)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import segmentation as SG
 from ..operators import sessions as SS
-from ..runtime import cut_lineage, work_path
+from ..runtime import cut_lineage, work_path_for
 from ..sources.sinks import write_parquet
 from .sessions import _DEFAULT_SESSIONS, _DF_SESSIONS, sessions_dataframe_rules, sessions_default
 
@@ -79,22 +79,24 @@ def write_seeded_segments(
 def kmeans_seeded_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with their seeded k-means cluster and marketing segment."""
     return write_seeded_segments(
-        spark, tables_dir, work_path(spark, "kmeans_seeded"), work_path(spark, "segments")
+        spark,
+        tables_dir,
+        work_path_for(spark, "kmeans_seeded", tables_dir),
+        work_path_for(spark, "segments", tables_dir),
     )
 
 
 def kmeans_seeded_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids, sizes and movement of every round of the seeded run."""
-    run = run_seeded_kmeans(
-        spark, _materialised_points(spark, tables_dir), work_path(spark, "kmeans_seeded")
-    )
+    points = _materialised_points(spark, tables_dir)
+    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
     return SG.convergence_table(run)
 
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, share, mean RFM, rank and segment of every final cluster."""
     points = _materialised_points(spark, tables_dir)
-    run = run_seeded_kmeans(spark, points, work_path(spark, "kmeans_seeded"))
+    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
     return SG.segment_profiles(SG.assign_nearest(points, run.centroids))
 
 
@@ -102,7 +104,7 @@ def segment_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFr
     """Conversion per (segment, device type) over all sessions."""
     sessions = cut_lineage(sessions_default(spark, tables_dir))
     points = cut_lineage(SG.rfm_features(sessions))
-    run = run_seeded_kmeans(spark, points, work_path(spark, "kmeans_seeded"))
+    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
     assigned = SG.assign_nearest(points, run.centroids)
     labels = SG.label_points(assigned, SG.segment_profiles(assigned)).select("user_id", "segment")
     joined = sessions.join(labels, "user_id", "inner")

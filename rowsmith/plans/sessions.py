@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import sessions as SS
-from ..runtime import work_path
+from ..runtime import work_path_for
 from ..sources.sinks import write_parquet
 from ..sources.tables import CLICK_EVENTS, read_parquet, read_table
 
@@ -49,7 +49,7 @@ def write_sessions(spark: SparkSession, events_path: str, output_path: str) -> N
 
 def sessionize_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session table, written and read back."""
-    out = work_path(spark, "sessions")
+    out = work_path_for(spark, "sessions", tables_dir)
     write_sessions(spark, f"{tables_dir}/click_events.parquet", out)
     return spark.read.parquet(out)
 

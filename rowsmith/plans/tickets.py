@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.standardize import COLOR_MAP, COLOR_MAP_KEEP_R, STATE_MAP, STATE_MAP_DATAFRAME_RULES
 from ..operators import tickets as TK
-from ..runtime import work_path
+from ..runtime import cut_lineage, work_path_for
 from ..sources.sinks import path_exists, write_parquet
 from ..sources.tables import FINE_CODES, PARKING_TICKETS, TICKET_COLUMNS, read_parquet, read_table
 
@@ -46,14 +46,14 @@ def write_clean_tickets(
 
 def clean_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tickets under the full rule set, written and read back."""
-    out = work_path(spark, "clean_tickets")
+    out = work_path_for(spark, "clean_tickets", tables_dir)
     write_clean_tickets(spark, f"{tables_dir}/parking_tickets.parquet", out)
     return spark.read.parquet(out)
 
 
 def clean_tickets_dataframe_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tickets under the looser rule set, written and read back."""
-    out = work_path(spark, "clean_tickets_dataframe_rules")
+    out = work_path_for(spark, "clean_tickets_dataframe_rules", tables_dir)
     write_clean_tickets(
         spark, f"{tables_dir}/parking_tickets.parquet", out, TK.CleaningRules.dataframe_rules()
     )
@@ -156,10 +156,10 @@ def write_revenue_hotspots(
 
 def revenue_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 locations with revenue and tickets per day, written and read back."""
-    out = work_path(spark, "revenue_hotspots")
+    out = work_path_for(spark, "revenue_hotspots", tables_dir)
     write_revenue_hotspots(
         spark,
-        work_path(spark, "clean_tickets"),
+        work_path_for(spark, "clean_tickets", tables_dir),
         f"{tables_dir}/parking_tickets.parquet",
         f"{tables_dir}/fine_codes.parquet",
         out,
@@ -175,9 +175,10 @@ def hotspot_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspot_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest four-hour window at each of the 20 busiest locations."""
-    clean = _clean(spark, tables_dir)
-    spots = TK.revenue_hotspots(TK.attach_fines(clean, _fines(spark, tables_dir)))
-    return TK.hotspot_peak_hours(spots, clean)
+    # Per-(location, hour) counts are small; checkpointed once, they feed both the ranking and
+    # the per-location windows, so the tickets are scanned and shuffled once.
+    counts = cut_lineage(TK.location_hour_counts(_priced(spark, tables_dir)))
+    return TK.peak_hours_from_counts(TK.revenue_hotspots_from_counts(counts), counts)
 
 
 def approx_heavy_hitter_streets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..operators import weblogs as W
-from ..runtime import work_path
+from ..runtime import cut_lineage, work_path_for
 from ..sources.sinks import read_delimited, write_delimited
 from ..sources.tables import read_parquet, read_table, ACCESS_LOG
 
@@ -66,7 +66,7 @@ def write_suspicious_clients_report(
 
 def suspicious_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most suspicious clients of each hour, written as a TSV report and read back."""
-    out = work_path(spark, "suspicious_clients_hourly")
+    out = work_path_for(spark, "suspicious_clients_hourly", tables_dir)
     write_suspicious_clients_report(spark, f"{tables_dir}/access_log.parquet", out)
     return read_delimited(spark, out, REPORT_SCHEMA, sep="\t")
 
@@ -79,23 +79,34 @@ def write_suspicious_clients_in_range(
     start, end = W.parse_hour_range(hour_range)
     raw = read_parquet(spark, log_path, ACCESS_LOG)
     scores = W.score_clients(W.flag_requests(W.parse_access_log(raw)))
-    write_delimited(W.top_clients_in_range(scores, start, end, k).coalesce(1), output_dir, sep="\t")
+    report = W.top_clients_in_range(scores, start, end, k).coalesce(1)
+    write_delimited(report, output_dir, sep="\t")
+
+
+RANGE_REPORT_SCHEMA = T.StructType(
+    [REPORT_SCHEMA["rank"], REPORT_SCHEMA["hour"]]
+    + [REPORT_SCHEMA[c] for c in ("ip", "score", "requests", "errors", "sensitive")]
+)
 
 
 def suspicious_clients_in_range(
     spark: SparkSession, tables_dir: str, hour_range: str = "22-02"
 ) -> DataFrame:
-    """Top three (hour, client) pairs between 22:00 and 02:00."""
-    start, end = W.parse_hour_range(hour_range)
-    scores = W.score_clients(_flagged(spark, tables_dir))
-    return W.top_clients_in_range(scores, start, end)
+    """Top three (hour, client) pairs between 22:00 and 02:00, written as a TSV report and
+    read back."""
+    out = work_path_for(spark, "suspicious_clients_in_range", tables_dir)
+    write_suspicious_clients_in_range(
+        spark, f"{tables_dir}/access_log.parquet", out, hour_range
+    )
+    return read_delimited(spark, out, RANGE_REPORT_SCHEMA, sep="\t")
 
 
 def suspicious_client_sensitive_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensitive base paths probed by each hour's top-3 clients, with hit counts."""
-    flagged = _flagged(spark, tables_dir)
-    top = W.top_clients_per_hour(W.score_clients(flagged))
-    return W.sensitive_paths_of(flagged, top).select("hour", "ip", "base_path", "hits")
+    # The per-path table is small; checkpointing it lets the ranking and the hit list share
+    # one parse, deduplication and shuffle of the log.
+    paths = cut_lineage(W.path_counts(_flagged(spark, tables_dir)))
+    return W.sensitive_hits_of_top(paths)
 
 
 def approx_distinct_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

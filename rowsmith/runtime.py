@@ -30,6 +30,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rowsmith", *parts])
 
 
+def work_path_for(spark: SparkSession, name: str, source: str) -> str:
+    """A job folder below the shared checkpoint folder that is specific to the job's input
+    location, so outputs of runs over different inputs never mix."""
+    import hashlib
+
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, name, key)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the configured shared folder."""
     sc = spark.sparkContext
