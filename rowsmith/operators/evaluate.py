@@ -100,3 +100,12 @@ def positive_probability(col: str = "probability") -> Column:
     from pyspark.ml.functions import vector_to_array
 
     return F.get(vector_to_array(F.col(col)), 1)
+
+
+def compare_models(**metric_tables: DataFrame) -> DataFrame:
+    """Metric tables of any number of models side by side: ``(model, metric, value)``."""
+    out = None
+    for name, table in metric_tables.items():
+        t = table.select(F.lit(name).alias("model"), "metric", "value")
+        out = t if out is None else out.unionByName(t)
+    return out

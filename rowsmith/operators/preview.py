@@ -1,0 +1,10 @@
+"""A quick look at a result table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def preview(df: DataFrame, cols: list[str], order_by: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a global top-n: each task keeps n rows)."""
+    return df.orderBy(*order_by).limit(n).select(*cols)

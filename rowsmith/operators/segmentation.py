@@ -180,6 +180,7 @@ def kmeans_seeded(
     tol: float = 0.001,
     decimals: int = 6,
     materialise: bool = True,
+    on_empty: str = "keep",
 ) -> SeededRun:
     """K-means from fixed seed centroids, resumable.
 
@@ -189,8 +190,11 @@ def kmeans_seeded(
     round whose largest movement is strictly below ``tol``, or after ``max_iter`` rounds. With
     ``materialise`` the points are checkpointed once (pass False when they already are), so
     every round starts from the same stored table; only k centroid rows per round reach the
-    driver.
+    driver. A cluster that loses all its members keeps its centroid (``on_empty='keep'``) or
+    stops the run (``on_empty='error'``).
     """
+    if on_empty not in ("keep", "error"):
+        raise ValueError("on_empty must be 'keep' or 'error'")
     spark = points.sparkSession
     k = len(seeds)
     done = _load_rounds(spark, state_dir, k)
@@ -204,14 +208,22 @@ def kmeans_seeded(
         pts = points.select("user_id", *cols)
         pts = cut_lineage(pts) if materialise else pts
         for r in range(n_done + 1, max_iter + 1):
-            stats = kmeans_step(pts, centroids, cols, decimals).orderBy("cluster").collect()
-            old = {c[0]: c[1:] for c in centroids}
+            means = {
+                x["cluster"]: x
+                for x in assign_nearest(pts, centroids, cols).groupBy("cluster").agg(
+                    F.count(F.lit(1)).alias("users"),
+                    *[F.round(F.avg(c), decimals).alias(c) for c in cols],
+                ).collect()
+            }
             rows, new = [], []
-            for s in stats:
-                pos = tuple(float(s[c]) for c in cols)
-                move = math.sqrt(sum((a - b) ** 2 for a, b in zip(pos, old[s["cluster"]])))
-                rows.append((int(s["cluster"]), int(s["users"]), *pos, move))
-                new.append((int(s["cluster"]), *pos))
+            for cid, *old in centroids:
+                got = means.get(cid)
+                if got is None and on_empty == "error":
+                    raise RuntimeError(f"cluster {cid} has no members in round {r}")
+                pos = tuple(float(got[c]) for c in cols) if got else tuple(old)
+                move = math.sqrt(sum((a - b) ** 2 for a, b in zip(pos, old)))
+                rows.append((int(cid), int(got["users"]) if got else 0, *pos, move))
+                new.append((int(cid), *pos))
             spark.createDataFrame(rows, ROUND_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
                 f"{state_dir}/round={r}"
             )
@@ -269,9 +281,10 @@ def label_points(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     return assigned.join(F.broadcast(profiles.select("cluster", "segment")), "cluster", "left")
 
 
-def kmeans_library(points: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 15,
-                   tol: float = 0.001, cols=FEATURES) -> DataFrame:
-    """K-means with Spark ML's own initialisation (k-means||); adds ``cluster``."""
+def fit_kmeans_library(points: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 15,
+                       tol: float = 0.001, cols=FEATURES):
+    """K-means with Spark ML's own initialisation (k-means||). Returns the model and the
+    points with their ``cluster``."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -280,6 +293,31 @@ def kmeans_library(points: DataFrame, k: int = 4, seed: int = 42, max_iter: int
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
         predictionCol="cluster",
     ).fit(vec)
-    return model.transform(vec).select(
+    assigned = model.transform(vec).select(
         "user_id", *cols, F.col("cluster").cast("int").alias("cluster")
     )
+    return model, assigned
+
+
+def kmeans_library(points: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 15,
+                   tol: float = 0.001, cols=FEATURES) -> DataFrame:
+    """Points with their library k-means ``cluster``."""
+    return fit_kmeans_library(points, k, seed, max_iter, tol, cols)[1]
+
+
+def library_convergence_report(spark: SparkSession, model, cols=FEATURES) -> DataFrame:
+    """Rounds run, size and final centre of every cluster of a fitted library model (k rows,
+    from the model summary)."""
+    summary = model.summary
+    rows = [
+        (i, int(size), *[float(v) for v in center], int(summary.numIter),
+         float(summary.trainingCost))
+        for i, (size, center) in enumerate(zip(summary.clusterSizes, model.clusterCenters()))
+    ]
+    schema = T.StructType(
+        [T.StructField("cluster", T.IntegerType()), T.StructField("users", T.LongType())]
+        + [T.StructField(c, T.DoubleType()) for c in cols]
+        + [T.StructField("iterations", T.IntegerType()),
+           T.StructField("training_cost", T.DoubleType())]
+    )
+    return spark.createDataFrame(rows, schema)

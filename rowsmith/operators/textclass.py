@@ -63,6 +63,17 @@ def keyed_side(key: str, test_percent: int = 20) -> Column:
     return F.when(bucket < test_percent, F.lit("test")).otherwise(F.lit("train"))
 
 
+def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = None):
+    """``(train, test)``. With ``key`` the split is a hash of the key alone (reproducible on
+    any partitioning); without it Spark's seeded ``randomSplit`` is used."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed=seed)
+        return train, test
+    pct = int(round(100 * weights[1] / sum(weights)))
+    side = keyed_side(key, pct)
+    return df.filter(side == "train"), df.filter(side == "test")
+
+
 def comment_pipeline(num_features: int = 10000, max_iter: int = 20, reg: float = 0.01):
     """Tokens, stop-word removal, hashed term frequencies, IDF and L2 logistic regression."""
     return Pipeline(

@@ -358,11 +358,19 @@ def vehicle_keys(df: DataFrame) -> DataFrame:
     return df.withColumns({c: stripped_or_empty(c) for c in VEHICLE})
 
 
-def vehicle_profiles(clean: DataFrame, extra_aggs: list[Column] | None = None) -> DataFrame:
+def vehicle_profiles(
+    clean: DataFrame, extra_aggs: list[Column] | None = None, drop_blank_color: bool = False
+) -> DataFrame:
     """Per vehicle: all its tickets and its most frequent non-null colour (alphabetically
     first on ties). ``mode`` merges partial colour counts, so a fleet plate with many tickets
-    is pre-aggregated in every task."""
+    is pre-aggregated in every task.
+
+    ``drop_blank_color`` leaves out tickets without a colour before counting, as a line-based
+    export that strips trailing empty fields would.
+    """
     v = vehicle_keys(clean)
+    if drop_blank_color:
+        v = v.filter(F.col("vehicle_color").isNotNull())
     return v.groupBy(*VEHICLE).agg(
         F.count(F.lit(1)).alias("tickets"),
         *(extra_aggs or []),

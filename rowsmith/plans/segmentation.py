@@ -116,6 +116,12 @@ def kmeans_library_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SG.kmeans_library(_points(spark, tables_dir))
 
 
+def kmeans_library_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounds run, cluster sizes and final centres of the library k-means run."""
+    model, _ = SG.fit_kmeans_library(_materialised_points(spark, tables_dir))
+    return SG.library_convergence_report(spark, model)
+
+
 _SEEDS = "seeds(cluster, sr, sf, sm) AS (VALUES " + ", ".join(
     f"({c}, {r}, {f}, {m})" for c, r, f, m in SG.SEED_CENTROIDS
 ) + ")"

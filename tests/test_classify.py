@@ -71,3 +71,12 @@ def test_heart_coefficients_shape(spark, sf_dir):
     assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
     assert len({r["feature"] for r in rows}) == 5
     assert all(r["direction"] == ("increases" if r["coefficient"] > 0 else "decreases") for r in rows)
+
+
+def test_split_and_overview(spark):
+    df = spark.range(1000).select(F.format_string("k%d", "id").alias("id"))
+    train, test = TC.train_test_split(df, key="id")
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0
+    ov = {r["table"]: r for r in TB.table_overview(raw=df, train=train).collect()}
+    assert ov["raw"]["rows"] == 1000 and ov["train"]["dropped_rows"] == test.count()

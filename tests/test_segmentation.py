@@ -97,3 +97,20 @@ def test_rfm_example(spark):
     alt = {r["user_id"]: r for r in SG.rfm_features_converted_only(sessions).collect()}
     assert (alt["u1"]["recency"], alt["u1"]["frequency"], alt["u1"]["monetary"]) == (0.0, 1.0, 0.6)
     assert alt["u2"]["recency"] == pytest.approx(30 / 90)
+
+
+def test_empty_cluster_policy(spark):
+    df = points_df(spark, [(0.1, 0.6, 0.7)] * 3)
+    with pytest.raises(RuntimeError):
+        SG.kmeans_seeded(df, tempfile.mkdtemp(prefix="km-"), on_empty="error")
+    run = SG.kmeans_seeded(df, tempfile.mkdtemp(prefix="km-"))
+    assert dict((c[0], c[1:]) for c in run.centroids)[2] == (0.70, 0.40, 0.40)
+
+
+def test_library_report(spark):
+    rng = np.random.default_rng(2)
+    df = points_df(spark, rng.random((80, 3)))
+    model, assigned = SG.fit_kmeans_library(df)
+    rep = SG.library_convergence_report(spark, model).collect()
+    assert len(rep) == 4 and sum(r["users"] for r in rep) == 80
+    assert all(1 <= r["iterations"] <= 15 for r in rep)

@@ -116,3 +116,9 @@ def test_street_hotspots_exact_counts_across_partitions(spark):
     df = TK.clean_tickets(tickets_df(spark, rows)).repartition(3)
     top = TK.street_hotspots(df, k=1).collect()
     assert [(r["street_code1"], r["tickets"]) for r in top] == [("B", 4)]
+
+
+def test_blank_colour_option(spark):
+    clean = _clean_rows(spark, [("P1", "RED"), ("P1", "BLUE"), ("P1", " ")])
+    prof = TK.vehicle_profiles(clean, drop_blank_color=True).collect()
+    assert [(r["tickets"], r["dominant_color"]) for r in prof] == [(2, "BLUE")]
