@@ -243,3 +243,21 @@ def duration_quantiles(sessions: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int =
         F.element_at(levels, F.col("i") + 1).alias("quantile"),
         F.col("v").cast("double").alias("duration_minutes"),
     )
+
+
+def funnel_depth(sessions: DataFrame, dim: str) -> DataFrame:
+    """Per value of ``dim``: sessions, sessions with a view, with a cart and with a purchase,
+    and the share of carting sessions that purchased."""
+    agg = sessions.groupBy(dim).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("has_view").alias("with_view"),
+        F.count_if("has_cart").alias("with_cart"),
+        F.count_if("has_purchase").alias("with_purchase"),
+        F.count_if(F.col("has_cart") & F.col("has_purchase")).alias("_cart_and_purchase"),
+    )
+    return agg.select(
+        dim, "sessions", "with_view", "with_cart", "with_purchase",
+        F.try_divide(100.0 * F.col("_cart_and_purchase"), F.col("with_cart")).alias(
+            "cart_to_purchase_pct"
+        ),
+    )

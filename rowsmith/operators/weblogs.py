@@ -31,7 +31,11 @@ SENSITIVE_PREFIXES = (
 HOUR_RANGE = re.compile(r"^([0-9]{2})-([0-9]{2})$")
 
 
-def parse_access_log(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+# The date inside the bracketed time, as dd/Mon/yyyy.
+DATE_IN_TIME = r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})"
+
+
+def parse_access_log(raw: DataFrame, dedupe: bool = True, with_date: bool = False) -> DataFrame:
     """Typed requests from raw ``(log_file, line_no, line)`` rows.
 
     Lines that do not fit the layout give no row. With ``dedupe`` a line shipped twice (same
@@ -49,7 +53,10 @@ def parse_access_log(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         F.regexp_extract(line, LOG_LINE, 3).alias("method"),
         F.regexp_extract(line, LOG_LINE, 4).alias("path"),
         F.regexp_extract(line, LOG_LINE, 5).alias("_status"),
+        *([ts.alias("_ts")] if with_date else []),
     )
+    date = F.try_to_date(F.regexp_extract(F.col("_ts"), DATE_IN_TIME, 1), "dd/MMM/yyyy")
+    parsed = parsed.withColumn("_date", date) if with_date else parsed
     parsed = parsed.filter(F.col("_ok") & (F.col("_hour") != "")).select(
         "log_file",
         "line_no",
@@ -58,6 +65,7 @@ def parse_access_log(raw: DataFrame, dedupe: bool = True) -> DataFrame:
         "method",
         "path",
         F.col("_status").cast("int").alias("status"),
+        *([F.col("_date").alias("date")] if with_date else []),
     )
     return parsed.dropDuplicates(["log_file", "line_no"]) if dedupe else parsed
 
@@ -208,3 +216,20 @@ def approx_distinct_clients_per_hour(parsed: DataFrame, rsd: float = 0.01) -> Da
     return parsed.groupBy("hour").agg(
         F.approx_count_distinct("ip", rsd).cast("double").alias("approx_distinct_ips")
     )
+
+
+def score_clients_by_date(parsed: DataFrame, weights: tuple[int, int, int] = (1, 3, 10)):
+    """Per (calendar date as logged, ip): requests, errors, sensitive hits and score. Lines
+    whose date cannot be read are left out."""
+    flagged = parsed.filter(F.col("date").isNotNull()).select(
+        "date", "ip", F.col("status").between(400, 599).alias("is_error"),
+        is_sensitive_path("path").alias("is_sensitive"),
+    )
+    w_req, w_err, w_sens = weights
+    agg = flagged.groupBy("date", "ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("is_error").alias("errors"),
+        F.count_if("is_sensitive").alias("sensitive"),
+    )
+    score = w_req * F.col("requests") + w_err * F.col("errors") + w_sens * F.col("sensitive")
+    return agg.withColumn("score", score.cast("bigint"))

@@ -89,6 +89,11 @@ def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> D
     return SS.duration_quantiles(sessions_dataframe_rules(spark, tables_dir))
 
 
+def session_funnel_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep sessions from each traffic source go: view, cart, purchase."""
+    return SS.funnel_depth(sessions_default(spark, tables_dir), "traffic_source")
+
+
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 
@@ -207,3 +212,10 @@ SELECT session_id, user_id, session_num, start_time, duration_minutes, event_cou
        total_revenue
 FROM sessions ORDER BY user_id, session_num LIMIT 10
 """
+SESSION_FUNNEL_BY_SOURCE_SQL = _DEFAULT_SESSIONS + """
+SELECT traffic_source, count(*)::BIGINT AS sessions, count_if(has_view)::BIGINT AS with_view,
+       count_if(has_cart)::BIGINT AS with_cart, count_if(has_purchase)::BIGINT AS with_purchase,
+       CASE WHEN count_if(has_cart) = 0 THEN NULL
+            ELSE 100.0 * count_if(has_cart AND has_purchase) / count_if(has_cart) END AS cart_to_purchase_pct
+FROM sessions GROUP BY traffic_source
+"""

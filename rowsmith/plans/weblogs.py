@@ -115,6 +115,15 @@ def approx_distinct_clients_per_hour(spark: SparkSession, tables_dir: str) -> Da
     return W.approx_distinct_clients_per_hour(parsed)
 
 
+def client_scores_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, sensitive hits and score per calendar date and client, so that an
+    attack on one day is not blended with the same hour of other days."""
+    raw = read_table(spark, tables_dir, "access_log")
+    return W.score_clients_by_date(W.parse_access_log(raw, with_date=True)).select(
+        "date", "ip", "requests", "errors", "sensitive", "score"
+    )
+
+
 # DuckDB statement of the parsed-request table, reused by the oracle queries below.
 _PARSED_SQL = r"""
 WITH raw AS (SELECT DISTINCT log_file, line_no, line FROM access_log),
@@ -182,3 +191,14 @@ FROM flagged f JOIN top3 t ON f.hour = t.hour AND f.ip = t.ip
 WHERE f.is_sensitive
 GROUP BY 1, 2, 3
 """
+
+CLIENT_SCORES_BY_DATE_SQL = _PARSED_SQL.replace(
+    "method, path, CAST(status AS INTEGER) AS status",
+    "method, path, CAST(status AS INTEGER) AS status, "
+    "try_strptime(regexp_extract(ts, '^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})', 1), '%d/%b/%Y')::DATE AS date",
+) + """
+SELECT date, ip, count(*)::BIGINT AS requests, count_if(is_error)::BIGINT AS errors,
+       count_if(is_sensitive)::BIGINT AS sensitive,
+       (count(*) + 3 * count_if(is_error) + 10 * count_if(is_sensitive))::BIGINT AS score
+FROM flagged WHERE date IS NOT NULL GROUP BY date, ip
+"""
