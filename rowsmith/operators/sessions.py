@@ -103,59 +103,107 @@ def funnel_counts(events: DataFrame) -> DataFrame:
 
 
 def sessionize(
-    events: DataFrame, rules: SessionRules = DEFAULT_RULES, materialise: bool = True
+    events: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    materialise: bool = True,
+    bucket_minutes: int = 60,
 ) -> DataFrame:
     """One row per (user, session) from typed events.
 
     A session starts at a user's first event, after a gap strictly over ``gap_seconds``, and
-    whenever the calendar date changes. Because sessions never cross midnight, the work is
-    partitioned by (user, day): one automated account with a large share of all events is
-    spread over as many tasks as it has active days. Events are shuffled once; deduplication
-    by event id, the gap window and the per-session aggregate all reuse that partitioning.
-    Session numbers per user are then the per-day numbers plus the count of the user's
-    sessions on earlier days, taken from a small per-(user, day) table.
-
-    With ``materialise`` the per-session table is checkpointed once, so the events are not
-    scanned and shuffled a second time for the offsets, and a lost executor recomputes from
-    the checkpoint.
+    whenever the calendar date changes.
+
+    The work never puts one user's events in one task. Events are shuffled once by
+    (user, day, time bucket of ``bucket_minutes``); deduplication by event id, the gap window
+    and a per-bucket partial session aggregate all reuse that partitioning, so an automated
+    account that dominates a day is still spread over that day's buckets. A small table with
+    one row per non-empty bucket then decides, in time order, whether a bucket's first
+    partial session continues the previous bucket's last one (same gap rule) and how many
+    sessions precede it that day; a second small table (one row per user and day) adds the
+    sessions of the user's earlier days. Partial sessions are finally merged per session
+    number, again with map-side partial aggregation.
+
+    With ``materialise`` the partial-session table is checkpointed once: it feeds both the
+    bucket table and the final merge, and a lost executor recomputes from it.
     """
-    ev = events.withColumn("day", F.to_date("ts")).repartition("user_id", "day")
-    ev = ev.dropDuplicates(["user_id", "day", "event_id"])
-    w = Window.partitionBy("user_id", "day").orderBy("ts", "event_id")
+    gap = rules.gap_seconds
+    minute_of_day = F.hour("ts") * 60 + F.minute("ts")
+    ev = events.withColumns(
+        {"day": F.to_date("ts"), "_bucket": F.floor(minute_of_day / bucket_minutes).cast("int")}
+    )
+    keys = ["user_id", "day", "_bucket"]
+    ev = ev.repartition(*keys).dropDuplicates([*keys, "event_id"])
+    w = Window.partitionBy(*keys).orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
-    starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > rules.gap_seconds)
+    starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap)
     ev = ev.withColumn("_start", starts.cast("int")).withColumn(
         "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
     etype = F.col("event_type")
     is_purchase = etype == "purchase"
-    if rules.first_event_attribution:
-        order = F.struct("ts", "event_id")
-        device = F.min_by("device_type", order)
-        source = F.min_by("traffic_source", order)
-    else:
-        device, source = F.min("device_type"), F.min("traffic_source")
-    per_session = ev.groupBy("user_id", "day", "_local").agg(
+    first_key = F.struct("ts", "event_id")
+    partial = ev.groupBy(*keys, "_local").agg(
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("event_count"),
-        F.coalesce(F.sum(F.when(is_purchase, F.col("price"))), F.lit(0.0)).alias("total_revenue"),
-        device.alias("device_type"),
-        source.alias("traffic_source"),
+        F.sum(F.when(is_purchase, F.col("price"))).alias("_revenue"),
+        F.min(first_key).alias("_first"),
+        F.min_by("device_type", first_key).alias("_first_device"),
+        F.min_by("traffic_source", first_key).alias("_first_source"),
+        F.min("device_type").alias("_min_device"),
+        F.min("traffic_source").alias("_min_source"),
         F.bool_or(etype == "view").alias("has_view"),
         F.bool_or(etype.isin(*CART_TYPES)).alias("has_cart"),
-        F.coalesce(F.bool_or(is_purchase), F.lit(False)).alias("has_purchase"),
+        F.bool_or(is_purchase).alias("has_purchase"),
     )
-
     if materialise:
-        per_session = cut_lineage(per_session)
-    per_day = per_session.groupBy("user_id", "day").agg(F.max("_local").alias("_n"))
+        partial = cut_lineage(partial)
+
+    buckets = partial.groupBy(*keys).agg(
+        F.min("start_time").alias("_first_ts"),
+        F.max("end_time").alias("_last_ts"),
+        F.max("_local").alias("_n"),
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("_bucket")
+    prev_last = F.lag("_last_ts").over(in_day)
+    cont = (
+        prev_last.isNotNull()
+        & (F.timestamp_diff("SECOND", prev_last, F.col("_first_ts")) <= gap)
+    ).cast("int")
+    buckets = buckets.withColumn("_cont", cont).withColumn("_new", F.col("_n") - F.col("_cont"))
+    buckets = buckets.withColumn(
+        "_before",
+        F.coalesce(F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    per_day = buckets.groupBy("user_id", "day").agg(F.sum("_new").alias("_day_n"))
     earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "user_id", "day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    days = per_day.select(
+        "user_id", "day", F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_days_before")
+    )
+    base = buckets.join(days, ["user_id", "day"]).select(
+        *keys, "_cont", (F.col("_before") + F.col("_days_before")).alias("_base")
+    )
+    numbered = partial.join(base, keys).withColumn(
+        "session_num", (F.col("_base") + F.col("_local") - F.col("_cont")).cast("int")
+    )
+
+    if rules.first_event_attribution:
+        device = F.min_by("_first_device", "_first")
+        source = F.min_by("_first_source", "_first")
+    else:
+        device, source = F.min("_min_device"), F.min("_min_source")
+    s = numbered.groupBy("user_id", "session_num").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("event_count").alias("event_count"),
+        F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("total_revenue"),
+        device.alias("device_type"),
+        source.alias("traffic_source"),
+        F.coalesce(F.bool_or("has_view"), F.lit(False)).alias("has_view"),
+        F.coalesce(F.bool_or("has_cart"), F.lit(False)).alias("has_cart"),
+        F.coalesce(F.bool_or("has_purchase"), F.lit(False)).alias("has_purchase"),
     )
-    s = per_session.join(offsets, ["user_id", "day"], "inner")
 
     seconds = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
     if rules.fractional_minutes:
@@ -166,21 +214,20 @@ def sessionize(
         converted = F.col("total_revenue") > 0
     else:
         converted = F.col("has_purchase")
-    session_num = (F.col("_local") + F.col("_offset")).cast("int")
     return s.select(
-        F.format_string("%s_R%03d", F.col("user_id"), session_num).alias("session_id"),
+        F.format_string("%s_R%03d", F.col("user_id"), F.col("session_num")).alias("session_id"),
         "user_id",
-        session_num.alias("session_num"),
+        "session_num",
         "start_time",
         "end_time",
         minutes,
-        "event_count",
+        F.col("event_count").cast("bigint").alias("event_count"),
         converted.alias("converted"),
         "total_revenue",
         "device_type",
         "traffic_source",
-        F.coalesce("has_view", F.lit(False)).alias("has_view"),
-        F.coalesce("has_cart", F.lit(False)).alias("has_cart"),
+        "has_view",
+        "has_cart",
         "has_purchase",
     )
 

@@ -83,22 +83,36 @@ def _direct_sessions(rows):
     return out
 
 
-def test_numbering_matches_direct_computation(spark):
+@pytest.mark.parametrize("bucket_minutes", [1, 7, 60, 1440])
+def test_numbering_matches_direct_computation(spark, bucket_minutes):
     rnd = random.Random(7)
     rows, start = [], datetime(2024, 1, 1)
     for i in range(1500):
         user = "hot" if rnd.random() < 0.4 else f"u{rnd.randint(1, 20)}"
-        ts = start + timedelta(seconds=rnd.randint(0, 6 * 86400))
+        ts = start + timedelta(seconds=rnd.randint(0, 2 * 86400) if user == "hot" else rnd.randint(0, 6 * 86400))
         rows.append(dict(ev(i, user, ts.strftime("%Y-%m-%d %H:%M:%S")), _ts=ts))
     expected = _direct_sessions(rows)
     counts = {}
     for user, num in expected.values():
         counts[(user, num)] = counts.get((user, num), 0) + 1
-    s = SS.sessionize(SS.typed_events(events_df(spark, rows).repartition(5)))
+    s = SS.sessionize(
+        SS.typed_events(events_df(spark, rows).repartition(5)), bucket_minutes=bucket_minutes
+    )
     got = {(r["user_id"], r["session_num"]): r["event_count"] for r in s.collect()}
     assert got == counts
 
 
+def test_session_spanning_buckets_keeps_first_event_attribution(spark):
+    rows = [ev(1, "u", "2024-01-01 10:50:00", device="tablet"),
+            ev(2, "u", "2024-01-01 11:10:00", device="mobile"),
+            ev(3, "u", "2024-01-01 11:39:59", "purchase", price="5", device="desktop"),
+            ev(4, "u", "2024-01-01 12:15:00", device="mobile")]
+    s = SS.sessionize(SS.typed_events(events_df(spark, rows)), bucket_minutes=10)
+    got = [(r["session_num"], r["event_count"], r["device_type"], r["total_revenue"])
+           for r in s.orderBy("session_num").collect()]
+    assert got == [(1, 3, "tablet", 5.0), (2, 1, "mobile", 0.0)]
+
+
 def test_summary_on_empty_input(spark):
     empty = spark.createDataFrame([], "duration_minutes int, event_count bigint, converted boolean, total_revenue double")
     row = SS.session_summary(empty).collect()[0]
