@@ -73,8 +73,8 @@ def run_client_scores(
     parsed = W.parse_access_log(raw, dedupe=False).dropDuplicates(["log_file", "line_no"])
     scores = W.score_clients(W.flag_requests(parsed)).select(*SCORES_SCHEMA.fieldNames())
     log = KeyedChangeLog(output_dir, ["hour", "ip"])
-    return _run(scores, checkpoint_dir, lambda df, bid: log.write(df, bid), "update",
-                available_now)
+    return _run(scores, checkpoint_dir, lambda df, bid: log.write(df, bid, SCORES_SCHEMA),
+                "update", available_now)
 
 
 def client_scores_table(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -98,8 +98,8 @@ def run_ticket_hourly_counts(
     raw = _source(spark, landing_dir, PARKING_TICKETS, files_per_batch)
     counts = TK.hourly_counts(TK.clean_tickets(raw))
     log = KeyedChangeLog(output_dir, ["hour_of_day"])
-    return _run(counts, checkpoint_dir, lambda df, bid: log.write(df, bid), "update",
-                available_now)
+    return _run(counts, checkpoint_dir, lambda df, bid: log.write(df, bid, HOURLY_SCHEMA),
+                "update", available_now)
 
 
 def ticket_hourly_counts_table(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def run_sessions(
     log = KeyedChangeLog(output_dir, ["user_id", "day"])
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        log.write(df.filter(F.col("sign") == 1).drop("sign"), batch_id)
+        log.write(df.filter(F.col("sign") == 1).drop("sign"), batch_id, LOCAL_SESSIONS_SCHEMA)
 
     return _run(updates, checkpoint_dir, handle, "update", available_now)
 

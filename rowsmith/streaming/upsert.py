@@ -18,25 +18,75 @@ BATCH = "batch_id"
 
 
 class KeyedChangeLog:
-    """Upsert table: each batch replaces the rows of the key groups it writes."""
+    """Upsert table: each batch replaces the rows of the key groups it writes.
 
-    def __init__(self, path: str, keys: list[str]):
+    Every ``compact_every`` batches the merged table is written as a snapshot under
+    ``_base/upto=<n>``; readers take the newest snapshot plus the batch folders after it, which
+    the file index prunes by ``batch_id``, so reads do not grow with the length of the stream.
+    Folders starting with ``_`` are invisible to the batch-folder scan.
+    """
+
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, schema: T.StructType | None = None) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Rows of the newest version of every key group."""
+        if schema is not None and self.compact_every and batch_id > 0 \
+                and batch_id % self.compact_every == 0:
+            self.compact(rows.sparkSession, schema, batch_id)
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        base = f"{self.path}/_base"
+        if not path_exists(spark, base):
+            return []
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(base)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        out = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("upto=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def current(self, spark: SparkSession, schema: T.StructType, upto: int | None = None):
+        """Rows of the newest version of every key group (optionally as of batch ``upto``)."""
         full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-        if not path_exists(spark, self.path):
+        names = [f.name for f in schema.fields]
+        snaps = [n for n in self._snapshots(spark) if upto is None or n <= upto]
+        parts = []
+        start = -1
+        if snaps:
+            start = snaps[-1]
+            snap = spark.read.schema(schema).parquet(f"{self.path}/_base/upto={start}")
+            parts.append(snap.withColumn(BATCH, F.lit(start).cast("long")))
+        if path_exists(spark, self.path):
+            try:
+                log = spark.read.schema(full).parquet(self.path)
+            except Exception:
+                log = None
+            if log is not None:
+                log = log.filter(F.col(BATCH) > start)
+                if upto is not None:
+                    log = log.filter(F.col(BATCH) <= upto)
+                parts.append(log.select(*names, BATCH))
+        if not parts:
             return spark.createDataFrame([], schema)
-        log = spark.read.schema(full).parquet(self.path)
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
         newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
-        return log.withColumn("_newest", newest).filter(F.col(BATCH) == F.col("_newest")).select(
-            *[f.name for f in schema.fields]
-        )
+        return merged.withColumn("_newest", newest).filter(
+            F.col(BATCH) == F.col("_newest")
+        ).select(*names)
+
+    def compact(self, spark: SparkSession, schema: T.StructType, upto: int) -> None:
+        """Write the merged table as of batch ``upto`` as a snapshot (replacing one of the same
+        number, so a re-run batch compacts idempotently)."""
+        snap = self.current(spark, schema, upto)
+        snap.write.mode("overwrite").parquet(f"{self.path}/_base/upto={upto}")
 
 
 class VersionedTotals:
