@@ -11,6 +11,7 @@ from rowsmith.plans import comments, tabular
 
 
 def test_clean_text_and_tokens(spark):
+    # Made-up comments for the test.
     df = spark.createDataFrame([("a", "1 Hi, you!"), ("b", "   "), ("c", None), ("d", "Ça  va\tbien")],
                                "id string, comment_text string")
     out = {r["id"]: r for r in TC.tokenize(TC.clean_text(df)).collect()}

@@ -13,6 +13,7 @@ from rowsmith.sources.tables import CLICK_EVENTS
 
 
 def events_df(spark, rows):
+    # Made-up shop events for the test.
     names = CLICK_EVENTS.fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], CLICK_EVENTS)
 

@@ -17,6 +17,7 @@ def rows(df, order):
 
 
 def test_log_files_get_exact_line_numbers(spark):
+    # Made-up log files for the test.
     folder = tempfile.mkdtemp(prefix="logs-")
     expected = []
     for name, n in [("a.log", 40), ("b.log", 7)]:

@@ -13,6 +13,7 @@ from rowsmith.streaming.upsert import KeyedChangeLog
 
 
 def _land(spark, rows, schema, landing):
+    # Lands made-up rows as one new file, as an upstream writer would.
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
 
 

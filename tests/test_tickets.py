@@ -10,7 +10,7 @@ from rowsmith.sources.tables import PARKING_TICKETS
 
 
 def tickets_df(spark, rows):
-    """Tickets with the given fields set and every other column null."""
+    """Made-up tickets with the given fields set and every other column null."""
     names = PARKING_TICKETS.fieldNames()
     full = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(full, PARKING_TICKETS)

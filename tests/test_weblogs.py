@@ -8,6 +8,7 @@ from rowsmith.operators import weblogs as W
 
 
 def _raw(spark, lines):
+    # Made-up log lines for the test.
     rows = [("a.log", i + 1, line) for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "log_file string, line_no bigint, line string")
 
