@@ -102,36 +102,26 @@ def funnel_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(
-    events: DataFrame,
-    rules: SessionRules = DEFAULT_RULES,
-    materialise: bool = True,
-    bucket_minutes: int = 60,
-) -> DataFrame:
-    """One row per (user, session) from typed events.
+PARTIAL_KEYS = ["user_id", "day", "_bucket"]
 
-    A session starts at a user's first event, after a gap strictly over ``gap_seconds``, and
-    whenever the calendar date changes.
 
-    The work never puts one user's events in one task. Events are shuffled once by
-    (user, day, time bucket of ``bucket_minutes``); deduplication by event id, the gap window
-    and a per-bucket partial session aggregate all reuse that partitioning, so an automated
-    account that dominates a day is still spread over that day's buckets. A small table with
-    one row per non-empty bucket then decides, in time order, whether a bucket's first
-    partial session continues the previous bucket's last one (same gap rule) and how many
-    sessions precede it that day; a second small table (one row per user and day) adds the
-    sessions of the user's earlier days. Partial sessions are finally merged per session
-    number, again with map-side partial aggregation.
+def time_bucket(ts: Column, bucket_minutes: int) -> Column:
+    """Bucket of the day: minutes since midnight divided by ``bucket_minutes``."""
+    return F.floor((F.hour(ts) * 60 + F.minute(ts)) / bucket_minutes).cast("int")
 
-    With ``materialise`` the partial-session table is checkpointed once: it feeds both the
-    bucket table and the final merge, and a lost executor recomputes from it.
+
+def partial_sessions(
+    events: DataFrame, rules: SessionRules = DEFAULT_RULES, bucket_minutes: int = 60
+) -> DataFrame:
+    """Sessions cut at every time-bucket boundary: one row per (user, day, bucket, local
+    session), with the partial aggregates that ``stitch_sessions`` merges.
+
+    Events are shuffled once by (user, day, bucket); deduplication by event id, the gap
+    window and this aggregate all reuse that partitioning.
     """
     gap = rules.gap_seconds
-    minute_of_day = F.hour("ts") * 60 + F.minute("ts")
-    ev = events.withColumns(
-        {"day": F.to_date("ts"), "_bucket": F.floor(minute_of_day / bucket_minutes).cast("int")}
-    )
-    keys = ["user_id", "day", "_bucket"]
+    ev = events.withColumns({"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
+    keys = PARTIAL_KEYS
     ev = ev.repartition(*keys).dropDuplicates([*keys, "event_id"])
     w = Window.partitionBy(*keys).orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
@@ -143,7 +133,7 @@ def sessionize(
     etype = F.col("event_type")
     is_purchase = etype == "purchase"
     first_key = F.struct("ts", "event_id")
-    partial = ev.groupBy(*keys, "_local").agg(
+    return ev.groupBy(*keys, "_local").agg(
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("event_count"),
@@ -157,9 +147,19 @@ def sessionize(
         F.bool_or(etype.isin(*CART_TYPES)).alias("has_cart"),
         F.bool_or(is_purchase).alias("has_purchase"),
     )
-    if materialise:
-        partial = cut_lineage(partial)
 
+
+def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Whole sessions from partial sessions.
+
+    A small table with one row per non-empty bucket decides, in time order, whether a bucket's
+    first partial session continues the previous bucket's last one (the same gap rule) and how
+    many sessions precede it that day; a second small table (one row per user and day) adds
+    the sessions of the user's earlier days. Partial sessions are then merged per session
+    number with map-side partial aggregation.
+    """
+    gap = rules.gap_seconds
+    keys = PARTIAL_KEYS
     buckets = partial.groupBy(*keys).agg(
         F.min("start_time").alias("_first_ts"),
         F.max("end_time").alias("_last_ts"),
@@ -232,6 +232,31 @@ def sessionize(
     )
 
 
+
+
+def sessionize(
+    events: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    materialise: bool = True,
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """One row per (user, session) from typed events.
+
+    A session starts at a user's first event, after a gap strictly over ``gap_seconds``, and
+    whenever the calendar date changes.
+
+    No user's events are put in one task: sessions are first built per (user, day, time
+    bucket of ``bucket_minutes``), so an automated account that dominates a day is still
+    spread over that day's buckets, and then stitched across buckets (``stitch_sessions``).
+    With ``materialise`` the partial-session table is checkpointed once: it feeds both the
+    bucket table and the final merge, and a lost executor recomputes from it.
+    """
+    partial = partial_sessions(events, rules, bucket_minutes)
+    if materialise:
+        partial = cut_lineage(partial)
+    return stitch_sessions(partial, rules)
+
+
 def session_summary(sessions: DataFrame) -> DataFrame:
     """Session count, mean minutes and events, conversion rate and revenue per conversion."""
     conv = F.count_if("converted")

@@ -11,7 +11,7 @@ stops, which is how a scheduled job drains a backlog; without it the query keeps
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -108,25 +108,15 @@ def ticket_hourly_counts_table(spark: SparkSession, output_dir: str) -> DataFram
 
 # --- sessions and conversion by device -----------------------------------------------------
 
-LOCAL_SESSIONS_SCHEMA = T.StructType(
-    [f for f in sessions_state.OUTPUT_SCHEMA.fields if f.name != "sign"]
-)
 
 
 def _session_updates(
     spark: SparkSession, landing_dir: str, rules: SS.SessionRules, files_per_batch: int,
     lateness: str,
 ) -> DataFrame:
-    raw = _source(spark, landing_dir, CLICK_EVENTS, files_per_batch)
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    # Watermarks need a zoned timestamp: the same instant read as UTC, whatever the session zone.
-    event_time = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("ts")))
-    events = (
-        SS.typed_events(raw, rules)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", lateness)
-        .withColumn("day", F.to_date("ts"))
-    )
+    """Signed session updates per (user, day): every touched day re-emits its sessions (+1)
+    and retracts the ones it emitted before (-1), for tables that add up session counts."""
+    events = _typed_stream(spark, landing_dir, rules, files_per_batch, lateness)
     # Ship the state function by value, so Python workers need not have this package installed.
     cloudpickle.register_pickle_by_value(sessions_state)
     fn = sessions_state.make_state_function(
@@ -141,46 +131,64 @@ def _session_updates(
     )
 
 
+def _typed_stream(spark, landing_dir, rules, files_per_batch, lateness):
+    raw = _source(spark, landing_dir, CLICK_EVENTS, files_per_batch)
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    # Watermarks need a zoned timestamp: the same instant read as UTC, whatever the session zone.
+    event_time = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("ts")))
+    return (
+        SS.typed_events(raw, rules)
+        .withColumn("event_time", event_time)
+        .withWatermark("event_time", lateness)
+        .withColumn("day", F.to_date("ts"))
+    )
+
+
 def run_sessions(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
     rules: SS.SessionRules = SS.DEFAULT_RULES, files_per_batch: int = 1,
-    lateness: str = "3 days", available_now: bool = True,
+    lateness: str = "3 days", available_now: bool = True, bucket_minutes: int = 60,
 ):
     """Sessionise events landing in ``landing_dir``; rows may be up to ``lateness`` behind the
-    latest event time seen. Every touched (user, day) replaces its sessions in the result."""
-    updates = _session_updates(spark, landing_dir, rules, files_per_batch, lateness)
-    log = KeyedChangeLog(output_dir, ["user_id", "day"])
+    latest event time seen.
+
+    State is kept per (user, day, time bucket), as in the batch sessioniser, so one very
+    active account is spread over many state rows and tasks; a bucket's state is dropped once
+    the watermark passes its end. Every touched bucket replaces its partial sessions in the
+    result, and ``sessions_table`` stitches them into whole sessions.
+    """
+    events = _typed_stream(spark, landing_dir, rules, files_per_batch, lateness).withColumn(
+        "_bucket", SS.time_bucket(F.col("ts"), bucket_minutes)
+    )
+    cloudpickle.register_pickle_by_value(sessions_state)
+    fn = sessions_state.make_bucket_state_function(rules.gap_seconds, bucket_minutes)
+    partials = events.groupBy(*SS.PARTIAL_KEYS).applyInPandasWithState(
+        fn,
+        outputStructType=sessions_state.PARTIAL_SCHEMA,
+        stateStructType=sessions_state.BUCKET_STATE_SCHEMA,
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    log = KeyedChangeLog(output_dir, SS.PARTIAL_KEYS)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        log.write(df.filter(F.col("sign") == 1).drop("sign"), batch_id, LOCAL_SESSIONS_SCHEMA)
+        log.write(df, batch_id, sessions_state.PARTIAL_SCHEMA)
 
-    return _run(updates, checkpoint_dir, handle, "update", available_now)
+    return _run(partials, checkpoint_dir, handle, "update", available_now)
 
 
 def sessions_table(
     spark: SparkSession, output_dir: str, rules: SS.SessionRules = SS.DEFAULT_RULES
 ) -> DataFrame:
-    """Current session table: per-day sessions numbered across each user's days, with the
-    same per-(user, day) offsets as the batch sessioniser."""
-    local = KeyedChangeLog(output_dir, ["user_id", "day"]).current(spark, LOCAL_SESSIONS_SCHEMA)
-    per_day = local.groupBy("user_id", "day").agg(F.max("local_num").alias("_n"))
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "user_id", "day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    """Current session table, stitched from the stored partial sessions exactly as the batch
+    sessioniser does."""
+    partial = KeyedChangeLog(output_dir, SS.PARTIAL_KEYS).current(
+        spark, sessions_state.PARTIAL_SCHEMA
     )
-    s = local.join(offsets, ["user_id", "day"])
-    num = (F.col("local_num") + F.col("_offset")).cast("int")
-    minutes = (
-        (F.col("seconds") / 60.0) if rules.fractional_minutes
-        else F.floor(F.col("seconds") / 60).cast("int")
-    )
-    cols = [
-        F.format_string("%s_R%03d", F.col("user_id"), num).alias("session_id"),
-        "user_id", num.alias("session_num"), "start_time", "end_time",
-        minutes.alias("duration_minutes"), "event_count", "converted", "total_revenue",
-        "device_type", "traffic_source", "has_view", "has_cart", "has_purchase",
-    ]
-    return s.select(*cols)
+    partial = partial.withColumn(
+        "_first", F.struct(F.col("_first_ts").alias("ts"), F.col("_first_id").alias("event_id"))
+    ).drop("_first_ts", "_first_id")
+    return SS.stitch_sessions(partial, rules)
 
 
 DEVICE_SCHEMA = T.StructType(

@@ -126,3 +126,94 @@ def make_state_function(gap_seconds: int, first_event: bool, by_revenue: bool):
         yield frame
 
     return update
+
+
+# Partial sessions of one (user, day, time bucket), as the batch sessioniser builds them.
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("_bucket", T.IntegerType()),
+        T.StructField("_local", T.IntegerType()),
+        T.StructField("start_time", T.TimestampNTZType()),
+        T.StructField("end_time", T.TimestampNTZType()),
+        T.StructField("event_count", T.LongType()),
+        T.StructField("_revenue", T.DoubleType()),
+        T.StructField("_first_ts", T.TimestampNTZType()),
+        T.StructField("_first_id", T.LongType()),
+        T.StructField("_first_device", T.StringType()),
+        T.StructField("_first_source", T.StringType()),
+        T.StructField("_min_device", T.StringType()),
+        T.StructField("_min_source", T.StringType()),
+        T.StructField("has_view", T.BooleanType()),
+        T.StructField("has_cart", T.BooleanType()),
+        T.StructField("has_purchase", T.BooleanType()),
+    ]
+)
+BUCKET_STATE_SCHEMA = T.StructType([T.StructField("events", T.StringType())])
+
+
+def _partials(ev: pd.DataFrame, gap_seconds: int) -> list[dict]:
+    ev = ev.drop_duplicates("event_id").sort_values(["ts", "event_id"], kind="mergesort")
+    ts = ev["ts"].to_numpy(dtype="datetime64[ns]")
+    gaps = np.diff(ts).astype("timedelta64[s]").astype(np.int64)
+    local = np.cumsum(np.concatenate([[True], gaps > gap_seconds])).astype(np.int32)
+    rows = []
+    for num, g in ev.assign(_local=local).groupby("_local", sort=True):
+        etype = g["event_type"]
+        purchase = (etype == "purchase").to_numpy()
+        dev, src = g["device_type"].dropna(), g["traffic_source"].dropna()
+        first_dev, first_src = g["device_type"].iloc[0], g["traffic_source"].iloc[0]
+        rows.append(
+            dict(
+                _local=int(num),
+                start_time=g["ts"].iloc[0],
+                end_time=g["ts"].iloc[-1],
+                event_count=len(g),
+                _revenue=float(g["price"].to_numpy()[purchase].sum()) if purchase.any() else None,
+                _first_ts=g["ts"].iloc[0],
+                _first_id=int(g["event_id"].iloc[0]),
+                _first_device=None if pd.isna(first_dev) else first_dev,
+                _first_source=None if pd.isna(first_src) else first_src,
+                _min_device=dev.min() if len(dev) else None,
+                _min_source=src.min() if len(src) else None,
+                has_view=bool((etype == "view").any()),
+                has_cart=bool(etype.isin(CART_TYPES).any()),
+                has_purchase=bool(purchase.any()),
+            )
+        )
+    return rows
+
+
+def make_bucket_state_function(gap_seconds: int, bucket_minutes: int):
+    """State function for ``applyInPandasWithState`` keyed by (user, day, bucket): keeps the
+    bucket's distinct events until the watermark passes the bucket's end and re-emits its
+    partial sessions whenever new events arrive."""
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        user_id, day, bucket = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        parts = [p[EVENT_COLUMNS] for p in pdfs]
+        if state.exists:
+            (stored,) = state.get
+            old = pd.DataFrame(json.loads(stored), columns=EVENT_COLUMNS)
+            if len(old):
+                parts.insert(0, old)
+        events = pd.concat(parts, ignore_index=True)
+        events["ts"] = pd.to_datetime(events["ts"])
+        rows = _partials(events, gap_seconds)
+        keep = events.drop_duplicates("event_id")[EVENT_COLUMNS]
+        keep = keep.assign(ts=keep["ts"].dt.strftime("%Y-%m-%dT%H:%M:%S"))
+        state.update((json.dumps(keep.astype(object).where(keep.notna(), None).values.tolist()),))
+        bucket_end = pd.Timestamp(day) + pd.Timedelta(minutes=(int(bucket) + 1) * bucket_minutes)
+        end_ms = int(bucket_end.value // 1_000_000)
+        state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
+        out = pd.DataFrame(
+            [dict(user_id=user_id, day=day, _bucket=int(bucket), **r) for r in rows],
+            columns=[f.name for f in PARTIAL_SCHEMA.fields],
+        )
+        yield out
+
+    return update
