@@ -331,29 +331,6 @@ def peak_hours_from_counts(hotspots: DataFrame, counts: DataFrame, width: int =
     )
 
 
-def hotspot_peak_hours(hotspots: DataFrame, clean: DataFrame, width: int = 4) -> DataFrame:
-    """Busiest circular window of the day for each ranked location.
-
-    The ranked locations (a top-k table) are broadcast into the ticket scan; counts per
-    location and hour are spread over the windows that contain them.
-    """
-    spots = F.broadcast(hotspots.select("rank", *LOCATION))
-    loc = location_keys(clean.select(*LOCATION, "hour_of_day")).filter(
-        F.col("hour_of_day").between(0, 23)
-    )
-    at_spots = loc.join(spots, list(LOCATION), "inner")
-    counts = at_spots.groupBy("rank", "hour_of_day").agg(F.count(F.lit(1)).alias("tickets"))
-    best = best_window(window_totals(counts, ["rank"], "hour_of_day", "tickets", width), ["rank"])
-    out = spots.join(best, "rank", "left")
-    return out.select(
-        F.col("rank").cast("int").alias("rank"),
-        *LOCATION,
-        F.coalesce("start_hour", F.lit(0)).cast("int").alias("start_hour"),
-        F.coalesce("end_hour", F.lit(width - 1)).cast("int").alias("end_hour"),
-        F.coalesce("total_tickets", F.lit(0)).cast("bigint").alias("window_tickets"),
-    )
-
-
 def vehicle_keys(df: DataFrame) -> DataFrame:
     return df.withColumns({c: stripped_or_empty(c) for c in VEHICLE})
 

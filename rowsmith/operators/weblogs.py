@@ -160,19 +160,6 @@ def top_clients_in_range(scores: DataFrame, start: int, end: int, k: int = 3) ->
     )
 
 
-def sensitive_paths_of(flagged: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Hits per sensitive base path for each selected ``(hour, ip)`` pair.
-
-    ``pairs`` is a top-k table (at most ``24 * k`` rows), so it is broadcast; the flagged
-    requests are filtered to sensitive hits before the join.
-    """
-    hits = flagged.filter("is_sensitive").select("hour", "ip", base_path().alias("base_path"))
-    chosen = F.broadcast(pairs.select("hour", "ip"))
-    return hits.join(chosen, ["hour", "ip"], "inner").groupBy("hour", "ip", "base_path").agg(
-        F.count(F.lit(1)).alias("hits")
-    )
-
-
 def path_counts(flagged: DataFrame) -> DataFrame:
     """Requests and errors per ``(hour, ip, base_path)`` with the path's sensitivity.
 

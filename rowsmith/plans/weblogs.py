@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..operators import weblogs as W
 from ..runtime import cut_lineage, work_path_for
+from ..sources.files import read_log_files
 from ..sources.sinks import read_delimited, write_delimited
 from ..sources.tables import read_parquet, read_table, ACCESS_LOG
 
@@ -50,15 +51,26 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def read_log_input(spark: SparkSession, log_path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw log lines as ``(log_file, line_no, line)``: a Parquet table of lines, or a folder
+    of plain-text log files (``fmt='text'``)."""
+    if fmt == "text":
+        return read_log_files(spark, log_path)
+    if fmt == "parquet":
+        return read_parquet(spark, log_path, ACCESS_LOG)
+    raise ValueError(f"unknown log input format {fmt!r}")
+
+
 def write_suspicious_clients_report(
-    spark: SparkSession, log_path: str, output_dir: str, k: int = 3
+    spark: SparkSession, log_path: str, output_dir: str, k: int = 3, fmt: str = "parquet"
 ) -> None:
-    """Job: read raw log lines at ``log_path`` and write the top-``k`` clients of every hour
-    to ``output_dir`` as tab-separated text with a header, replacing earlier output.
+    """Job: read raw log lines at ``log_path`` (a Parquet table, or with ``fmt='text'`` a
+    folder of log files) and write the top-``k`` clients of every hour to ``output_dir`` as
+    tab-separated text with a header, replacing earlier output.
 
     The report has at most ``24 * k`` rows, so it is written as one file.
     """
-    raw = read_parquet(spark, log_path, ACCESS_LOG)
+    raw = read_log_input(spark, log_path, fmt)
     scores = W.score_clients(W.flag_requests(W.parse_access_log(raw)))
     report = W.top_clients_per_hour(scores, k).orderBy("hour", "rank").coalesce(1)
     write_delimited(report, output_dir, sep="\t")
@@ -72,12 +84,14 @@ def suspicious_clients_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def write_suspicious_clients_in_range(
-    spark: SparkSession, log_path: str, output_dir: str, hour_range: str, k: int = 3
+    spark: SparkSession, log_path: str, output_dir: str, hour_range: str, k: int = 3,
+    fmt: str = "parquet",
 ) -> None:
     """Job: the overall top-``k`` (hour, client) pairs within ``hour_range`` ('SS-EE', may
-    wrap past midnight), written as tab-separated text. A malformed range raises."""
+    wrap past midnight), written as tab-separated text. A malformed range raises before any
+    data is read."""
     start, end = W.parse_hour_range(hour_range)
-    raw = read_parquet(spark, log_path, ACCESS_LOG)
+    raw = read_log_input(spark, log_path, fmt)
     scores = W.score_clients(W.flag_requests(W.parse_access_log(raw)))
     report = W.top_clients_in_range(scores, start, end, k).coalesce(1)
     write_delimited(report, output_dir, sep="\t")

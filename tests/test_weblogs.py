@@ -75,3 +75,23 @@ def test_hour_range(spark):
     assert sorted(r[0] for r in W.filter_hours(df, 22, 2).collect()) == [0, 1, 22, 23]
     assert W.filter_hours(df, 6, 6).count() == 0
     assert sorted(r[0] for r in W.filter_hours(df, 1, 3).collect()) == [1, 2]
+
+
+def test_report_job_reads_text_logs(spark, tmp_path):
+    # Made-up log files for the test.
+    import os
+
+    from rowsmith.plans import weblogs as plan
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    lines = [line("10.0.0.1", "/admin", "200"), line("10.0.0.2", "/", "404"),
+             line("10.0.0.1", "/admin", "200"), "junk"]
+    (folder / "a.log").write_text("\n".join(lines) + "\n")
+    out = str(tmp_path / "report")
+    plan.write_suspicious_clients_report(spark, str(folder), out, fmt="text")
+    rep = plan.read_delimited(spark, out, plan.REPORT_SCHEMA, sep="\t").orderBy("rank").collect()
+    assert [(r["ip"], r["score"]) for r in rep] == [("10.0.0.1", 22), ("10.0.0.2", 4)]
+    with pytest.raises(ValueError):
+        plan.write_suspicious_clients_in_range(spark, str(folder), out, "2-3", fmt="text")
+    assert os.path.isdir(out)
