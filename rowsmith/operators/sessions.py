@@ -116,13 +116,17 @@ def partial_sessions(
     """Sessions cut at every time-bucket boundary: one row per (user, day, bucket, local
     session), with the partial aggregates that ``stitch_sessions`` merges.
 
-    Events are shuffled once by (user, day, bucket); deduplication by event id, the gap
-    window and this aggregate all reuse that partitioning.
+    Identical repeated deliveries are dropped map-side first; events are then shuffled by
+    (user, day, bucket), and deduplication by event id, the gap window and this aggregate all
+    reuse that partitioning.
     """
     gap = rules.gap_seconds
     ev = events.withColumns({"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
     keys = PARTIAL_KEYS
-    ev = ev.repartition(*keys).dropDuplicates([*keys, "event_id"])
+    # Repeated deliveries are identical rows: ``distinct`` removes them with map-side partial
+    # aggregation before any shuffle, so even an event delivered many times never piles up
+    # in one task. The per-bucket pass then removes any copy that differs outside the key.
+    ev = ev.distinct().repartition(*keys).dropDuplicates([*keys, "event_id"])
     w = Window.partitionBy(*keys).orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
     starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap)
