@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import segmentation as SG
 from ..operators import sessions as SS
-from ..runtime import cut_lineage, work_path_for
+from ..runtime import broadcast_if_small, cut_lineage, work_path_for
 from ..sources.sinks import write_parquet
 from .sessions import _DEFAULT_SESSIONS, _DF_SESSIONS, sessions_dataframe_rules, sessions_default
 
@@ -107,7 +107,10 @@ def segment_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFr
     run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
     assigned = SG.assign_nearest(points, run.centroids)
     labels = SG.label_points(assigned, SG.segment_profiles(assigned)).select("user_id", "segment")
-    joined = sessions.join(labels, "user_id", "inner")
+    # One row per user: broadcast when its size is checked to be small, so a user with a large
+    # share of sessions is not funnelled into one join task; otherwise a shuffle join, where
+    # adaptive execution splits a skewed partition.
+    joined = sessions.join(broadcast_if_small(labels), "user_id", "inner")
     return SS.conversion_by(joined, "segment", "device_type")
 
 
