@@ -3,6 +3,7 @@ library's own initialisation, and marketing segment labels."""
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..runtime import attach_row, cut_lineage
-from ..sources.sinks import path_exists
+from ..sources.sinks import read_small_text, write_small_text
 
 FEATURES = ("recency", "frequency", "monetary")
 
@@ -154,19 +155,21 @@ class SeededRun:
     rounds: int
 
 
+def _round_file(state_dir: str, r: int) -> str:
+    return f"{state_dir}/round-{r:04d}.json"
+
+
 def _load_rounds(spark: SparkSession, state_dir: str, k: int) -> dict[int, list]:
-    """Finished rounds stored under ``state_dir`` (one folder per round, k rows each)."""
-    if not path_exists(spark, state_dir):
-        return {}
-    rows = spark.read.schema(
-        T.StructType(ROUND_SCHEMA.fields + [T.StructField("round", T.IntegerType())])
-    ).parquet(state_dir).collect()
-    by_round: dict[int, list] = {}
-    for r in rows:
-        by_round.setdefault(r["round"], []).append(r)
+    """Finished rounds stored under ``state_dir`` (one small JSON file per round, k rows)."""
     done, r = {}, 1
-    while r in by_round and len(by_round[r]) == k:
-        done[r] = sorted(by_round[r], key=lambda x: x["cluster"])
+    while True:
+        text = read_small_text(spark, _round_file(state_dir, r))
+        if text is None:
+            break
+        rows = json.loads(text)
+        if len(rows) != k:
+            break
+        done[r] = rows
         r += 1
     return done
 
@@ -184,9 +187,10 @@ def kmeans_seeded(
 ) -> SeededRun:
     """K-means from fixed seed centroids, resumable.
 
-    Each round's centroids, sizes and movements are written to ``state_dir/round=N`` before
-    the next round starts, so a stopped run resumes from the last finished round with the
-    same result; the seeds themselves are never written over. The run stops after the first
+    Each round's centroids, sizes and movements are written to a small file in ``state_dir``
+    (under a temporary name, then renamed into place) before the next round starts, so a
+    stopped run resumes from the last finished round with the same result; the seeds
+    themselves are never written over. The run stops after the first
     round whose largest movement is strictly below ``tol``, or after ``max_iter`` rounds. With
     ``materialise`` the points are checkpointed once (pass False when they already are), so
     every round starts from the same stored table; only k centroid rows per round reach the
@@ -201,8 +205,8 @@ def kmeans_seeded(
     centroids = [tuple(s) for s in seeds]
     last_move = math.inf
     for r in sorted(done):
-        centroids = [(x["cluster"], *[x[c] for c in cols]) for x in done[r]]
-        last_move = max(x["movement"] for x in done[r])
+        centroids = [(x[0], *x[2:2 + len(cols)]) for x in done[r]]
+        last_move = max(x[-1] for x in done[r])
     n_done = max(done) if done else 0
     if n_done < max_iter and not last_move < tol:
         pts = points.select("user_id", *cols)
@@ -224,16 +228,16 @@ def kmeans_seeded(
                 move = math.sqrt(sum((a - b) ** 2 for a, b in zip(pos, old)))
                 rows.append((int(cid), int(got["users"]) if got else 0, *pos, move))
                 new.append((int(cid), *pos))
-            spark.createDataFrame(rows, ROUND_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                f"{state_dir}/round={r}"
-            )
+            write_small_text(spark, _round_file(state_dir, r), json.dumps(rows))
+            done[r] = [list(x) for x in rows]
             centroids = new
             n_done = r
             if max(x[-1] for x in rows) < tol:
                 break
-    history = spark.read.schema(
-        T.StructType(ROUND_SCHEMA.fields + [T.StructField("round", T.IntegerType())])
-    ).parquet(state_dir).filter(F.col("round") <= n_done)
+    history = spark.createDataFrame(
+        [(r, *row) for r in sorted(done) if r <= n_done for row in done[r]],
+        T.StructType([T.StructField("round", T.IntegerType())] + ROUND_SCHEMA.fields),
+    )
     return SeededRun(centroids=centroids, history=history, rounds=n_done)
 
 

@@ -53,8 +53,9 @@ def run_seeded_kmeans(spark: SparkSession, points: DataFrame, state_root: str) -
     """Seeded k-means whose round state lives under ``state_root``, in a folder named by a
     fingerprint of the points, so a rerun on the same points resumes and a run on other
     points starts fresh."""
+    # Exact and independent of row order: a count and the XOR of per-row hashes.
     fp = points.agg(
-        F.count(F.lit(1)), *[F.sum(c) for c in SG.FEATURES], F.bit_xor(F.xxhash64("user_id"))
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("user_id", *SG.FEATURES))
     ).first()
     key = hashlib.sha1(repr(tuple(fp)).encode()).hexdigest()[:16]
     return SG.kmeans_seeded(points, f"{state_root}/{key}", materialise=False)

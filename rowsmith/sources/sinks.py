@@ -58,3 +58,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def save_model(model, path: str) -> None:
     """Save a fitted ML pipeline, replacing an earlier one."""
     model.write().overwrite().save(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small driver-side file (a few model-sized rows) through the Hadoop file
+    system: written to a temporary name, then renamed into place, so readers see the whole
+    file or none of it."""
+    hpath, fs = _fs(spark, path)
+    tmp, _ = _fs(spark, path + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small file written by ``write_small_text``; None when absent."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
