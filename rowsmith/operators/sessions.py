@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import parse_event_time
 from ..functions.strings import blank_to_null, is_decimal_text, strip
-from ..runtime import attach_row, cut_lineage
+from ..runtime import cut_lineage
 
 CART_TYPES = ("cart", "add_to_cart", "addtocart")
 TEXT_FIELDS = ("product_id", "category", "device_type", "traffic_source")

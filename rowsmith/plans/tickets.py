@@ -8,7 +8,6 @@ tables from ``tables_dir``. The ``*_SQL`` constants state the same results in Du
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.standardize import COLOR_MAP, COLOR_MAP_KEEP_R, STATE_MAP, STATE_MAP_DATAFRAME_RULES
 from ..operators import tickets as TK

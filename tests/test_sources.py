@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from rowsmith.sources import files, sinks
 from rowsmith.sources.tables import read_table
 
