@@ -92,29 +92,12 @@ def parse_event_time(c: Column | str) -> Column:
     """Timestamp without zone from the accepted layouts; null for any other text or for an
     impossible date or time (February 30, hour 24, second 60).
 
-    Two pattern tests pick the layout and one split on the separators yields the fields. The
-    layout and the fields are bound once as a lambda argument, so they are computed once per
-    row even where the optimiser copies the expression into a filter.
+    Two pattern tests admit only the accepted layouts; a US date is then rewritten in ISO
+    order and the text cast to ``timestamp_ntz``, which checks the calendar and clock without
+    any time zone (so no daylight-saving gap can move a wall-clock time).
     """
     s = strip(col_of(c))
-    layout = F.when(s.rlike(ISO_TIME), F.lit(1)).when(s.rlike(US_TIME), F.lit(2)).otherwise(0)
-    packed = F.struct(layout.alias("layout"), F.split(s, r"[-/:T\s]+").alias("parts"))
-
-    def build(x: Column) -> Column:
-        iso, parts = x["layout"] == 1, x["parts"]
-
-        def field(i: int) -> Column:
-            return F.get(parts, i).try_cast("int")
-
-        year = F.when(iso, field(0)).otherwise(field(2))
-        month = F.when(iso, field(1)).otherwise(field(0))
-        day = F.when(iso, field(2)).otherwise(field(1))
-        hour, minute = field(3), field(4)
-        second = F.coalesce(field(5), F.lit(0))
-        ok = (
-            (x["layout"] > 0) & hour.between(0, 23) & minute.between(0, 59)
-            & second.between(0, 59)
-        )
-        return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-
-    return F.get(F.transform(F.array(packed), build), 0)
+    ok = s.rlike(ISO_TIME) | s.rlike(US_TIME)
+    iso = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+", "$3-$1-$2 ")
+    iso = F.regexp_replace(iso, r"\s+", " ")
+    return F.when(ok, iso.try_cast("timestamp_ntz"))

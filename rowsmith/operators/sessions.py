@@ -156,11 +156,12 @@ def partial_sessions(
 def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Whole sessions from partial sessions.
 
-    A small table with one row per non-empty bucket decides, in time order, whether a bucket's
-    first partial session continues the previous bucket's last one (the same gap rule) and how
-    many sessions precede it that day; a second small table (one row per user and day) adds
-    the sessions of the user's earlier days. Partial sessions are then merged per session
-    number with map-side partial aggregation.
+    A table with one row per non-empty bucket is ordered per user by (day, bucket): a bucket's
+    first partial session continues the previous bucket's last one when both lie on the same
+    day within the gap, and a running sum gives the number of the user's sessions before the
+    bucket. A user has at most (days x buckets per day) such rows, so even the busiest user's
+    window is small. Partial sessions are then numbered and merged per session number with
+    map-side partial aggregation.
     """
     gap = rules.gap_seconds
     keys = PARTIAL_KEYS
@@ -169,24 +170,18 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
         F.max("end_time").alias("_last_ts"),
         F.max("_local").alias("_n"),
     )
-    in_day = Window.partitionBy("user_id", "day").orderBy("_bucket")
-    prev_last = F.lag("_last_ts").over(in_day)
+    w = Window.partitionBy("user_id").orderBy("day", "_bucket")
     cont = (
-        prev_last.isNotNull()
-        & (F.timestamp_diff("SECOND", prev_last, F.col("_first_ts")) <= gap)
-    ).cast("int")
-    buckets = buckets.withColumn("_cont", cont).withColumn("_new", F.col("_n") - F.col("_cont"))
-    buckets = buckets.withColumn(
-        "_before",
-        F.coalesce(F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        (F.lag("day").over(w) == F.col("day"))
+        & (F.timestamp_diff("SECOND", F.lag("_last_ts").over(w), F.col("_first_ts")) <= gap)
     )
-    per_day = buckets.groupBy("user_id", "day").agg(F.sum("_new").alias("_day_n"))
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = per_day.select(
-        "user_id", "day", F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_days_before")
-    )
-    base = buckets.join(days, ["user_id", "day"]).select(
-        *keys, "_cont", (F.col("_before") + F.col("_days_before")).alias("_base")
+    buckets = buckets.withColumn("_cont", F.coalesce(cont, F.lit(False)).cast("int"))
+    buckets = buckets.withColumn("_new", F.col("_n") - F.col("_cont"))
+    base = buckets.select(
+        *keys,
+        "_cont",
+        F.coalesce(F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_base"),
     )
     numbered = partial.join(base, keys).withColumn(
         "session_num", (F.col("_base") + F.col("_local") - F.col("_cont")).cast("int")
@@ -236,8 +231,6 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
     )
 
 
-
-
 def sessionize(
     events: DataFrame,
     rules: SessionRules = DEFAULT_RULES,

@@ -127,7 +127,7 @@ def kmeans_library_convergence(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 _SEEDS = "seeds(cluster, sr, sf, sm) AS (VALUES " + ", ".join(
-    f"({c}, {r}, {f}, {m})" for c, r, f, m in SG.SEED_CENTROIDS
+    f"({c}, {r}::DOUBLE, {f}::DOUBLE, {m}::DOUBLE)" for c, r, f, m in SG.SEED_CENTROIDS
 ) + ")"
 
 _RFM = _DEFAULT_SESSIONS + """,
@@ -176,3 +176,74 @@ SELECT CAST(s.cluster AS INTEGER) AS cluster, count(a.user_id)::BIGINT AS users,
        coalesce(round(avg(a.monetary), 6), any_value(s.sm)) AS monetary
 FROM seeds s LEFT JOIN assigned a ON a.cluster = s.cluster GROUP BY s.cluster
 """
+
+# The seeded run unrolled as a recursive statement: each step assigns every point to the
+# nearest centroid of the previous round and moves centroids to their members' rounded means.
+_SEEDED = "WITH RECURSIVE " + _RFM[len("WITH "):] + """,
+it(round, cluster, r, f, m, users, movement, max_move) AS (
+  SELECT 0, cluster, sr, sf, sm, 0::BIGINT, 0.0::DOUBLE, NULL::DOUBLE FROM seeds
+  UNION ALL
+  SELECT round, cluster, r, f, m, users, movement, max(movement) OVER () FROM (
+    SELECT any_value(x.round) + 1 AS round, x.cluster,
+           coalesce(round(avg(x.recency) FILTER (WHERE x.nearest = x.cluster), 6), any_value(x.r)) AS r,
+           coalesce(round(avg(x.frequency) FILTER (WHERE x.nearest = x.cluster), 6), any_value(x.f)) AS f,
+           coalesce(round(avg(x.monetary) FILTER (WHERE x.nearest = x.cluster), 6), any_value(x.m)) AS m,
+           count(*) FILTER (WHERE x.nearest = x.cluster) AS users,
+           any_value(x.r) AS r0, any_value(x.f) AS f0, any_value(x.m) AS m0
+    FROM (
+      SELECT k.round, k.cluster, k.r, k.f, k.m, p.recency, p.frequency, p.monetary,
+             arg_min(k.cluster, (sqrt(pow(p.recency - k.r, 2) + pow(p.frequency - k.f, 2)
+                                      + pow(p.monetary - k.m, 2)), k.cluster))
+               OVER (PARTITION BY p.user_id) AS nearest
+      FROM it k, rfm p
+      WHERE k.round < 15 AND (k.round = 0 OR k.max_move >= 0.001)
+    ) x
+    GROUP BY x.cluster
+  ) q, LATERAL (SELECT sqrt(pow(q.r - q.r0, 2) + pow(q.f - q.f0, 2) + pow(q.m - q.m0, 2)) AS movement)
+),
+final_centroids AS (SELECT * FROM it WHERE round = (SELECT max(round) FROM it)),
+final_assigned AS (
+  SELECT p.user_id, any_value(p.recency) AS recency, any_value(p.frequency) AS frequency,
+         any_value(p.monetary) AS monetary,
+         arg_min(c.cluster, (sqrt(pow(p.recency - c.r, 2) + pow(p.frequency - c.f, 2)
+                                  + pow(p.monetary - c.m, 2)), c.cluster)) AS cluster
+  FROM rfm p, final_centroids c GROUP BY p.user_id
+),
+profiles AS (
+  SELECT cluster, users, pct_users, avg_recency, avg_frequency, avg_monetary, rank,
+         CASE least(rank, 4) WHEN 1 THEN 'Champions' WHEN 2 THEN 'Potential Loyalists'
+              WHEN 3 THEN 'At Risk' ELSE 'New/Casual' END AS segment,
+         CASE least(rank, 4) WHEN 1 THEN 'VIP programs, loyalty rewards'
+              WHEN 2 THEN 'Personalized recommendations, upgrade incentives'
+              WHEN 3 THEN 'Win-back campaigns, special offers'
+              ELSE 'Welcome series, educational content' END AS strategy
+  FROM (
+    SELECT CAST(cluster AS INTEGER) AS cluster, count(*)::BIGINT AS users,
+           100.0 * count(*) / (SELECT count(*) FROM final_assigned) AS pct_users,
+           avg(recency) AS avg_recency, avg(frequency) AS avg_frequency,
+           avg(monetary) AS avg_monetary,
+           CAST(row_number() OVER (ORDER BY avg(frequency) + avg(monetary) - avg(recency) DESC,
+                                   cluster ASC) AS INTEGER) AS rank
+    FROM final_assigned GROUP BY cluster
+  )
+)
+"""
+
+KMEANS_SEEDED_CONVERGENCE_SQL = _SEEDED + """
+SELECT CAST(round AS INTEGER) AS round, CAST(cluster AS INTEGER) AS cluster, users::BIGINT AS users,
+       r AS recency, f AS frequency, m AS monetary, movement
+FROM it WHERE round > 0
+"""
+KMEANS_SEEDED_SEGMENTS_SQL = _SEEDED + """
+SELECT a.user_id, a.recency, a.frequency, a.monetary, CAST(a.cluster AS INTEGER) AS cluster, p.segment
+FROM final_assigned a JOIN profiles p ON CAST(a.cluster AS INTEGER) = p.cluster
+"""
+SEGMENT_PROFILES_SQL = _SEEDED + "SELECT * FROM profiles"
+SEGMENT_CONVERSION_BY_DEVICE_SQL = _SEEDED + """
+SELECT p.segment, s.device_type, count(*)::BIGINT AS sessions,
+       count_if(s.converted)::BIGINT AS conversions,
+       100.0 * count_if(s.converted) / count(*) AS conversion_pct
+FROM sessions s JOIN final_assigned a ON s.user_id = a.user_id
+JOIN profiles p ON CAST(a.cluster AS INTEGER) = p.cluster
+GROUP BY p.segment, s.device_type
+"""
