@@ -250,7 +250,8 @@ def segment_profiles(assigned: DataFrame, cols=FEATURES) -> DataFrame:
     """Per cluster with members: users, share of users, mean features, rank by
     ``F + M - R`` (ties to the lower id) and the segment name and strategy of that rank.
 
-    The input is aggregated to one row per cluster before the ranking window runs.
+    The input is aggregated to one row per cluster (k rows) before the ranking and total
+    windows run.
     """
     r, f, m = cols
     per = assigned.groupBy("cluster").agg(
@@ -259,10 +260,12 @@ def segment_profiles(assigned: DataFrame, cols=FEATURES) -> DataFrame:
         F.avg(f).alias("avg_frequency"),
         F.avg(m).alias("avg_monetary"),
     )
-    total = assigned.agg(F.count(F.lit(1)).alias("_all"))
     value = F.col("avg_frequency") + F.col("avg_monetary") - F.col("avg_recency")
-    ranked = attach_row(per, total).withColumn(
-        "rank", F.row_number().over(Window.orderBy(value.desc(), F.col("cluster").asc()))
+    ranked = per.withColumns(
+        {
+            "_all": F.sum("users").over(Window.partitionBy()),
+            "rank": F.row_number().over(Window.orderBy(value.desc(), F.col("cluster").asc())),
+        }
     )
     names = F.array(*[F.lit(n) for n, _ in SEGMENTS])
     plans = F.array(*[F.lit(s) for _, s in SEGMENTS])

@@ -356,23 +356,23 @@ def vehicle_profiles(
 
 
 def color_risk(profiles: DataFrame) -> DataFrame:
-    """Per dominant colour: vehicles, tickets, share of tickets and relative risk."""
+    """Per dominant colour: vehicles, tickets, share of tickets and relative risk.
+
+    Totals are sums over the per-colour table, a handful of rows, so they come from a window
+    over that table rather than another pass over the vehicles.
+    """
     by_color = profiles.groupBy(
         F.coalesce("dominant_color", F.lit("UNKNOWN")).alias("color")
     ).agg(F.count(F.lit(1)).alias("vehicles"), F.sum("tickets").cast("bigint").alias("tickets"))
-    totals = profiles.agg(
-        F.count(F.lit(1)).alias("_all_vehicles"), F.sum("tickets").alias("_all_tickets")
-    )
-    joined = attach_row(by_color, totals)
-    return joined.select(
+    everything = Window.partitionBy()
+    all_tickets = F.sum("tickets").over(everything)
+    all_vehicles = F.sum("vehicles").over(everything)
+    return by_color.select(
         "color",
         "vehicles",
         "tickets",
-        (100.0 * F.col("tickets") / F.col("_all_tickets")).alias("pct_tickets"),
-        (
-            (F.col("tickets") / F.col("vehicles"))
-            / (F.col("_all_tickets") / F.col("_all_vehicles"))
-        ).alias("risk"),
+        (100.0 * F.col("tickets") / all_tickets).alias("pct_tickets"),
+        ((F.col("tickets") / F.col("vehicles")) / (all_tickets / all_vehicles)).alias("risk"),
     )
 
 
@@ -412,13 +412,13 @@ def revenue_by_violation(priced: DataFrame) -> DataFrame:
 def revenue_share(by_code: DataFrame) -> DataFrame:
     """Codes ranked by revenue (ties by code as text) with their share of the total.
 
-    The input has one row per violation code, a small domain, so the ranking window runs
-    over the aggregated table only.
+    The input has one row per violation code, a small domain, so the ranking and the total
+    are windows over the aggregated table only.
     """
     order = [F.col("revenue").desc(), F.col("code").asc()]
-    total = by_code.agg(F.sum("revenue").alias("total_revenue"))
-    ranked = attach_row(by_code, total).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*order))
+    total = F.sum("revenue").over(Window.partitionBy())
+    ranked = by_code.withColumns(
+        {"rank": F.row_number().over(Window.orderBy(*order)), "total_revenue": total}
     )
     pct = F.when(F.col("total_revenue") == 0, F.lit(0.0)).otherwise(
         100.0 * F.col("revenue") / F.col("total_revenue")

@@ -69,12 +69,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row table (a grand total, a maximum) to every row of ``df``.
 
-    The one-row side is produced by a global aggregate, so its size is fixed at one row; the
-    join is a broadcast hash join on a constant key and moves none of ``df``.
+    The row is packed into one struct and read as an uncorrelated scalar subquery: Spark runs
+    it once as its own small job and substitutes the value, so there is no join and nothing
+    of ``df`` moves.
     """
-    key = "__attach_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), on=key, how="inner")
-        .drop(key)
-    )
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
+    return df.withColumns({c: packed[c] for c in cols})
