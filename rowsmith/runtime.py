@@ -76,3 +76,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     cols = one_row.columns
     packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
     return df.withColumns({c: packed[c] for c in cols})
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions (default: the cluster's
+    parallelism), but only when it has fewer. Used before caching tables that iterative
+    training reads many times; large inputs already have enough partitions and pass through.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
