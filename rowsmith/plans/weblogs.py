@@ -138,7 +138,7 @@ def client_scores_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# DuckDB statement of the parsed-request table, reused by the oracle queries below.
+# DuckDB statement of the parsed-request table, shared by the statements below.
 _PARSED_SQL = r"""
 WITH raw AS (SELECT DISTINCT log_file, line_no, line FROM access_log),
 s AS (

@@ -38,11 +38,11 @@ def test_rule_sets_example(spark):
     rows = [ev(1, "u1", "2024-01-01 10:00:00", "view", device="mobile"),
             ev(2, "u1", "2024-01-01 10:01:30", "purchase", price="0.00", device="desktop")]
     raw = events_df(spark, rows)
-    mr = SS.sessionize(SS.typed_events(raw)).collect()[0]
-    assert (mr["converted"], mr["duration_minutes"], mr["device_type"]) == (True, 1, "mobile")
+    first = SS.sessionize(SS.typed_events(raw)).collect()[0]
+    assert (first["converted"], first["duration_minutes"], first["device_type"]) == (True, 1, "mobile")
     rules = SS.SessionRules.dataframe_rules()
-    df = SS.sessionize(SS.typed_events(raw, rules), rules).collect()[0]
-    assert (df["converted"], df["duration_minutes"], df["device_type"]) == (False, 1.5, "desktop")
+    alt = SS.sessionize(SS.typed_events(raw, rules), rules).collect()[0]
+    assert (alt["converted"], alt["duration_minutes"], alt["device_type"]) == (False, 1.5, "desktop")
 
 
 def test_cleaning_drops_bad_times_and_users_and_repeats(spark):
@@ -68,7 +68,7 @@ def test_duration_buckets(spark):
 
 
 def _direct_sessions(rows):
-    """Reference numbering: one pass over each user's events in time order."""
+    """Direct numbering: one pass over each user's events in time order."""
     by_user = {}
     for r in rows:
         by_user.setdefault(r["user_id"], []).append(r)
