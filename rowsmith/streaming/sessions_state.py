@@ -1,10 +1,13 @@
-"""Per-(user, day) session state for the streaming sessioniser.
+"""State functions for the streaming session jobs.
 
-Sessions never cross midnight, so each (user, day) group is sessionised on its own: the state
-holds that group's distinct events until the watermark passes the end of the day, then is
-dropped. Spreading state by day keeps one very active account from piling all its events into
-a single state row. Each call re-emits the group's sessions (sign +1) and retracts the ones it
-emitted before (sign -1), so downstream tables can be replaced or adjusted exactly.
+``make_bucket_state_function`` keeps the distinct events of one (user, day, time bucket) until
+the watermark passes the bucket's end and re-emits the bucket's partial sessions, which the
+session table stitches exactly as the batch sessioniser does; one very active account is
+spread over many state rows.
+
+``make_state_function`` keeps one (user, day) and emits signed session updates: each call
+re-emits the day's sessions (sign +1) and retracts the ones it emitted before (sign -1), so
+tables that add up sessions (conversion by device) can be adjusted exactly.
 """
 
 from __future__ import annotations
