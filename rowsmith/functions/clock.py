@@ -101,3 +101,20 @@ def parse_event_time(c: Column | str) -> Column:
     iso = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+", "$3-$1-$2 ")
     iso = F.regexp_replace(iso, r"\s+", " ")
     return F.when(ok, iso.try_cast("timestamp_ntz"))
+
+
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00 to a zone-free timestamp, by calendar arithmetic.
+
+    Spark's own timestamp differences pass zone-free values through the session time zone,
+    where a wall-clock time inside a daylight-saving gap is moved by an hour; this does not.
+    """
+    t = col_of(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (zone-free timestamps), independent of the
+    session time zone."""
+    return wall_seconds(end) - wall_seconds(start)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.clock import seconds_between
 from ..runtime import attach_row, cut_lineage
 from ..sources.sinks import read_small_text, write_small_text
 
@@ -49,10 +50,9 @@ def rfm_features(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("_rev"),
     )
-    ref = per_user.agg(F.max("_last").alias("_t")).select(
-        F.timestamp_add("DAY", F.lit(1), F.col("_t")).alias("_t")
-    )
-    days = F.timestamp_diff("SECOND", F.col("_last"), F.col("_t")) / 86400.0
+    ref = per_user.agg(F.max("_last").alias("_t"))
+    # Fractional days from the user's last end to (latest end + 1 day), zone-free.
+    days = (seconds_between(F.col("_last"), F.col("_t")) + 86400) / 86400.0
     feats = {
         "recency": F.least(days / r_scale, F.lit(1.0)),
         "frequency": F.least(F.col("_n") / f_scale, F.lit(1.0)),

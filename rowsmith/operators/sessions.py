@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import parse_event_time
+from ..functions.clock import parse_event_time, seconds_between
 from ..functions.strings import blank_to_null, is_decimal_text, strip
 from ..runtime import cut_lineage
 
@@ -129,7 +129,7 @@ def partial_sessions(
     ev = ev.distinct().repartition(*keys).dropDuplicates([*keys, "event_id"])
     w = Window.partitionBy(*keys).orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
-    starts = prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap)
+    starts = prev.isNull() | (seconds_between(prev, F.col("ts")) > gap)
     ev = ev.withColumn("_start", starts.cast("int")).withColumn(
         "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
@@ -173,7 +173,7 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
     w = Window.partitionBy("user_id").orderBy("day", "_bucket")
     cont = (
         (F.lag("day").over(w) == F.col("day"))
-        & (F.timestamp_diff("SECOND", F.lag("_last_ts").over(w), F.col("_first_ts")) <= gap)
+        & (seconds_between(F.lag("_last_ts").over(w), F.col("_first_ts")) <= gap)
     )
     buckets = buckets.withColumn("_cont", F.coalesce(cont, F.lit(False)).cast("int"))
     buckets = buckets.withColumn("_new", F.col("_n") - F.col("_cont"))
@@ -204,7 +204,7 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
         F.coalesce(F.bool_or("has_purchase"), F.lit(False)).alias("has_purchase"),
     )
 
-    seconds = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
+    seconds = seconds_between(F.col("start_time"), F.col("end_time"))
     if rules.fractional_minutes:
         minutes = (seconds / 60.0).alias("duration_minutes")
     else:

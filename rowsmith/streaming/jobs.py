@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.clock import wall_seconds
 from ..operators import sessions as SS
 from ..operators import tickets as TK
 from ..operators import weblogs as W
@@ -133,9 +134,8 @@ def _session_updates(
 
 def _typed_stream(spark, landing_dir, rules, files_per_batch, lateness):
     raw = _source(spark, landing_dir, CLICK_EVENTS, files_per_batch)
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     # Watermarks need a zoned timestamp: the same instant read as UTC, whatever the session zone.
-    event_time = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.col("ts")))
+    event_time = F.timestamp_seconds(wall_seconds(F.col("ts")))
     return (
         SS.typed_events(raw, rules)
         .withColumn("event_time", event_time)

@@ -119,3 +119,16 @@ def test_summary_on_empty_input(spark):
     row = SS.session_summary(empty).collect()[0]
     assert row["sessions"] == 0 and row["conversion_pct"] is None
     assert row["avg_revenue_per_conversion"] is None
+
+
+def test_daylight_saving_gap_does_not_change_sessions(spark):
+    # Made-up events around the 2024-03-10 clock change in New York.
+    rows = [ev(1, "u", "2024-03-10 01:50:00"), ev(2, "u", "2024-03-10 02:15:00"),
+            ev(3, "u", "2024-03-10 02:40:00"), ev(4, "u", "2024-03-10 03:05:00")]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        s = SS.sessionize(SS.typed_events(events_df(spark, rows)), materialise=False).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [(r["event_count"], r["duration_minutes"]) for r in s] == [(4, 75)]
