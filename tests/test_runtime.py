@@ -37,3 +37,15 @@ def test_job_folders_depend_on_input(spark):
     b = runtime.work_path_for(spark, "job", "/data/b/")
     assert a != b and a == runtime.work_path_for(spark, "job", "/data/a/")
     assert a.startswith(runtime.checkpoint_root(spark))
+
+
+def test_command_line_clean_tickets(spark, sf_dir, tmp_path):
+    from rowsmith import cli
+
+    out = str(tmp_path / "clean")
+    cli.main(["clean-tickets", "--raw", f"{sf_dir}/parking_tickets.parquet", "--output", out])
+    assert spark.read.parquet(out).count() > 0
+    report = str(tmp_path / "report")
+    cli.main(["suspicious-clients", "--logs", f"{sf_dir}/access_log.parquet", "--output", report,
+              "--range", "22-02"])
+    assert len(spark.read.option("sep", "\t").option("header", True).csv(report).collect()) == 3
