@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import strip
@@ -35,7 +35,15 @@ HOUR_RANGE = re.compile(r"^([0-9]{2})-([0-9]{2})$")
 DATE_IN_TIME = r"^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})"
 
 
-def parse_access_log(raw: DataFrame, dedupe: bool = True, with_date: bool = False) -> DataFrame:
+def log_time(ts_text: Column) -> Column:
+    """Instant of a bracketed log time such as ``09/Mar/2026:14:05:11 +0100`` (offset applied);
+    null when it does not read."""
+    return F.try_to_timestamp(ts_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def parse_access_log(
+    raw: DataFrame, dedupe: bool = True, with_date: bool = False, with_time: bool = False
+) -> DataFrame:
     """Typed requests from raw ``(log_file, line_no, line)`` rows.
 
     Lines that do not fit the layout give no row. With ``dedupe`` a line shipped twice (same
@@ -53,10 +61,11 @@ def parse_access_log(raw: DataFrame, dedupe: bool = True, with_date: bool = Fals
         F.regexp_extract(line, LOG_LINE, 3).alias("method"),
         F.regexp_extract(line, LOG_LINE, 4).alias("path"),
         F.regexp_extract(line, LOG_LINE, 5).alias("_status"),
-        *([ts.alias("_ts")] if with_date else []),
+        *([ts.alias("_ts")] if (with_date or with_time) else []),
     )
     date = F.try_to_date(F.regexp_extract(F.col("_ts"), DATE_IN_TIME, 1), "dd/MMM/yyyy")
     parsed = parsed.withColumn("_date", date) if with_date else parsed
+    parsed = parsed.withColumn("_time", log_time(F.col("_ts"))) if with_time else parsed
     parsed = parsed.filter(F.col("_ok") & (F.col("_hour") != "")).select(
         "log_file",
         "line_no",
@@ -66,6 +75,7 @@ def parse_access_log(raw: DataFrame, dedupe: bool = True, with_date: bool = Fals
         "path",
         F.col("_status").cast("int").alias("status"),
         *([F.col("_date").alias("date")] if with_date else []),
+        *([F.col("_time").alias("event_time")] if with_time else []),
     )
     return parsed.dropDuplicates(["log_file", "line_no"]) if dedupe else parsed
 
