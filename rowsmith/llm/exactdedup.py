@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.scratch import Scratch
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk, and each partition's store closed after its task: an open store takes memory and
+# some megabytes of disk even if it holds little.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 # Bits of one filter page, and the most pages that are broadcast: 4 KB each, 16 MB in all.
 PAGE_BITS = 32768
@@ -44,8 +49,9 @@ def keyed_state(spark: SparkSession, arrivals: DataFrame, folder: str, state: st
 
     A later call with the same ``state`` resumes there: files already seen are not counted again.
     """
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (spark.readStream.schema(arrivals.schema).parquet(folder)
          .groupBy("digest")
@@ -53,7 +59,8 @@ def keyed_state(spark: SparkSession, arrivals: DataFrame, folder: str, state: st
          .writeStream.outputMode("update").format("noop").trigger(availableNow=True)
          .option("checkpointLocation", state).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.format("statestore").load(state).select(
         "key.digest", F.col("value.max").alias("stays"), F.col("value.count").alias("group_size"))
 
