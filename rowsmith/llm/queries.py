@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, exactdedup, secrets, unigram
+from rowsmith.llm import bpe, decontaminate, exactdedup, secrets, unigram
 from rowsmith.sources.tables import read_table
 
 
@@ -62,3 +62,14 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words, tokens and log-probability of every document under a unigram vocabulary."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return unigram.count_tokens(docs, unigram.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie inside ten-word passages of benchmark items."""
+    found = decontaminate.find_contamination(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -41,3 +42,35 @@ def append(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """``batch`` with further columns at the end."""
     return pa.RecordBatch.from_arrays(
         [*batch.columns, *columns.values()], names=[*batch.schema.names, *columns])
+
+
+def _table(kept, lower: bool) -> np.ndarray:
+    table = np.array([b if kept(b) else 32 for b in range(256)], np.uint8)
+    if lower:
+        table[65:91] = table[97:123]
+    return table
+
+
+# How bytes are read before texts are split at white space (space and characters 9 to 13).
+AS_IS = _table(lambda b: True, lower=False)
+LOWER = _table(lambda b: True, lower=True)
+# Letters, digits and everything beyond ASCII form words; all else separates them.
+LOWER_ALPHANUMERIC = _table(lambda b: b >= 128 or chr(b).isalnum(), lower=True)
+
+
+def hashed_words(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, and each text's number of words.
+
+    Words are told apart exactly first, so every distinct one is hashed once.
+    """
+    data, offsets = text_bytes(column)
+    read = pa.LargeStringArray.from_buffers(
+        len(column), pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(table[data]))
+    split = pc.ascii_split_whitespace(read)
+    words = split.flatten()
+    real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
+    return hashes[coded.indices.to_numpy()[real]], np.diff(ends)
