@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, decontaminate, exactdedup, secrets, unigram
+from rowsmith.llm import bpe, decontaminate, exactdedup, secrets, toxicity, unigram
 from rowsmith.sources.tables import read_table
 
 
@@ -73,3 +73,25 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
         (F.size("hit") > 0).alias("contaminated"))
+
+
+TOXIC_FROM = 0.7  # score from which a text is called toxic
+
+
+def fold(key: str, folds: int):
+    """The fold of a row: CRC-32 of its key as text, modulo the number of folds."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model that has not seen the labels of fold 1 of 3."""
+    return toxicity.fit(docs, labels.select("doc_id", "toxic").where(fold("doc_id", 3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; the labels of a third of them are held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
