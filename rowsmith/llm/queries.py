@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, decontaminate, exactdedup, secrets, toxicity, unigram
+from rowsmith.llm import (
+    bpe, decontaminate, exactdedup, secrets, substrings, toxicity, unigram)
+from rowsmith.llm.scratch import Scratch
 from rowsmith.sources.tables import read_table
 
 
@@ -95,3 +97,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    with Scratch(spark) as scratch:
+        left = substrings.remove_repeated_passages(
+            read_table(spark, tables_dir, "documents"), scratch)
+        return scratch.keep(left.select(
+            "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))

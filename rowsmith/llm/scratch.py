@@ -19,12 +19,16 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.path = work_path(spark, "scratch", uuid.uuid4().hex)
+        self.name = uuid.uuid4().hex
+        self.path = work_path(spark, "scratch", self.name)
+        self.tables: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exc) -> None:
+        for table in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         fs.delete(hadoop_path, True)
@@ -37,6 +41,15 @@ class Scratch:
         df.write.parquet(self.folder(name))
         return self.spark.read.schema(df.schema).parquet(self.folder(name))
 
+    def store_bucketed(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """Like :meth:`store`, laid out so that joins on ``column`` leave these rows in place."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"scratch_{self.name}_{name}"
+        self.tables.append(table)
+        (df.write.format("parquet").bucketBy(buckets, column).sortBy(column)
+         .option("path", self.folder(name)).saveAsTable(table))
+        return self.spark.table(table)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """The rows of ``df``, independent of this folder."""
         return cut_lineage(df)
