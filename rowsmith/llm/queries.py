@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import (
-    bpe, decontaminate, exactdedup, secrets, substrings, toxicity, unigram)
+    bpe, decontaminate, exactdedup, ngramjoin, secrets, substrings, toxicity, unigram)
 from rowsmith.llm.scratch import Scratch
 from rowsmith.sources.tables import read_table
 
@@ -106,3 +106,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
             read_table(spark, tables_dir, "documents"), scratch)
         return scratch.keep(left.select(
             "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by links between sets of three-word shingles, nine tenths alike."""
+    groups = ngramjoin.similar_groups(read_table(spark, tables_dir, "documents"), n=3, percent=90)
+    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"),
+                         F.col("component").alias("component_id"))
