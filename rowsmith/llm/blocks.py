@@ -25,13 +25,14 @@ BLOCK_BYTES = 8 << 20
 BUCKET_HASHES = 2_000_000
 
 
-def pack(docs: DataFrame, scratch: Scratch, text: str = "text") -> DataFrame:
+def pack(docs: DataFrame, scratch: Scratch, text: str = "text",
+         max_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Store ``docs`` as blocks: ``block`` (number), ``bytes`` and ``content``."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, text, BLOCK_BYTES):
+            for part in slices(batch, text, max_bytes):
                 sink = pa.BufferOutputStream()
                 options = pa.ipc.IpcWriteOptions(compression="zstd")
                 with pa.ipc.new_stream(sink, part.schema, options=options) as out:

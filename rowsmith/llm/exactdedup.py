@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.bitmap import only_marked, without
 from rowsmith.llm.scratch import Scratch
 
 # State on disk, and each partition's store closed after its task: an open store takes memory and
@@ -24,10 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
-# Bits of one filter page, and the most pages that are broadcast: 4 KB each, 16 MB in all.
-PAGE_BITS = 32768
-MAX_PAGES = 4096
-
 
 def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
@@ -65,27 +62,6 @@ def keyed_state(spark: SparkSession, arrivals: DataFrame, folder: str, state: st
         "key.digest", F.col("value.max").alias("stays"), F.col("value.count").alias("group_size"))
 
 
-def only_marked(rows: DataFrame, digests: DataFrame, n: int) -> DataFrame:
-    """The rows whose ``digest`` may be among the ``n`` in ``digests``, none of which is lost.
-
-    The digests set bits of a bitmap of bounded size, so rows are filtered where they lie. A few
-    others pass, more of them the fuller the bitmap is.
-    """
-    pages = min(MAX_PAGES, 1 + n // (PAGE_BITS // 16))
-    bit = F.pmod(F.xxhash64("digest"), F.lit(pages * PAGE_BITS))
-    marks = (digests.select(bit.alias("bit"))
-             .groupBy(F.bitmap_bucket_number("bit").alias("page"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    position = F.bitmap_bit_position("bit")
-    byte = F.col("bits").substr((F.floor(position / 8) + 1).cast("int"), F.lit(1))
-    in_byte = F.call_function(
-        "shiftright", F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int"))
-    return (rows.withColumn("bit", bit).withColumn("page", F.bitmap_bucket_number("bit"))
-            .join(F.broadcast(marks), "page")
-            .where(in_byte.bitwiseAND(1) == 1)
-            .drop("bit", "page", "bits"))
-
-
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``keep`` (the key of the row that stays),
@@ -107,10 +83,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         verdict = arrivals.join(groups, "digest")
 
         hits = groups.where("group_size > 1")
-        n_hits = hits.count()
-        if n_hits:
+        if not hits.isEmpty():
             # the smallest and the largest text of a digest are the same if all are
-            hit_texts = only_marked(content.select("digest", "text"), hits, n_hits)
+            hit_texts = only_marked(content.select("digest", "text"), hits, ["digest"])
             unequal = scratch.store(
                 hit_texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                 .where("low <> high").select("digest"), "unequal")
@@ -133,4 +108,4 @@ def drop_exact_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id"
     columns = docs.columns
     docs = with_locator(docs, scratch)
     dropped = exact_duplicates(docs.select(key, text), key, text).where("not kept")
-    return docs.join(dropped.select("file", "place"), ["file", "place"], "left_anti").select(columns)
+    return without(docs, dropped, ["file", "place"]).select(columns)

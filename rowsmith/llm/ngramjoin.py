@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.llm.bitmap import only_marked
 from rowsmith.llm.blocks import all_answers, ask, gathered, messages, number_of_buckets, pack, unpack
 from rowsmith.llm.components import components
-from rowsmith.llm.exactdedup import only_marked
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.substrings import run_hashes
 from rowsmith.llm.text import LOWER, hashed_words, slices
@@ -274,7 +274,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "d
         first = scratch.store(signed.join(wanted, "set").groupBy("set").agg(
             F.min(F.coalesce("key", F.lit(0))).alias("digest")), "first")
         marked = only_marked(docs.withColumn("digest", F.coalesce("key", F.lit(0))),
-                             first.select("digest"), first.count())
+                             first, ["digest"])
 
         def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

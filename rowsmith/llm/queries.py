@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import (
-    bpe, decontaminate, exactdedup, ngramjoin, secrets, substrings, toxicity, unigram)
+    bpe, contexttree, decontaminate, exactdedup, ngramjoin, secrets, substrings, toxicity,
+    unigram)
 from rowsmith.llm.scratch import Scratch
 from rowsmith.sources.tables import read_table
 
@@ -113,3 +114,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = ngramjoin.similar_groups(read_table(spark, tables_dir, "documents"), n=3, percent=90)
     return groups.select("doc_id", F.col("n_grams").alias("n_shingles"),
                          F.col("component").alias("component_id"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under context trees that learn from four fifths of them."""
+    with Scratch(spark) as scratch:
+        scores = contexttree.score_texts(
+            read_table(spark, tables_dir, "documents"), fold("doc_id", 5) != 1, scratch)
+        return scratch.keep(scores.select(
+            "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+            "base_score", "score"))
