@@ -25,9 +25,9 @@ from rowsmith.llm.text import LOWER, hashed_words, slices, text_bytes
 
 DEPTH = 5  # bytes of the longest context
 EDGE = 0xFF  # stands before and after each text; no UTF-8 text contains this byte
-BLOCK_BYTES = 32 << 20  # large, as a block sends each distinct word and run once
-SLICE_BYTES = 2 << 20
-BUCKET_BYTES = 64 << 20  # text whose words and runs one bucket sums
+BLOCK_BYTES = 24 << 20  # large, as a block sends each distinct word and run once
+SLICE_BYTES = 1 << 20
+BUCKET_BYTES = 32 << 20  # text whose words and runs one bucket sums
 # A one-to-one map that spreads runs over the buckets, and its inverse.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -88,18 +88,22 @@ def bucket_totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes, ends, *sums(hashes, counts.astype(np.int64))
 
 
-def answer_rows(table: pa.Table, ends: np.ndarray, values: np.ndarray, **more) -> pa.Table:
+def answer_rows(table: pa.Table, hashes: np.ndarray, ends: np.ndarray, values: np.ndarray,
+                **more) -> pa.Table:
+    """To each block its hashes with their values."""
+    both = np.empty(len(hashes), [("hash", np.uint64), ("value", values.dtype)])
+    both["hash"], both["value"] = hashes, values
     return pa.table({"bucket": table.column("bucket"), "block": table.column("block"),
-                     "answer": pa.array([v.tobytes() for v in np.split(values, ends[:-1])],
+                     "answer": pa.array([v.tobytes() for v in np.split(both, ends[:-1])],
                                         pa.binary()), **more})
 
 
 def word_totals(table: pa.Table) -> pa.Table:
-    """To each block the training counts of its words, in the order it sent them; the bucket's
-    distinct words and its tokens stand in its first row."""
+    """To each block the training counts of its words; the bucket's distinct words and its tokens
+    stand in its first row."""
     hashes, ends, distinct, total = bucket_totals(table)
     first = np.arange(table.num_rows) == 0
-    return answer_rows(table, ends, total[np.searchsorted(distinct, hashes)],
+    return answer_rows(table, hashes, ends, total[np.searchsorted(distinct, hashes)],
                        distinct=pa.array(first * int((total > 0).sum())),
                        tokens=pa.array(first * int(total.sum())))
 
@@ -179,7 +183,7 @@ def walk(runs: np.ndarray, counts: np.ndarray, top: Top | None):
 
 
 def run_model(sent: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
-    """Answers to the blocks: log10 probability of every run they sent, in that order."""
+    """Answers to the blocks: log10 probability of every run that they sent."""
     def totals(table: pa.Table) -> pa.Table:
         _, _, hashes, total = bucket_totals(table)
         runs = hashes * GATHER
@@ -224,7 +228,7 @@ def run_model(sent: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
         chance, _ = gathered(model, "chances", np.float32)
         order = np.argsort(hashes)
         wanted, ends = gathered(asked, "hashes", np.uint64)
-        return answer_rows(asked, ends, chance[order][np.searchsorted(hashes[order], wanted)])
+        return answer_rows(asked, wanted, ends, chance[order][np.searchsorted(hashes[order], wanted)])
 
     return (sent.drop("counts").groupBy("bucket").cogroup(known.groupBy("bucket"))
             .applyInArrow(reply, "bucket long, block long, answer binary"))
@@ -235,9 +239,21 @@ def by_block(answers: DataFrame, name: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("bucket", "answer"))).alias(name))
 
 
-def in_order(answers: pa.Scalar, kind: type) -> np.ndarray:
-    """A block's answers in the order of the hashes that it sent."""
-    return np.frombuffer(b"".join(a["answer"] for a in answers.as_py() or []), kind)
+class Known:
+    """What the buckets told a block about its hashes. They are ranges, so in their order the
+    hashes are sorted."""
+
+    def __init__(self, answers: pa.Scalar, kind: type):
+        parts = b"".join(a["answer"] for a in answers.as_py() or [])
+        both = np.frombuffer(parts, [("hash", np.uint64), ("value", kind)])
+        self.hashes = np.ascontiguousarray(both["hash"])
+        self.values = np.ascontiguousarray(both["value"])
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.empty(len(hashes), self.values.dtype)
+        order = np.argsort(hashes)  # neighbours are then looked up near each other
+        found[order] = self.values[np.searchsorted(self.hashes, hashes[order])]
+        return found
 
 
 def score_texts(docs: DataFrame, train: Column, scratch: Scratch, key: str = "doc_id",
@@ -278,17 +294,13 @@ def score_texts(docs: DataFrame, train: Column, scratch: Scratch, key: str = "do
         for batch in batches:
             for row in range(batch.num_rows):
                 docs = unpack(batch.column("content")[row])
-                known = []
-                for read, name, values in ((words_of, "words", np.int64), (byte_runs, "runs", np.float32)):
-                    sent = np.zeros(0, np.uint64)
-                    for part in slices(docs, "text", SLICE_BYTES):
-                        sent = np.union1d(sent, read(part.column("text"))[0])
-                    known.append((sent, in_order(batch.column(name)[row], values)))
+                words = Known(batch.column("words")[row], np.int64)
+                runs = Known(batch.column("runs")[row], np.float32)
                 for part in slices(docs, "text", SLICE_BYTES):
                     hashes, sizes = words_of(part.column("text"))
-                    count = known[0][1][np.searchsorted(known[0][0], hashes)]
+                    count = words.of(hashes)
                     seen, chances = byte_runs(part.column("text"))
-                    chance = known[1][1][np.searchsorted(known[1][0], seen)].astype(float)
+                    chance = runs.of(seen).astype(float)
                     yield pa.RecordBatch.from_arrays([
                         part.column("key"), part.column("train"), pa.array(sizes + 1),
                         pa.array(per_text(count > 0, sizes).astype(np.int64) + (ends > 0)),
