@@ -62,18 +62,30 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(blank[:-1] & ~blank[1:])
 
 
-def word_scores(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and score of every word: the kernel's inner product with ``table``, over the norm that
-    a word of this length has."""
-    total, norm = np.zeros(len(data), np.float32), np.zeros(len(data), np.float32)
-    for start, code, weight in subsequences(data):
-        total[start] += weight * table[code]
-        norm[start] += weight * weight
-    starts = word_starts(data)
-    if not len(starts):
-        return starts, np.zeros(0, np.float32)
-    return starts, np.add.reduceat(total, starts) / np.sqrt(
-        np.maximum(np.add.reduceat(norm, starts), 1e-9))
+class Words:
+    """The subsequences of all words of a text, read once and scored against any table."""
+
+    def __init__(self, data: np.ndarray):
+        self.size = len(data)
+        self.parts = list(subsequences(data))
+        self.starts = word_starts(data)
+        norm = np.zeros(self.size, np.float32)
+        for start, _, weight in self.parts:
+            norm[start] += weight * weight
+        self.norm = np.sqrt(np.maximum(self._by_word(norm), 1e-9))
+
+    def _by_word(self, values: np.ndarray) -> np.ndarray:
+        if not len(self.starts):
+            return np.zeros(0, np.float32)
+        return np.add.reduceat(values, self.starts)
+
+    def scores(self, table: np.ndarray) -> np.ndarray:
+        """Score of every word: the kernel's inner product with ``table``, over the norm that a
+        word of this length has."""
+        total = np.zeros(self.size, np.float32)
+        for start, code, weight in self.parts:
+            total[start] += weight * table[code]
+        return self._by_word(total) / self.norm
 
 
 def joined(words: list[str]) -> np.ndarray:
@@ -93,11 +105,13 @@ def train_table(words: list[str], labels: np.ndarray, landmarks: list[str],
                 cost: float = 10.0, rounds: int = 30) -> tuple[np.ndarray, float]:
     """Subsequence weights and offset of a linear machine (squared hinge loss, classes balanced)
     over the Nyström features of ``words``."""
-    basis = np.stack([feature_vector(z) for z in landmarks])
-    kernel = np.stack([word_scores(joined(words), z)[1] for z in basis], axis=1)
-    values, vectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
+    seen, marks = Words(joined(words)), Words(joined(landmarks))
+    vectors = map(feature_vector, landmarks)  # one at a time: each has a weight per subsequence
+    kernel, among = zip(*((seen.scores(z), marks.scores(z)) for z in vectors))
+    kernel, among = np.stack(kernel, axis=1), np.stack(among).astype(np.float64)
+    values, directions = np.linalg.eigh((among + among.T) / 2)
     good = values > 1e-6 * values[-1]
-    whiten = vectors[:, good] / np.sqrt(values[good])
+    whiten = directions[:, good] / np.sqrt(values[good])
     x = np.column_stack([kernel @ whiten, np.ones(len(words))])
     y = np.where(labels, 1.0, -1.0)
     weight = cost * np.where(labels, 1 / max(labels.sum(), 1), 1 / max((~labels).sum(), 1))
@@ -110,7 +124,10 @@ def train_table(words: list[str], labels: np.ndarray, landmarks: list[str],
         if np.allclose(new, beta, atol=1e-7):
             break
         beta = new
-    return ((whiten @ beta[:-1]) @ basis).astype(np.float32), float(beta[-1])
+    table = np.zeros(CLASSES ** 3, np.float32)
+    for share, landmark in zip(whiten @ beta[:-1], landmarks):
+        table += np.float32(share) * feature_vector(landmark)
+    return table, float(beta[-1])
 
 
 LOWEST = -2.0  # stands for the word scores that a short text lacks
@@ -119,9 +136,9 @@ LOWEST = -2.0  # stands for the word scores that a short text lacks
 def text_scores(data: np.ndarray, ends: np.ndarray, table: np.ndarray,
                 offset: float) -> np.ndarray:
     """The two highest word scores of each text; ``ends`` are the texts' ends in ``data``."""
-    starts, scores = word_scores(data, table)
-    scores = np.maximum(scores + offset, LOWEST)
-    text = np.searchsorted(ends, starts, side="right")
+    words = Words(data)
+    scores = np.maximum(words.scores(table) + offset, LOWEST)
+    text = np.searchsorted(ends, words.starts, side="right")
     order = np.lexsort((-scores, text))
     first = np.searchsorted(text[order], np.arange(len(ends)))
     best = np.full((len(ends), 2), LOWEST, np.float32)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from rowsmith.llm import toxicity
-from rowsmith.llm.toxicity import DECAY, MAX_STEP, feature_vector, joined, word_scores
+from rowsmith.llm.toxicity import DECAY, MAX_STEP, Words, feature_vector, joined
 
 
 def kernel(left: str, right: str) -> float:
@@ -25,7 +25,7 @@ def test_table_gives_the_kernel():
     words = ["idiot", "idxiot", "id", "clown", "abcabc"]
     for word in ("idiot", "banana"):
         table = feature_vector(word)
-        scores = word_scores(joined(words), table)[1]
+        scores = Words(joined(words)).scores(table)
         assert np.allclose(scores, [kernel(w, word) for w in words], atol=1e-5)
 
 
