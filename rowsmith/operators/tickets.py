@@ -231,7 +231,12 @@ def best_window(totals: DataFrame, keys: list[str], width: int = 4) -> DataFrame
 
 
 def peak_window(hourly: DataFrame, width: int = 4) -> DataFrame:
-    """The busiest ``width`` consecutive hours on a circular clock (one row, none if empty)."""
+    """The busiest ``width`` consecutive hours on a circular clock (one row). Without any ticket it
+    is the window from hour 0."""
+    none = hourly.sparkSession.range(1).select(
+        F.lit(0).cast(hourly.schema["hour_of_day"].dataType).alias("hour_of_day"),
+        F.lit(0).cast(hourly.schema["tickets"].dataType).alias("tickets"))
+    hourly = hourly.select("hour_of_day", "tickets").unionByName(none)
     totals = window_totals(hourly, [], "hour_of_day", "tickets", width)
     return best_window(totals.withColumn("_all", F.lit(1)), ["_all"], width).drop("_all")
 

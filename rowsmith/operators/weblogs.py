@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.strings import strip
 
-# A kept line: IPv4-shaped client, any text, a bracketed time, a quoted request with an
-# upper-case method, a path without white space and a protocol, then a 3-digit status
-# (optionally quoted) followed by more text.
-LOG_LINE = (
-    r'^([0-9]{1,3}(?:\.[0-9]{1,3}){3})\s+.*?\[([^\]]+)\]\s+'
-    r'"([A-Z]+)\s+(\S+)\s+[^"]+"\s+'
-    r'"?([0-9]{3})"?\s+'
-)
+# Four groups of one to three digits.
+IPV4_SHAPE = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
 # The hour: the two characters after the first colon of the bracketed time.
 HOUR_IN_TIME = r"^[^:]*:([0-9]{2})"
 
@@ -28,7 +22,7 @@ SENSITIVE_PREFIXES = (
     "/user_login.php", "/.git", "/config", "/backup",
 )
 
-HOUR_RANGE = re.compile(r"^([0-9]{2})-([0-9]{2})$")
+HOUR_RANGE = re.compile(r"([0-9]{2})-([0-9]{2})")
 
 
 # The date inside the bracketed time, as dd/Mon/yyyy.
@@ -50,17 +44,28 @@ def parse_access_log(
     ``log_file`` and ``line_no``) counts once; the shuffle for it carries only the parsed
     columns.
     """
-    line = strip("line")
-    ts = F.regexp_extract(line, LOG_LINE, 2)
-    parsed = raw.select(
+    fields = raw.select("log_file", "line_no", F.split(strip("line"), r"\s+").alias("f"))
+    # the request's opening quote and method, at field ``q`` (counted from 1, 0 if there is none)
+    placed = fields.withColumn("q", F.array_position(
+        F.transform("f", lambda x: x.rlike(r'^"[A-Z]+$')), F.lit(True)))
+
+    def field(step: int) -> Column:
+        return F.get("f", (F.col("q") + (step - 1)).cast("int"))
+
+    before = F.array_join(F.slice("f", 2, F.greatest(F.col("q") - 2, F.lit(0)).cast("int")), " ")
+    ts = F.substring_index(F.regexp_replace(before, r"\]$", ""), "[", -1)
+    status = F.regexp_replace(field(3), '^"|"$', "")
+    parsed = placed.select(
         "log_file",
         "line_no",
-        line.rlike(LOG_LINE).alias("_ok"),
-        F.regexp_extract(line, LOG_LINE, 1).alias("ip"),
+        ((F.col("q") > 2) & F.get("f", F.lit(0)).rlike(IPV4_SHAPE) & before.rlike(r"\[.+\]$")
+         & field(2).rlike(r'^[^"]+"$') & status.rlike("^[0-9]{3}$") & field(4).isNotNull())
+        .alias("_ok"),
+        F.get("f", F.lit(0)).alias("ip"),
         F.regexp_extract(ts, HOUR_IN_TIME, 1).alias("_hour"),
-        F.regexp_extract(line, LOG_LINE, 3).alias("method"),
-        F.regexp_extract(line, LOG_LINE, 4).alias("path"),
-        F.regexp_extract(line, LOG_LINE, 5).alias("_status"),
+        F.substring(field(0), 2, 1_000).alias("method"),
+        field(1).alias("path"),
+        status.alias("_status"),
         *([ts.alias("_ts")] if (with_date or with_time) else []),
     )
     date = F.try_to_date(F.regexp_extract(F.col("_ts"), DATE_IN_TIME, 1), "dd/MMM/yyyy")
@@ -138,7 +143,7 @@ def top_clients_per_hour(scores: DataFrame, k: int = 3) -> DataFrame:
 
 def parse_hour_range(text: str) -> tuple[int, int]:
     """``'SS-EE'`` to two hours; anything else is an error, never "no filter"."""
-    m = HOUR_RANGE.match(text or "")
+    m = HOUR_RANGE.fullmatch(text or "")
     if not m:
         raise ValueError(f"hour range must look like 'SS-EE', got {text!r}")
     start, end = int(m.group(1)), int(m.group(2))

@@ -62,29 +62,16 @@ SCORES_SCHEMA = T.StructType(
 
 def run_client_scores(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-    files_per_batch: int = 1, available_now: bool = True, dedup_horizon: str | None = None,
+    files_per_batch: int = 1, available_now: bool = True,
 ):
     """Per-(hour, ip) suspicion scores over log lines landing in ``landing_dir``.
 
-    By default a line delivered again (same log file and line number) is dropped however late
-    it comes, so deduplication state keeps every line key (configure the RocksDB state store
-    for large logs). With ``dedup_horizon`` (for example ``"2 days"``) a repeat is only
-    recognised while the log time of the line is within that horizon of the newest log time
-    seen, and older keys leave the state; lines whose time does not read are then kept as
-    they come. The running aggregate emits changed keys, which replace their rows.
+    A line delivered again (same log file and line number) is dropped however late it comes, so
+    deduplication state keeps every line key (configure the RocksDB state store for large logs).
+    The running aggregate emits changed keys, which replace their rows.
     """
     raw = _source(spark, landing_dir, ACCESS_LOG, files_per_batch)
-    if dedup_horizon is None:
-        parsed = W.parse_access_log(raw, dedupe=False).dropDuplicates(["log_file", "line_no"])
-    else:
-        timed = W.parse_access_log(raw, dedupe=False, with_time=True)
-        parsed = (
-            timed.filter(F.col("event_time").isNotNull())
-            .withWatermark("event_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["log_file", "line_no"])
-            .drop("event_time")
-            .unionByName(timed.filter(F.col("event_time").isNull()).drop("event_time"))
-        )
+    parsed = W.parse_access_log(raw, dedupe=False).dropDuplicates(["log_file", "line_no"])
     scores = W.score_clients(W.flag_requests(parsed)).select(*SCORES_SCHEMA.fieldNames())
     log = KeyedChangeLog(output_dir, ["hour", "ip"])
     return _run(scores, checkpoint_dir, lambda df, bid: log.write(df, bid, SCORES_SCHEMA),

@@ -63,15 +63,10 @@ class KeyedChangeLog:
             snap = spark.read.schema(schema).parquet(f"{self.path}/_base/upto={start}")
             parts.append(snap.withColumn(BATCH, F.lit(start).cast("long")))
         if path_exists(spark, self.path):
-            try:
-                log = spark.read.schema(full).parquet(self.path)
-            except Exception:
-                log = None
-            if log is not None:
-                log = log.filter(F.col(BATCH) > start)
-                if upto is not None:
-                    log = log.filter(F.col(BATCH) <= upto)
-                parts.append(log.select(*names, BATCH))
+            log = spark.read.schema(full).parquet(self.path).filter(F.col(BATCH) > start)
+            if upto is not None:
+                log = log.filter(F.col(BATCH) <= upto)
+            parts.append(log.select(*names, BATCH))
         if not parts:
             return spark.createDataFrame([], schema)
         merged = parts[0]

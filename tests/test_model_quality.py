@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from rowsmith.plans import segmentation, tabular
 
 LARGE = data_dir("sf0.1")

@@ -66,16 +66,3 @@ def test_change_log_compaction(spark):
     assert sorted(tuple(r) for r in log.current(spark, schema).collect()) == [
         ("a", 2), ("b", 5), ("c", 1)]
     assert log._snapshots(spark) == [2]
-
-
-def test_client_scores_with_dedup_horizon(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
-    landing, ckpt, out = (os.path.join(base, x) for x in ("landing", "ckpt", "out"))
-    first = [("a.log", 1, line("10.0.0.1", "/", "200")), ("a.log", 2, line("10.0.0.1", "/x", "404"))]
-    _land(spark, first, ACCESS_LOG, landing)
-    jobs.run_client_scores(spark, landing, ckpt, out, dedup_horizon="2 days")
-    again = [first[1], ("a.log", 3, line("10.0.0.1", "/login", "500"))]
-    _land(spark, again, ACCESS_LOG, landing)
-    jobs.run_client_scores(spark, landing, ckpt, out, dedup_horizon="2 days")
-    rows = [tuple(r) for r in jobs.client_scores_table(spark, out).collect()]
-    assert rows == [(14, "10.0.0.1", 3, 2, 1, 19)]

@@ -122,3 +122,10 @@ def test_blank_colour_option(spark):
     clean = _clean_rows(spark, [("P1", "RED"), ("P1", "BLUE"), ("P1", " ")])
     prof = TK.vehicle_profiles(clean, drop_blank_color=True).collect()
     assert [(r["tickets"], r["dominant_color"]) for r in prof] == [(2, "BLUE")]
+
+
+def test_peak_window_without_tickets(spark):
+    from rowsmith.operators.tickets import peak_window
+
+    none = spark.createDataFrame([], "hour_of_day int, tickets long")
+    assert [tuple(r) for r in peak_window(none).collect()] == [(0, 3, 0)]

@@ -95,3 +95,12 @@ def test_report_job_reads_text_logs(spark, tmp_path):
     with pytest.raises(ValueError):
         plan.write_suspicious_clients_in_range(spark, str(folder), out, "2-3", fmt="text")
     assert os.path.isdir(out)
+
+
+def test_hour_range_with_a_line_end_is_refused():
+    import pytest
+
+    from rowsmith.operators.weblogs import parse_hour_range
+
+    with pytest.raises(ValueError):
+        parse_hour_range("22-02\n")
