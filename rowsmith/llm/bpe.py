@@ -27,7 +27,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 # Texts are merged in runs of about this many bytes, and trees in groups of this many leaves.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 GROUP_LEAVES = 1 << 17
 NO_PAIR = np.iinfo(np.int64).max
 

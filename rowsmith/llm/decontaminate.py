@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.text import LOWER_ALPHANUMERIC, hashed_words, ragged, slices
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Benchmark text that is sent to the executors at once; more of it takes more passes.
 QUERY_BYTES = 16 << 20
 

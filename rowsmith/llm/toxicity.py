@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.text import append, slices, text_bytes
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 # Character classes: 0 for white space, then letters, digits, other ASCII, and beyond ASCII the low
 # bits of the bytes.
