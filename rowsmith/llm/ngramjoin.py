@@ -2,10 +2,10 @@
 
 All n-grams have one global order, that of their hashes. It is cut into fragments, and so is every
 document's set. Sets that are similar enough differ in so few n-grams that at least one fragment is
-the same in both; such fragments bring candidates together under a hub. Their overlap is then
-counted fragment by fragment and summed per pair. Pairs are compared in bounded chunks, and of the
-links found in a chunk only a spanning star leaves it, so a group of thousands of near copies never
-becomes a table of pairs.
+the same in both; such fragments bring candidates together under a hub. Small bitmaps of the sets
+rule out most of them. The overlap of the rest is counted fragment by fragment and summed per pair.
+Pairs are compared in bounded chunks, and of the links found in a chunk only a spanning star leaves
+it, so a group of thousands of near copies never becomes a table of pairs.
 """
 
 from __future__ import annotations
@@ -57,6 +57,14 @@ def set_id(grams: np.ndarray) -> int:
         return int(mixed(np.array([total ^ np.bitwise_xor.reduce(grams)]))[0].astype(np.int64))
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    """Two to four bits for each n-gram, of which it sets one."""
+    width = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    marks = np.zeros(width, bool)
+    marks[mixed(grams) & np.uint64(width - 1)] = True
+    return np.packbits(marks).tobytes()
+
+
 class Levels:
     """Size levels and their numbers of fragments for a threshold in percent.
 
@@ -103,21 +111,23 @@ class Levels:
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``key``, ``size``, ``set`` and the fragments' hashes ``keys`` of every document."""
+    """``key``, ``size``, ``set``, ``bits`` and the fragments' hashes ``keys`` of every document."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels(percent)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                sizes, ids, keys = [], [], []
+                sizes, ids, bits, keys = [], [], [], []
                 for grams in gram_sets(part.column("text"), n):
                     sizes.append(len(grams))
                     ids.append(set_id(grams) if len(grams) else None)
+                    bits.append(bitmap(grams) if len(grams) else None)
                     keys.append(levels.keys(grams).tobytes() if len(grams) else b"")
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(keys, pa.binary())], names=["key", "size", "set", "keys"])
+                     pa.array(bits, pa.binary()), pa.array(keys, pa.binary())],
+                    names=["key", "size", "set", "bits", "keys"])
 
-    return docs.mapInArrow(signed, "key long, size long, set long, keys binary")
+    return docs.mapInArrow(signed, "key long, size long, set long, bits binary, keys binary")
 
 
 def fragments_of(content: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -131,35 +141,37 @@ def fragments_of(content: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
 
 
 def send_fragments(blocks: DataFrame, n_buckets: int) -> DataFrame:
-    """Each fragment once per block, with the smallest and the largest set that has it."""
+    """Each fragment once per block, with the smallest set that has it and whether others do."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch.column("block"), batch.column("content")):
                 keys, sets = fragments_of(content)
                 distinct, first = np.unique(keys, return_index=True)
                 last = np.append(first[1:], len(keys)) - 1
-                yield from messages(number.as_py(), n_buckets, distinct, low=sets[first],
-                                    high=sets[last[:len(first)]])
+                low = sets[first]
+                yield from messages(number.as_py(), n_buckets, distinct, low=low,
+                                    several=low < sets[last[:len(first)]])
 
     return blocks.select("block", "content").mapInArrow(
-        sent, "bucket long, block long, hashes binary, low binary, high binary")
+        sent, "bucket long, block long, hashes binary, low binary, several binary")
 
 
 def find_hubs(table: pa.Table) -> list[bytes]:
     """To each block, its fragments that several sets have, with the smallest of these sets."""
     keys, ends = gathered(table, "hashes", np.uint64)
     low, _ = gathered(table, "low", np.int64)
-    high, _ = gathered(table, "high", np.int64)
+    several, _ = gathered(table, "several", np.bool_)
     _, group = np.unique(keys, return_inverse=True)
     lowest = np.full(group.max() + 1 if len(group) else 0, np.iinfo(np.int64).max)
     highest = np.full(len(lowest), np.iinfo(np.int64).min)
     np.minimum.at(lowest, group, low)
-    np.maximum.at(highest, group, high)
+    np.maximum.at(highest, group, low)
+    shared = lowest < highest
+    shared[group[several]] = True
     answer = np.empty(len(keys), HUB)
     answer["key"], answer["hub"] = keys, lowest[group]
-    several = (lowest < highest)[group]
     return [part[mask].tobytes() for part, mask in
-            zip(np.split(answer, ends[:-1]), np.split(several, ends[:-1]))]
+            zip(np.split(answer, ends[:-1]), np.split(shared[group], ends[:-1]))]
 
 
 def hub_members(blocks: DataFrame) -> DataFrame:
@@ -216,12 +228,58 @@ def links(ids: np.ndarray, chunk: np.ndarray, sets: list[np.ndarray], percent: i
         low = new
 
 
-def compare(members: DataFrame, grams: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Links (a, b) between the sets under each hub, enough of them to connect what is linked.
+def may_link(sizes: np.ndarray, chunk: np.ndarray, bitmaps: list[np.ndarray],
+             percent: int) -> np.ndarray:
+    """Which sets of a comparison may have a link in it, by their bitmaps.
+
+    Two sets differ in at least as many n-grams as their bitmaps do in bits, also after wider ones
+    are folded to the narrowest, so no link gets lost.
+    """
+    width = min(len(b) for b in bitmaps)
+    folded = np.stack([np.bitwise_or.reduce(b.reshape(-1, width), axis=0) for b in bitmaps])
+    sides = [np.flatnonzero(chunk == c) for c in np.unique(chunk)]
+    left, right = sides[0], sides[-1]
+    differ = np.zeros((len(left), len(right)))
+    for start in range(0, width, COLUMNS // 8):
+        bits = np.unpackbits(folded[:, start:start + COLUMNS // 8], axis=1).astype(np.float32)
+        ones = bits.sum(axis=1)
+        differ += ones[left][:, None] + ones[right] - 2 * (bits[left] @ bits[right].T)
+    close = (100 + percent) * differ <= (100 - percent) * (sizes[left][:, None] + sizes[right])
+    if len(sides) == 1:
+        np.fill_diagonal(close, False)
+    kept = np.zeros(len(sizes), bool)
+    kept[left[close.any(axis=1)]] = True
+    kept[right[close.any(axis=0)]] = True
+    return kept
+
+
+def meetings(table: pa.Table) -> Iterator[pa.Table]:
+    """The rows of each comparison of at least two sets."""
+    table = table.sort_by("meeting").combine_chunks()
+    cuts = np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(table)]):
+        if end - start > 1:
+            yield table.slice(start, end - start)
+
+
+def arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def by_task(placed: DataFrame, content: DataFrame):
+    """The comparisons in ``placed``, with the sets' content, dealt out in bounded tasks."""
+    total = placed.agg(F.sum("size")).first()[0] or 0
+    task = F.pmod("meeting", F.lit(1 + total // CHUNK_GRAMS))
+    return placed.join(content, "set").withColumn("task", task).groupBy("task")
+
+
+def candidates(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Comparisons to make: ``set``, ``size``, ``chunk`` and ``meeting``.
 
-    Large hubs are cut into chunks, and every two chunks meet in one comparison.
+    Large hubs are cut into chunks, and every two chunks meet in one comparison. Sets whose bitmap
+    is unlike all others there are left out of it.
     """
-    members = scratch.store(members.join(grams.select("set", "size"), "set"), "members")
+    members = scratch.store(members.join(sets.select("set", "size"), "set"), "members")
     hubs = members.groupBy("hub").agg(F.greatest(
         F.ceil(F.count("*") / CHUNK_DOCS), F.ceil(F.sum("size") / CHUNK_GRAMS)).alias("chunks"))
     mine = F.pmod(F.xxhash64("set"), F.col("chunks"))
@@ -230,25 +288,31 @@ def compare(members: DataFrame, grams: DataFrame, percent: int, scratch: Scratch
               .select("set", "size", "chunk", F.xxhash64(
                   "hub", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("meeting")))
     placed = scratch.store(placed, "placed")
-    total = placed.agg(F.sum("size")).first()[0] or 0
-    task = F.pmod("meeting", F.lit(1 + total // CHUNK_GRAMS))
+    columns = placed.columns
 
+    def close(table: pa.Table) -> pa.Table:
+        found = [table.select(columns).slice(0, 0)]
+        for rows in meetings(table):
+            kept = may_link(rows.column("size").to_numpy(), rows.column("chunk").to_numpy(),
+                            arrays(rows.column("bits"), np.uint8), percent)
+            found.append(rows.select(columns).filter(pa.array(kept)))
+        return pa.concat_tables(found)
+
+    return scratch.store(
+        by_task(placed, sets.select("set", "bits")).applyInArrow(close, placed.schema), "close")
+
+
+def compare(close: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the sets of each comparison, enough of them to connect what is linked."""
     def compared(table: pa.Table) -> pa.Table:
-        table = table.sort_by("meeting").combine_chunks()
-        meeting = table.column("meeting").to_numpy()
-        ids, chunk = table.column("set").to_numpy(), table.column("chunk").to_numpy()
         found = [(np.zeros(0, np.int64),) * 2]
-        cuts = np.flatnonzero(np.diff(meeting)) + 1
-        for rows in np.split(np.arange(len(meeting)), cuts):
-            if len(rows) > 1:
-                sets = [np.frombuffer(table.column("grams")[int(i)].as_buffer(), np.uint64)
-                        for i in rows]
-                found.append(links(ids[rows], chunk[rows], sets, percent))
+        for rows in meetings(table):
+            found.append(links(rows.column("set").to_numpy(), rows.column("chunk").to_numpy(),
+                               arrays(rows.column("grams"), np.uint64), percent))
         return pa.table({"a": np.concatenate([f[0] for f in found]),
                          "b": np.concatenate([f[1] for f in found])})
 
-    return (placed.join(grams.select("set", "grams"), "set").withColumn("task", task)
-            .groupBy("task").applyInArrow(compared, "a long, b long"))
+    return by_task(close, grams).applyInArrow(compared, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "doc_id",
@@ -269,27 +333,30 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "d
         hubs = ask(send_fragments(packed, number_of_buckets(packed, 1 / 8)), find_hubs)
         members = scratch.store(hub_members(packed.join(hubs, "block")), "pairs")
 
+        sets = scratch.store(signed.where("set is not null").groupBy("set").agg(
+            F.min(F.coalesce("key", F.lit(0))).alias("digest"), F.min("size").alias("size"),
+            F.min("bits").alias("bits"))
+            .join(members.select("set").distinct(), "set", "left_semi"), "sets")
+        close = candidates(members, sets, percent, scratch)
+
         # the n-grams of one document for each set that has a candidate
-        wanted = members.select("set").distinct()
-        first = scratch.store(signed.join(wanted, "set").groupBy("set").agg(
-            F.min(F.coalesce("key", F.lit(0))).alias("digest")), "first")
+        wanted = scratch.store(close.select("set").distinct(), "wanted")
         marked = only_marked(docs.withColumn("digest", F.coalesce("key", F.lit(0))),
-                             first, ["digest"])
+                             sets.join(wanted, "set", "left_semi"), ["digest"])
 
         def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text", SLICE_BYTES):
-                    sets = [g for g in gram_sets(part.column("text"), n) if len(g)]
+                    found = [g for g in gram_sets(part.column("text"), n) if len(g)]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([set_id(g) for g in sets], pa.int64()),
-                        pa.array([len(g) for g in sets], pa.int64()),
-                        pa.array([g.tobytes() for g in sets], pa.binary())],
-                        names=["set", "size", "grams"])
+                        pa.array([set_id(g) for g in found], pa.int64()),
+                        pa.array([g.tobytes() for g in found], pa.binary())],
+                        names=["set", "grams"])
 
         grams = scratch.store(
-            marked.select("text").mapInArrow(spelled, "set long, size long, grams binary")
+            marked.select("text").mapInArrow(spelled, "set long, grams binary")
             .join(wanted, "set", "left_semi").dropDuplicates(["set"]), "grams")
-        parts = components(compare(members, grams, percent, scratch), scratch)
+        parts = components(compare(close, grams, percent), scratch)
 
         joined = signed.join(parts, F.col("set") == F.col("node"), "left").select(
             "key", "size", F.coalesce("component", "set").alias("part"))
