@@ -3,6 +3,7 @@ library's own initialisation, and marketing segment labels."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.clock import seconds_between
-from ..runtime import attach_row, cut_lineage
+from ..runtime import attach_row
 from ..sources.sinks import read_small_text, write_small_text
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -188,12 +189,12 @@ def kmeans_seeded(
     """K-means from fixed seed centroids, resumable.
 
     Each round's centroids, sizes and movements are written to a small file in ``state_dir``
-    (under a temporary name, then renamed into place) before the next round starts, so a
+    (in a folder for these seeds and settings) before the next round starts, so a
     stopped run resumes from the last finished round with the same result; the seeds
     themselves are never written over. The run stops after the first
     round whose largest movement is strictly below ``tol``, or after ``max_iter`` rounds. With
-    ``materialise`` the points are checkpointed once (pass False when they already are), so
-    every round starts from the same stored table; only k centroid rows per round reach the
+    ``materialise`` the points are cached while rounds run (pass False when they already are);
+    only k centroid rows per round reach the
     driver. A cluster that loses all its members keeps its centroid (``on_empty='keep'``) or
     stops the run (``on_empty='error'``).
     """
@@ -201,7 +202,9 @@ def kmeans_seeded(
         raise ValueError("on_empty must be 'keep' or 'error'")
     spark = points.sparkSession
     k = len(seeds)
-    done = _load_rounds(spark, state_dir, k)
+    settings = json.dumps([[list(s) for s in seeds], list(cols), tol, decimals])
+    state_dir = f"{state_dir}/{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+    done = {r: x for r, x in _load_rounds(spark, state_dir, k).items() if r <= max_iter}
     centroids = [tuple(s) for s in seeds]
     last_move = math.inf
     for r in sorted(done):
@@ -210,30 +213,34 @@ def kmeans_seeded(
     n_done = max(done) if done else 0
     if n_done < max_iter and not last_move < tol:
         pts = points.select("user_id", *cols)
-        pts = cut_lineage(pts) if materialise else pts
-        for r in range(n_done + 1, max_iter + 1):
-            means = {
-                x["cluster"]: x
-                for x in assign_nearest(pts, centroids, cols).groupBy("cluster").agg(
-                    F.count(F.lit(1)).alias("users"),
-                    *[F.round(F.avg(c), decimals).alias(c) for c in cols],
-                ).collect()
-            }
-            rows, new = [], []
-            for cid, *old in centroids:
-                got = means.get(cid)
-                if got is None and on_empty == "error":
-                    raise RuntimeError(f"cluster {cid} has no members in round {r}")
-                pos = tuple(float(got[c]) for c in cols) if got else tuple(old)
-                move = math.sqrt(sum((a - b) ** 2 for a, b in zip(pos, old)))
-                rows.append((int(cid), int(got["users"]) if got else 0, *pos, move))
-                new.append((int(cid), *pos))
-            write_small_text(spark, _round_file(state_dir, r), json.dumps(rows))
-            done[r] = [list(x) for x in rows]
-            centroids = new
-            n_done = r
-            if max(x[-1] for x in rows) < tol:
-                break
+        pts = pts.persist() if materialise else pts
+        try:
+            for r in range(n_done + 1, max_iter + 1):
+                means = {
+                    x["cluster"]: x
+                    for x in assign_nearest(pts, centroids, cols).groupBy("cluster").agg(
+                        F.count(F.lit(1)).alias("users"),
+                        *[F.round(F.avg(c), decimals).alias(c) for c in cols],
+                    ).collect()
+                }
+                rows, new = [], []
+                for cid, *old in centroids:
+                    got = means.get(cid)
+                    if got is None and on_empty == "error":
+                        raise RuntimeError(f"cluster {cid} has no members in round {r}")
+                    pos = tuple(float(got[c]) for c in cols) if got else tuple(old)
+                    move = math.sqrt(sum((a - b) ** 2 for a, b in zip(pos, old)))
+                    rows.append((int(cid), int(got["users"]) if got else 0, *pos, move))
+                    new.append((int(cid), *pos))
+                write_small_text(spark, _round_file(state_dir, r), json.dumps(rows))
+                done[r] = [list(x) for x in rows]
+                centroids = new
+                n_done = r
+                if max(x[-1] for x in rows) < tol:
+                    break
+        finally:
+            if materialise:
+                pts.unpersist()
     history = spark.createDataFrame(
         [(r, *row) for r in sorted(done) if r <= n_done for row in done[r]],
         T.StructType([T.StructField("round", T.IntegerType())] + ROUND_SCHEMA.fields),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import parse_event_time, seconds_between
 from ..functions.strings import blank_to_null, is_decimal_text, strip
-from ..runtime import cut_lineage
 
 CART_TYPES = ("cart", "add_to_cart", "addtocart")
 TEXT_FIELDS = ("product_id", "category", "device_type", "traffic_source")
@@ -102,6 +101,9 @@ def funnel_counts(events: DataFrame) -> DataFrame:
     )
 
 
+# What sessions need to know of an event.
+SESSION_COLUMNS = ["event_id", "user_id", "ts", "event_type", "price", "device_type",
+                   "traffic_source"]
 PARTIAL_KEYS = ["user_id", "day", "_bucket"]
 
 
@@ -121,7 +123,7 @@ def partial_sessions(
     reuse that partitioning.
     """
     gap = rules.gap_seconds
-    ev = events.withColumns({"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
+    ev = events.select(*SESSION_COLUMNS).withColumns({"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
     keys = PARTIAL_KEYS
     # Repeated deliveries are identical rows: ``distinct`` removes them with map-side partial
     # aggregation before any shuffle, so even an event delivered many times never piles up
@@ -156,36 +158,18 @@ def partial_sessions(
 def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Whole sessions from partial sessions.
 
-    A table with one row per non-empty bucket is ordered per user by (day, bucket): a bucket's
-    first partial session continues the previous bucket's last one when both lie on the same
-    day within the gap, and a running sum gives the number of the user's sessions before the
-    bucket. A user has at most (days x buckets per day) such rows, so even the busiest user's
-    window is small. Partial sessions are then numbered and merged per session number with
-    map-side partial aggregation.
+    A partial session continues the user's previous one when both lie on the same day within the
+    gap. Those of one bucket are further apart than the gap, so a user has at most (days x
+    buckets per day x bucket length / gap) of them, however many events there are, and one window
+    per user stays small. The merge reuses its partitioning.
     """
-    gap = rules.gap_seconds
-    keys = PARTIAL_KEYS
-    buckets = partial.groupBy(*keys).agg(
-        F.min("start_time").alias("_first_ts"),
-        F.max("end_time").alias("_last_ts"),
-        F.max("_local").alias("_n"),
-    )
-    w = Window.partitionBy("user_id").orderBy("day", "_bucket")
-    cont = (
-        (F.lag("day").over(w) == F.col("day"))
-        & (seconds_between(F.lag("_last_ts").over(w), F.col("_first_ts")) <= gap)
-    )
-    buckets = buckets.withColumn("_cont", F.coalesce(cont, F.lit(False)).cast("int"))
-    buckets = buckets.withColumn("_new", F.col("_n") - F.col("_cont"))
-    base = buckets.select(
-        *keys,
-        "_cont",
-        F.coalesce(F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_base"),
-    )
-    numbered = partial.join(base, keys).withColumn(
-        "session_num", (F.col("_base") + F.col("_local") - F.col("_cont")).cast("int")
-    )
+    w = Window.partitionBy("user_id").orderBy("start_time")
+    continues = (F.lag("day").over(w) == F.col("day")) & (
+        seconds_between(F.lag("end_time").over(w), F.col("start_time")) <= rules.gap_seconds)
+    starts = F.when(continues, 0).otherwise(1)
+    numbered = partial.withColumn("_start", starts).withColumn(
+        "session_num",
+        F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
 
     if rules.first_event_attribution:
         device = F.min_by("_first_device", "_first")
@@ -234,7 +218,6 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
 def sessionize(
     events: DataFrame,
     rules: SessionRules = DEFAULT_RULES,
-    materialise: bool = True,
     bucket_minutes: int = 60,
 ) -> DataFrame:
     """One row per (user, session) from typed events.
@@ -245,13 +228,8 @@ def sessionize(
     No user's events are put in one task: sessions are first built per (user, day, time
     bucket of ``bucket_minutes``), so an automated account that dominates a day is still
     spread over that day's buckets, and then stitched across buckets (``stitch_sessions``).
-    With ``materialise`` the partial-session table is checkpointed once: it feeds both the
-    bucket table and the final merge, and a lost executor recomputes from it.
     """
-    partial = partial_sessions(events, rules, bucket_minutes)
-    if materialise:
-        partial = cut_lineage(partial)
-    return stitch_sessions(partial, rules)
+    return stitch_sessions(partial_sessions(events, rules, bucket_minutes), rules)
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:

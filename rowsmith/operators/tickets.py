@@ -173,7 +173,9 @@ def load_fine_table(fines_raw: DataFrame) -> DataFrame:
         strip("code").alias("code"), strip("label").alias("label"), strip("fine").alias("fine")
     ).filter(
         (F.col("code") != "") & F.col("label").isNotNull() & is_integer_text("fine")
-    ).select("code", "label", F.col("fine").cast("int").alias("fine"))
+    ).select("code", "label", F.col("fine").try_cast("int").alias("fine")).filter(
+        F.col("fine").isNotNull()
+    )
     dupes = fines.groupBy("code").count().filter("count > 1").limit(1).collect()
     if dupes:
         raise ValueError(f"fine code {dupes[0]['code']!r} appears more than once")

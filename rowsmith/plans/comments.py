@@ -90,9 +90,8 @@ def train_comment_classifier(
     save_model(model, f"{model_dir}/model")
     pred = TC.score(model, df.filter(F.col("side") == "test")).select(
         "id", "label", "prediction", "probability"
-    )
+    ).cache()
     write_parquet(pred.select("id", "label", "prediction"), f"{model_dir}/holdout")
-    pred = pred.cache()
     metrics = EV.metrics_table(pred, "probability").cache()
     metrics.count()
     pred.unpersist()
@@ -106,7 +105,8 @@ def toxic_comment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _saved_model(spark, tables_dir) -> PipelineModel:
     model_dir = _model_dir(spark, tables_dir)
-    if not path_exists(spark, f"{model_dir}/model/metadata"):
+    # The holdout is written after the model, so its marker says that the model is whole.
+    if not path_exists(spark, f"{model_dir}/holdout/_SUCCESS"):
         train_comment_classifier(spark, tables_dir, model_dir)
     return PipelineModel.load(f"{model_dir}/model")
 

@@ -8,13 +8,15 @@ Each ``(spark, tables_dir)`` function reads the raw ``click_events`` table from
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import segmentation as SG
 from ..operators import sessions as SS
-from ..runtime import broadcast_if_small, cut_lineage, work_path_for
+from ..runtime import broadcast_if_small, work_path_for
 from ..sources.sinks import write_parquet
 from .sessions import _DEFAULT_SESSIONS, _DF_SESSIONS, sessions_dataframe_rules, sessions_default
 
@@ -23,10 +25,19 @@ def _points(spark, tables_dir):
     return SG.rfm_features(sessions_default(spark, tables_dir))
 
 
-def _materialised_points(spark, tables_dir):
-    """RFM points checkpointed once, so the fingerprint, every k-means round and the final
-    assignment read the same stored table instead of recomputing sessions."""
-    return cut_lineage(_points(spark, tables_dir))
+@contextmanager
+def _cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` cached while several jobs read it: the fingerprint, every round, the assignment."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def _computed(report: DataFrame) -> DataFrame:
+    """A report of a few rows (one per cluster and device at most), computed now."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +77,11 @@ def write_seeded_segments(
 ) -> DataFrame:
     """Job: RFM points from the events in ``events_path_dir``, seeded k-means with per-round
     state under ``state_root``, and the labelled assignment written to ``output_path``."""
-    points = _materialised_points(spark, events_path_dir)
-    run = run_seeded_kmeans(spark, points, state_root)
-    assigned = SG.assign_nearest(points, run.centroids)
-    profiles = SG.segment_profiles(assigned)
-    labelled = SG.label_points(assigned, profiles).select(
-        "user_id", *SG.FEATURES, "cluster", "segment"
-    )
-    write_parquet(labelled, output_path)
+    with _cached(_points(spark, events_path_dir)) as points:
+        run = run_seeded_kmeans(spark, points, state_root)
+        assigned = SG.assign_nearest(points, run.centroids)
+        labelled = SG.label_points(assigned, SG.segment_profiles(assigned))
+        write_parquet(labelled.select("user_id", *SG.FEATURES, "cluster", "segment"), output_path)
     return spark.read.parquet(output_path)
 
 
@@ -89,30 +97,30 @@ def kmeans_seeded_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_seeded_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids, sizes and movement of every round of the seeded run."""
-    points = _materialised_points(spark, tables_dir)
-    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
+    with _cached(_points(spark, tables_dir)) as points:
+        run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
     return SG.convergence_table(run)
 
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, share, mean RFM, rank and segment of every final cluster."""
-    points = _materialised_points(spark, tables_dir)
-    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
-    return SG.segment_profiles(SG.assign_nearest(points, run.centroids))
+    with _cached(_points(spark, tables_dir)) as points:
+        run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
+        return _computed(SG.segment_profiles(SG.assign_nearest(points, run.centroids)))
 
 
 def segment_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion per (segment, device type) over all sessions."""
-    sessions = cut_lineage(sessions_default(spark, tables_dir))
-    points = cut_lineage(SG.rfm_features(sessions))
-    run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
-    assigned = SG.assign_nearest(points, run.centroids)
-    labels = SG.label_points(assigned, SG.segment_profiles(assigned)).select("user_id", "segment")
-    # One row per user: broadcast when its size is checked to be small, so a user with a large
-    # share of sessions is not funnelled into one join task; otherwise a shuffle join, where
-    # adaptive execution splits a skewed partition.
-    joined = sessions.join(broadcast_if_small(labels), "user_id", "inner")
-    return SS.conversion_by(joined, "segment", "device_type")
+    with (_cached(sessions_default(spark, tables_dir)) as sessions,
+          _cached(SG.rfm_features(sessions)) as points):
+        run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
+        assigned = SG.assign_nearest(points, run.centroids)
+        labels = SG.label_points(assigned, SG.segment_profiles(assigned)).select("user_id", "segment")
+        # One row per user: broadcast when its size is checked to be small, so a user with a large
+        # share of sessions is not funnelled into one join task; otherwise a shuffle join, where
+        # adaptive execution splits a skewed partition.
+        joined = sessions.join(broadcast_if_small(labels), "user_id", "inner")
+        return _computed(SS.conversion_by(joined, "segment", "device_type"))
 
 
 def kmeans_library_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +130,9 @@ def kmeans_library_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_library_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounds run, cluster sizes and final centres of the library k-means run."""
-    model, _ = SG.fit_kmeans_library(_materialised_points(spark, tables_dir))
-    return SG.library_convergence_report(spark, model)
+    with _cached(_points(spark, tables_dir)) as points:
+        model, _ = SG.fit_kmeans_library(points)
+        return SG.library_convergence_report(spark, model)
 
 
 _SEEDS = "seeds(cluster, sr, sf, sm) AS (VALUES " + ", ".join(

@@ -141,11 +141,11 @@ def write_revenue_hotspots(
 ) -> None:
     """Job: rank locations by tickets with fine revenue and daily rate, and write the table.
 
-    Reads the cleaned ticket table at ``cleaned_path``; when it does not exist, raw tickets at
+    Reads the cleaned ticket table at ``cleaned_path``; when it was not written to its end, raw tickets at
     ``raw_path`` are cleaned on the fly (required fields and years only, which is all the
     ranking depends on).
     """
-    if path_exists(spark, cleaned_path):
+    if path_exists(spark, f"{cleaned_path}/_SUCCESS"):
         tickets = spark.read.parquet(cleaned_path)
     else:
         tickets = TK.required_and_years_only(read_parquet(spark, raw_path, PARKING_TICKETS))

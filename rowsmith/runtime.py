@@ -78,10 +78,11 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: packed[c] for c in cols})
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions (default: the cluster's
-    parallelism), but only when it has fewer. Used before caching tables that iterative
-    training reads many times; large inputs already have enough partitions and pass through.
+def spread(df: DataFrame, key: str, partitions: int = 32) -> DataFrame:
+    """``df`` dealt over ``partitions`` partitions by ``key``, in its order.
+
+    For tables that iterative training reads many times. Sampling while a model is trained depends
+    on partitions and row order; with both fixed, the same seed gives the same model on any
+    cluster. Choose more partitions for tables of over some hundred MB each.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(partitions, key).sortWithinPartitions(key)

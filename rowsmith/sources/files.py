@@ -185,15 +185,3 @@ def read_centroids(spark: SparkSession, path: str) -> DataFrame:
           for a, b in zip("rfm", ("recency", "frequency", "monetary"))],
     )
     return typed.dropna()
-
-
-def load_clean_tickets(spark: SparkSession, clean_path: str, raw_path: str) -> DataFrame:
-    """The cleaned ticket table, or raw tickets with only the required-field and year filters
-    applied when no cleaned table exists at ``clean_path``."""
-    from ..operators.tickets import required_and_years_only
-    from .sinks import path_exists
-    from .tables import read_parquet
-
-    if path_exists(spark, clean_path):
-        return spark.read.parquet(clean_path)
-    return required_and_years_only(read_parquet(spark, raw_path, PARKING_TICKETS))

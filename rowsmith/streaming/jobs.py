@@ -1,5 +1,5 @@
-"""Structured Streaming jobs that keep web-log scores, ticket hour counts, sessions and
-conversion by device current while new files land in a folder.
+"""Structured Streaming jobs that keep web-log scores, ticket hour counts and sessions current
+while new files land in a folder.
 
 Every job reads a landing folder with the file source (``maxFilesPerTrigger`` files per
 micro-batch), keeps its progress and state in ``checkpoint_dir`` so a restart neither loses
@@ -10,19 +10,15 @@ stops, which is how a scheduled job drains a backlog; without it the query keeps
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.clock import wall_seconds
 from ..operators import sessions as SS
 from ..operators import tickets as TK
 from ..operators import weblogs as W
 from ..sources.tables import ACCESS_LOG, CLICK_EVENTS, PARKING_TICKETS
-from . import sessions_state
-from .upsert import KeyedChangeLog, VersionedTotals
+from .upsert import BATCH, KeyedChangeLog
 
 
 def _source(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int):
@@ -110,71 +106,44 @@ def ticket_hourly_counts_table(spark: SparkSession, output_dir: str) -> DataFram
 # --- sessions and conversion by device -----------------------------------------------------
 
 
+def _partial_log(output_dir: str) -> KeyedChangeLog:
+    return KeyedChangeLog(f"{output_dir}/partial_sessions", SS.PARTIAL_KEYS)
 
-def _session_updates(
-    spark: SparkSession, landing_dir: str, rules: SS.SessionRules, files_per_batch: int,
-    lateness: str,
-) -> DataFrame:
-    """Signed session updates per (user, day): every touched day re-emits its sessions (+1)
-    and retracts the ones it emitted before (-1), for tables that add up session counts."""
-    events = _typed_stream(spark, landing_dir, rules, files_per_batch, lateness)
-    # Ship the state function by value, so Python workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sessions_state)
-    fn = sessions_state.make_state_function(
-        rules.gap_seconds, rules.first_event_attribution, rules.converted_by_revenue
-    )
-    return events.groupBy("user_id", "day").applyInPandasWithState(
-        fn,
-        outputStructType=sessions_state.OUTPUT_SCHEMA,
-        stateStructType=sessions_state.STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
 
-
-def _typed_stream(spark, landing_dir, rules, files_per_batch, lateness):
-    raw = _source(spark, landing_dir, CLICK_EVENTS, files_per_batch)
-    # Watermarks need a zoned timestamp: the same instant read as UTC, whatever the session zone.
-    event_time = F.timestamp_seconds(wall_seconds(F.col("ts")))
-    return (
-        SS.typed_events(raw, rules)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", lateness)
-        .withColumn("day", F.to_date("ts"))
-    )
+def _partial_schema(spark: SparkSession) -> T.StructType:
+    no_events = spark.createDataFrame([], CLICK_EVENTS)
+    return SS.partial_sessions(SS.typed_events(no_events)).schema
 
 
 def run_sessions(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
     rules: SS.SessionRules = SS.DEFAULT_RULES, files_per_batch: int = 1,
-    lateness: str = "3 days", available_now: bool = True, bucket_minutes: int = 60,
+    available_now: bool = True, bucket_minutes: int = 60,
 ):
-    """Sessionise events landing in ``landing_dir``; rows may be up to ``lateness`` behind the
-    latest event time seen.
+    """Sessionise events landing in ``landing_dir``, in any order and however late.
 
-    State is kept per (user, day, time bucket), as in the batch sessioniser, so one very
-    active account is spread over many state rows and tasks; a bucket's state is dropped once
-    the watermark passes its end. Every touched bucket replaces its partial sessions in the
-    result, and ``sessions_table`` stitches them into whole sessions.
+    Each batch adds its events to a store partitioned by day. The (user, day, time bucket) groups
+    that it touches are then rebuilt from the store, of which only the batch's days are read, and
+    replace their partial sessions in the result. ``sessions_table`` stitches these into whole
+    sessions, so a late event may join, split off or renumber sessions.
     """
-    events = _typed_stream(spark, landing_dir, rules, files_per_batch, lateness).withColumn(
-        "_bucket", SS.time_bucket(F.col("ts"), bucket_minutes)
-    )
-    cloudpickle.register_pickle_by_value(sessions_state)
-    fn = sessions_state.make_bucket_state_function(rules.gap_seconds, bucket_minutes)
-    partials = events.groupBy(*SS.PARTIAL_KEYS).applyInPandasWithState(
-        fn,
-        outputStructType=sessions_state.PARTIAL_SCHEMA,
-        stateStructType=sessions_state.BUCKET_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    log = KeyedChangeLog(output_dir, SS.PARTIAL_KEYS)
+    events = SS.typed_events(_source(spark, landing_dir, CLICK_EVENTS, files_per_batch), rules)
+    events = events.select(*SS.SESSION_COLUMNS).withColumn("day", F.to_date("ts"))
+    schema = T.StructType([*events.schema.fields, T.StructField(BATCH, T.LongType())])
+    partial_schema, log, store = _partial_schema(spark), _partial_log(output_dir), f"{output_dir}/events"
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        log.write(df, batch_id, sessions_state.PARTIAL_SCHEMA)
+        df.write.mode("overwrite").partitionBy("day").parquet(f"{store}/{BATCH}={batch_id}")
+        # A batch that runs again after a restart sees the same events as the first time.
+        stored = df.sparkSession.read.schema(schema).parquet(store).where(F.col(BATCH) <= batch_id)
+        stored = stored.withColumn("_bucket", SS.time_bucket(F.col("ts"), bucket_minutes))
+        new = stored.where(F.col(BATCH) == batch_id)
+        days = [row["day"] for row in new.select("day").distinct().collect()]
+        touched = stored.where(F.col("day").isin(days)).join(
+            new.select(*SS.PARTIAL_KEYS).distinct(), SS.PARTIAL_KEYS, "left_semi")
+        log.write(SS.partial_sessions(touched, rules, bucket_minutes), batch_id, partial_schema)
 
-    return _run(partials, checkpoint_dir, handle, "update", available_now)
+    return _run(events, checkpoint_dir, handle, "append", available_now)
 
 
 def sessions_table(
@@ -182,48 +151,11 @@ def sessions_table(
 ) -> DataFrame:
     """Current session table, stitched from the stored partial sessions exactly as the batch
     sessioniser does."""
-    partial = KeyedChangeLog(output_dir, SS.PARTIAL_KEYS).current(
-        spark, sessions_state.PARTIAL_SCHEMA
-    )
-    partial = partial.withColumn(
-        "_first", F.struct(F.col("_first_ts").alias("ts"), F.col("_first_id").alias("event_id"))
-    ).drop("_first_ts", "_first_id")
-    return SS.stitch_sessions(partial, rules)
-
+    return SS.stitch_sessions(_partial_log(output_dir).current(spark, _partial_schema(spark)), rules)
 
-DEVICE_SCHEMA = T.StructType(
-    [
-        T.StructField("device_type", T.StringType()),
-        T.StructField("sessions", T.LongType()),
-        T.StructField("conversions", T.LongType()),
-    ]
-)
 
-
-def run_conversion_by_device(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-    rules: SS.SessionRules = SS.SessionRules.dataframe_rules(), files_per_batch: int = 1,
-    lateness: str = "3 days", available_now: bool = True,
-):
-    """Sessions and conversions per device, adjusted by every batch's re-emitted and
-    retracted sessions; the device table is small and rewritten whole per batch."""
-    updates = _session_updates(spark, landing_dir, rules, files_per_batch, lateness)
-    totals = VersionedTotals(output_dir, ["device_type"], ["sessions", "conversions"])
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        deltas = df.groupBy("device_type").agg(
-            F.sum("sign").alias("sessions"),
-            F.sum(F.when(F.col("converted"), F.col("sign")).otherwise(0)).alias("conversions"),
-        )
-        totals.apply(deltas, batch_id)
-
-    return _run(updates, checkpoint_dir, handle, "update", available_now)
-
-
-def conversion_by_device_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    cur = VersionedTotals(output_dir, ["device_type"], ["sessions", "conversions"]).current(
-        spark, DEVICE_SCHEMA
-    )
-    return cur.filter(F.col("sessions") > 0).withColumn(
-        "conversion_pct", 100.0 * F.col("conversions") / F.col("sessions")
-    )
+def conversion_by_device_table(
+    spark: SparkSession, output_dir: str, rules: SS.SessionRules = SS.DEFAULT_RULES
+) -> DataFrame:
+    """Current sessions, conversions and conversion rate per device, from ``run_sessions``."""
+    return SS.conversion_by(sessions_table(spark, output_dir, rules), "device_type")

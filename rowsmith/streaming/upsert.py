@@ -82,44 +82,3 @@ class KeyedChangeLog:
         number, so a re-run batch compacts idempotently)."""
         snap = self.current(spark, schema, upto)
         snap.write.mode("overwrite").parquet(f"{self.path}/_base/upto={upto}")
-
-
-class VersionedTotals:
-    """A small table (one row per key of a low-cardinality dimension) rewritten whole by every
-    batch: version ``n`` = version before ``n`` plus the batch's signed deltas."""
-
-    def __init__(self, path: str, keys: list[str], measures: list[str]):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.measures = list(measures)
-
-    def _schema(self, deltas: DataFrame) -> T.StructType:
-        return T.StructType(
-            [deltas.schema[c] for c in self.keys]
-            + [T.StructField(m, T.LongType()) for m in self.measures]
-            + [T.StructField(BATCH, T.LongType())]
-        )
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        parts = [deltas.select(*self.keys, *[F.col(m).cast("bigint").alias(m) for m in self.measures])]
-        if path_exists(spark, self.path):
-            prev = spark.read.schema(self._schema(deltas)).parquet(self.path).filter(
-                F.col(BATCH) < batch_id
-            )
-            last = prev.agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                parts.append(prev.filter(F.col(BATCH) == last).drop(BATCH))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        totals = merged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-
-    def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        full = T.StructType(
-            schema.fields + [T.StructField(BATCH, T.LongType())]
-        )
-        log = spark.read.schema(full).parquet(self.path)
-        last = log.agg(F.max(BATCH)).first()[0]
-        return log.filter(F.col(BATCH) == last).drop(BATCH)

@@ -58,3 +58,10 @@ def test_session_pass_shuffles_events_twice_at_most(spark, sf_dir):
     # one map-side-combined duplicate removal, one shuffle by (user, day, bucket)
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
     assert "Window" in plan
+
+
+def test_sessions_need_no_join_and_no_product(spark, sf_dir):
+    plan = plan_of(SS.sessionize(SS.typed_events(read_table(spark, sf_dir, "click_events"))))
+    assert "Join" not in plan and "product_id" not in plan
+    # one more shuffle, of the partial sessions by user
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3

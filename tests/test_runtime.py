@@ -25,11 +25,11 @@ def test_attach_row_adds_scalars_without_a_join(spark):
     assert "Join" not in plan
 
 
-def test_spread_is_a_no_op_on_wide_tables(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert runtime.spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert runtime.spread(wide, 4).rdd.getNumPartitions() == 6
+def test_spread_gives_the_same_partitions_for_any_input(spark):
+    rows = spark.range(500)
+    one, eight = (runtime.spread(x, "id", 4).rdd.glom().collect()
+                  for x in (rows.coalesce(1), rows.repartition(8)))
+    assert one == eight and len(one) == 4
 
 
 def test_job_folders_depend_on_input(spark):

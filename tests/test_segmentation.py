@@ -63,6 +63,15 @@ def test_seeded_kmeans_resumes(spark):
     assert resumed.history.count() == 4 * full.rounds
 
 
+def test_seeded_kmeans_with_other_seeds_does_not_resume(spark):
+    rng = np.random.default_rng(6)
+    pts, state = points_df(spark, rng.random((60, 3))), tempfile.mkdtemp(prefix="km-")
+    seeds = [(c, z, y, x) for c, x, y, z in SG.SEED_CENTROIDS]
+    SG.kmeans_seeded(pts, state)
+    want = SG.kmeans_seeded(pts, tempfile.mkdtemp(prefix="km-"), seeds=seeds)
+    assert SG.kmeans_seeded(pts, state, seeds=seeds).centroids == want.centroids
+
+
 def test_empty_cluster_keeps_seed(spark):
     df = points_df(spark, [(0.1, 0.6, 0.7)] * 3)
     step = {r["cluster"]: r for r in SG.kmeans_step(df).collect()}

@@ -128,7 +128,7 @@ def test_daylight_saving_gap_does_not_change_sessions(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        s = SS.sessionize(SS.typed_events(events_df(spark, rows)), materialise=False).collect()
+        s = SS.sessionize(SS.typed_events(events_df(spark, rows))).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [(r["event_count"], r["duration_minutes"]) for r in s] == [(4, 75)]

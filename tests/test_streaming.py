@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from rowsmith.operators import sessions as SS
+from rowsmith.plans import streams
 from rowsmith.sources.tables import ACCESS_LOG, CLICK_EVENTS
 from rowsmith.streaming import jobs
 from rowsmith.streaming.upsert import KeyedChangeLog
@@ -43,7 +44,9 @@ def test_sessions_absorb_late_and_repeated_events(spark):
     batches = [
         [ev(1, "2024-01-01 10:00:00"), ev(3, "2024-01-01 11:00:00")],
         [ev(4, "2024-01-02 09:00:00"), ev(1, "2024-01-01 10:00:00")],
-        [ev(2, "2024-01-01 10:30:00", "purchase")],  # late: joins the two first sessions
+        [ev(5, "2024-06-01 09:00:00")],
+        # five months late: joins the two first sessions
+        [ev(2, "2024-01-01 10:30:00", "purchase")],
     ]
     for b in batches:
         _land(spark, b, CLICK_EVENTS, landing)
@@ -53,7 +56,16 @@ def test_sessions_absorb_late_and_repeated_events(spark):
     raw = spark.createDataFrame([e for b in batches for e in b], CLICK_EVENTS)
     want = sorted((r["session_num"], r["event_count"], r["converted"])
                   for r in SS.sessionize(SS.typed_events(raw)).collect())
-    assert got == want == [(1, 3, True), (2, 1, False)]
+    assert got == want == [(1, 3, True), (2, 1, False), (3, 1, False)]
+
+
+def test_streams_of_an_empty_table(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    for name, schema in (("access_log", ACCESS_LOG), ("click_events", CLICK_EVENTS)):
+        _land(spark, [], schema, f"{base}/{name}.parquet")
+    for query in (streams.streaming_client_scores, streams.streaming_sessions,
+                  streams.streaming_conversion_by_device):
+        assert query(spark, base).collect() == []
 
 
 def test_change_log_compaction(spark):

@@ -129,3 +129,9 @@ def test_peak_window_without_tickets(spark):
 
     none = spark.createDataFrame([], "hour_of_day int, tickets long")
     assert [tuple(r) for r in peak_window(none).collect()] == [(0, 3, 0)]
+
+
+def test_fine_too_large_for_an_integer_is_skipped(spark):
+    fines = spark.createDataFrame([("1", "A", "99999999999"), ("2", "B", "60")],
+                                  "code string, label string, fine string")
+    assert [r["code"] for r in TK.load_fine_table(fines).collect()] == ["2"]
