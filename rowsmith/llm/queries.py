@@ -62,9 +62,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words, tokens and log-probability of every document under a unigram vocabulary."""
+    """Words, tokens and log-probability of every document under a unigram vocabulary, whose
+    probabilities are estimated from all documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return unigram.count_tokens(docs, unigram.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    pieces = unigram.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return unigram.count_tokens(docs, unigram.fit_vocabulary(docs, pieces))
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,19 +3,25 @@
 An Aho-Corasick automaton lists every vocabulary piece inside a word; dynamic programming over the
 ends of the matches carries the best score and its number of pieces, and no path. Ties follow the
 tokenizer: of equally good ways to reach a place, the one whose last piece starts first stays.
+
+The pieces' log-probabilities are estimated from the corpus itself by expectation-maximisation, so
+that pieces can come from any tokenizer, also from one whose own scores are merge ranks.
 """
 
 from __future__ import annotations
 
+from collections import Counter as Tally
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.llm.text import append
+from rowsmith.llm.scratch import Scratch
+from rowsmith.llm.text import append, slices
 
 SPACE = "▁"  # stands before every word, as in the vocabulary's pieces
 UNKNOWN_PENALTY = 10.0  # below the worst piece, for a character that no piece covers
@@ -23,16 +29,166 @@ UNKNOWN_PENALTY = 10.0  # below the worst piece, for a character that no piece c
 REMEMBERED = 400_000
 
 
-def read_vocabulary(model_path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model, without control, unknown and byte pieces."""
+SEPARATOR = "\n"  # between words that are read together; no word contains it
+# Expected counts are summed in whole parts of this size, so their order does not matter.
+PARTS = 1024
+CHARACTER_BITS = 21  # hold any code point
+SLICE_BYTES = 256 << 10
+
+
+def read_pieces(model_path: str) -> list[str]:
+    """Pieces of a SentencePiece model, without control, unknown and byte pieces."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
+    return [model.id_to_piece(i) for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
                     or model.is_unused(i))]
 
 
+class Expectation:
+    """How often each piece is expected in given words, over all their segmentations."""
+
+    def __init__(self, vocabulary: list[tuple[str, float]]):
+        # a tree of the pieces' characters, as sorted keys of (node, next character)
+        nodes, last = {"": 0}, {}
+        keys = []
+        for number, (piece, _) in enumerate(vocabulary):
+            if SEPARATOR in piece:
+                continue
+            for n in range(1, len(piece) + 1):
+                if piece[:n] not in nodes:
+                    keys.append(nodes[piece[:n - 1]] << CHARACTER_BITS | ord(piece[n - 1]))
+                    nodes[piece[:n]] = len(nodes)
+            last[nodes[piece]] = number
+        self.next = np.argsort(keys) + 1
+        self.keys = np.sort(np.array(keys, np.int64))
+        self.piece = np.array([last.get(node, -1) for node in range(len(nodes))])
+        # the last entry stands for a character that is no piece
+        self.lengths = np.array([*(len(piece) for piece, _ in vocabulary), 1])
+        scores = [score for _, score in vocabulary]
+        self.scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY])
+
+    def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """End and number of every piece in ``text``, which ends with a separator."""
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, node, ends, pieces = np.arange(len(text)), np.zeros(len(text), np.int64), [], []
+        length = 0
+        while len(start):
+            key = node << CHARACTER_BITS | characters[start + length]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            goes_on = self.keys[at] == key
+            start, node = start[goes_on], self.next[at[goes_on]]
+            length += 1
+            piece = self.piece[node]
+            ends.append(start[piece >= 0] + length)
+            pieces.append(piece[piece >= 0])
+        return np.concatenate(ends), np.concatenate(pieces)
+
+    def __call__(self, words: list[str], numbers: np.ndarray) -> np.ndarray:
+        """Expected counts in ``PARTS`` of one, if each word occurs ``numbers`` times."""
+        text = SEPARATOR.join([*words, ""])
+        size = len(text)
+        end, piece = self.matches(text)
+        bare = np.ones(size + 1, bool)
+        bare[0] = bare[end[self.lengths[piece] == 1]] = False
+        bare = np.flatnonzero(bare)
+        end = np.concatenate([end, bare])
+        piece = np.concatenate([piece, np.full(len(bare), len(self.lengths) - 1)])
+        start = end - self.lengths[piece]
+
+        # where no piece crosses a boundary, the parts before and after it are independent
+        crossed = np.cumsum(np.bincount(start + 1, minlength=size + 2)
+                            - np.bincount(end, minlength=size + 2))[:size + 1]
+        cut = crossed == 0
+        last_cut = np.maximum.accumulate(np.where(cut, np.arange(size + 1), 0))
+        level = end - last_cut[end - 1]
+        order = np.argsort(end, kind="stable")
+        level = level[order].astype(np.min_scalar_type(level.max()))  # small numbers sort faster
+        by_level = np.argsort(level, kind="stable")
+        order, level = order[by_level], level[by_level]
+        end, start, piece = end[order], start[order], piece[order]
+        levels = np.concatenate([[0], np.cumsum(np.bincount(level)[1:])])
+
+        from_cut = cut[start]
+        value = self.scores[piece]  # becomes the log-probability of all ways that end in the piece
+        reach = np.zeros(size + 1)  # and this of all ways to a boundary, from the cut before it
+        for a, b in zip(levels, levels[1:]):
+            value[a:b] += np.where(from_cut[a:b], 0.0, reach[start[a:b]])
+            first = np.flatnonzero(np.diff(end[a:b], prepend=-1))
+            top = np.maximum.reduceat(value[a:b], first)
+            ways = np.exp(value[a:b] - np.repeat(top, np.diff(first, append=b - a)))
+            reach[end[a:b][first]] = top + np.log(np.add.reduceat(ways, first))
+
+        occurs = np.repeat(numbers, [len(word) + 1 for word in words])
+        through = np.append(np.where(cut, np.concatenate([[0], occurs]), 0.0), 0.0)
+        into = np.where(from_cut, size + 1, start)
+        share = np.exp(value - reach[end])
+        for a, b in zip(levels[-2::-1], levels[:0:-1]):
+            share[a:b] *= through[end[a:b]]
+            through[into[a:b]] += share[a:b]
+        return np.bincount(piece, np.rint(share * PARTS), len(self.lengths))[:-1].astype(np.int64)
+
+
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each distinct ``word`` of all texts as bytes, and its ``number`` of occurrences."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally: Tally[bytes] = Tally()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(tally.keys(), pa.binary()), pa.array(tally.values(), pa.int64())],
+                names=["word", "number"])
+
+        for batch in batches:
+            for value in batch.column(text).cast(pa.binary()):
+                tally.update((value.as_py() or b"").split())
+                if len(tally) > REMEMBERED:
+                    yield rows()
+                    tally.clear()
+        yield rows()
+
+    return (docs.select(text).mapInArrow(counted, "word binary, number long")
+            .groupBy("word").agg(F.sum("number").alias("number")))
+
+
+def fit_vocabulary(docs: DataFrame, pieces: list[str], rounds: int = 4,
+                   text: str = "text") -> list[tuple[str, float]]:
+    """``pieces`` with the log-probabilities under which the texts of ``docs`` are likeliest.
+
+    All words of all texts count. Every round takes the pieces' expected counts under the
+    probabilities of the round before; at first all pieces are equally likely. A piece that is
+    never expected gets the smallest count there is, so that it can still cover other texts.
+    """
+    scores = np.full(len(pieces), -np.log(len(pieces)))
+    with Scratch(docs.sparkSession) as scratch:
+        words = scratch.store(word_counts(docs, text), "words")
+        for _ in range(rounds):
+            shared = docs.sparkSession.sparkContext.broadcast(list(zip(pieces, scores.tolist())))
+
+            def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                expect = Expectation(shared.value)
+                total = np.zeros(len(shared.value), np.int64)
+                for batch in batches:
+                    for part in slices(batch, "word", SLICE_BYTES):
+                        total += expect(
+                            [SPACE + w.decode(errors="replace") for w in part["word"].to_pylist()],
+                            part["number"].to_numpy())
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array(total[used])], names=["piece", "parts"])
+
+            counts = np.zeros(len(pieces))
+            for row in (words.mapInArrow(expected, "piece long, parts long")
+                        .groupBy("piece").agg(F.sum("parts").alias("parts")).collect()):
+                counts[row.piece] = row.parts
+            if counts.any():
+                scores = np.log(np.maximum(counts, 1) / counts.sum())
+            shared.destroy()
+    return list(zip(pieces, scores.tolist()))
+
+
 class Counter:
     """Pieces and score of the best segmentation of a word.
 
