@@ -42,8 +42,8 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credential-like spans of every document. A document counts as a repository of its own, and
-    its source as the owner."""
+    """Credential-like spans of every document, and whether each looks live or copied. A document
+    counts as a repository of its own, and its source as the owner."""
     docs = read_table(spark, tables_dir, "documents")
     found = secrets.find_secrets(docs, "doc_id", F.col("doc_id"), F.col("source"))
     base = F.filter("spans", lambda s: s["kind"] != "owned")
@@ -58,7 +58,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
         number("hex").alias("n_hex"), F.sha2(joined(base), 256).alias("base_sha256"),
-        joined("spans").alias("spans"))
+        joined("spans").alias("spans"), F.array_join("verdicts", ",").alias("verdicts"))
 
 
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Secret scans: credential-like spans of texts, told apart by who owns them across the corpus.
 
 Fixed patterns find keyed assignments, access keys and long hexadecimal strings. Beyond those, any
-random-looking token is a candidate. A candidate copied between repositories of several owners is
-an example from some manual; one that only a single owner has looks like a live credential and is
-reported too.
+random-looking token is a candidate. A string copied between several owners is an example from some
+manual, and one that an owner has in many repositories is part of a template; one that few
+repositories of a single owner have looks like a live credential. Matches of the fixed patterns get
+this verdict, and candidates are reported if they look live.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowsmith.llm.bitmap import with_mark
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.text import append
 
@@ -39,14 +43,33 @@ TOKEN_BYTE = np.zeros(256, np.uint8)
 TOKEN_BYTE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = 1
 
 
+SWITCH = re.compile(rb"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+MIN_SWITCHES = 3  # between letters and digits; dated paths and numbered names have fewer
+MIN_ENTROPY = 3.0  # bits a character
+
+
+def entropy(token: bytes) -> float:
+    """Bits a character, from how often each character occurs in ``token``."""
+    share = np.unique(np.frombuffer(token, np.uint8), return_counts=True)[1] / len(token)
+    return float(-(share * np.log2(share)).sum())
+
+
 def looks_random(token: bytes) -> bool:
-    """Digits, upper and lower case mixed, with many different characters: not a word or path."""
-    return (bool(re.search(rb"[0-9]", token)) and bool(re.search(rb"[a-z]", token))
-            and bool(re.search(rb"[A-Z]", token)) and 2 * len(set(token)) >= min(len(token), 40))
+    """Not a word or path: digits, upper and lower case mixed, with many different characters, or
+    digits all through letters of any case, with high entropy."""
+    if not re.search(rb"[0-9]", token):
+        return False
+    mixed = re.search(rb"[a-z]", token) and re.search(rb"[A-Z]", token)
+    if mixed and 2 * len(set(token)) >= min(len(token), 40):
+        return True
+    return len(SWITCH.findall(token)) >= MIN_SWITCHES and entropy(token) >= MIN_ENTROPY
 
 
 def find_spans(text: bytes) -> list[tuple[int, int, int, bytes]]:
-    """(start, kind's rank, end, secret) of every match in UTF-8 ``text``, in byte offsets."""
+    """(start, kind's rank, end, secret) of every match in UTF-8 ``text``, in byte offsets.
+
+    A candidate that lies inside a match of a fixed pattern is the same credential and not listed.
+    """
     found = []
     lowered = text.lower()
     if any(word in lowered for word in KEYWORDS):
@@ -60,8 +83,13 @@ def find_spans(text: bytes) -> list[tuple[int, int, int, bytes]]:
     gaps = np.diff(breaks, prepend=-1, append=len(text))
     if len(text) >= 20 and gaps.max() > 20:
         found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-        found += [(m.start(), 3, m.end(), m[0]) for m in CANDIDATE.finditer(text)
-                  if looks_random(m[0])]
+        # the furthest end of all fixed matches that start at or before each of them
+        fixed = sorted((start, end) for start, _, end, _ in found)
+        starts, ends = [a for a, _ in fixed], list(accumulate((b for _, b in fixed), max))
+        for m in CANDIDATE.finditer(text):
+            before = bisect_right(starts, m.start())
+            if (not before or ends[before - 1] < m.end()) and looks_random(m[0]):
+                found.append((m.start(), 3, m.end(), m[0]))
     return found
 
 
@@ -111,13 +139,14 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, key: str, repository: Column, owner: Column,
-                 max_owners: int = 1) -> DataFrame:
-    """One row per document: ``key`` and its ``spans`` as array of (start, kind, end).
-
-    Spans of the fixed kinds ``assign``, ``access`` and ``hex`` always stay. A candidate becomes a
-    span of kind ``owned`` if at most ``max_owners`` owners have the same string anywhere in the
-    corpus. Null texts have no spans; null owners and repositories count as one each. Rows with
-    equal or null keys are kept apart.
+                 max_owners: int = 1, max_repositories: int = 10) -> DataFrame:
+    """One row per document: ``key``, its ``spans`` as array of (start, kind, end), and the
+    ``verdicts`` on them in the same order, ``live`` or ``copied``.
+
+    A string is live if at most ``max_owners`` owners and ``max_repositories`` repositories have it
+    anywhere in the corpus. Spans of the fixed kinds ``assign``, ``access`` and ``hex`` always
+    stay. A candidate becomes a span of kind ``owned`` if it is live. Null texts have no spans; null
+    owners and repositories count as one each. Rows with equal or null keys are kept apart.
     """
     with Scratch(docs.sparkSession) as scratch:
         found = scan(docs.select(
@@ -125,19 +154,23 @@ def find_secrets(docs: DataFrame, key: str, repository: Column, owner: Column,
             F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
             F.coalesce(owner.cast("string"), F.lit("")).alias("owner")))
         found = scratch.store(found.withColumn("row", F.monotonically_increasing_id()), "found")
-        maybe = found.select("row", "repository", "owner", F.explode(
-            F.filter("spans", lambda s: s["rank"] == 3)).alias("span"))
-        stats = ownership(maybe.select("span.digest", "repository", "owner"))
-        # a widely copied digest is dropped before the join, so no kept one is frequent
-        single = stats.where(F.col("owners") <= max_owners).select("digest")
-        owned = (maybe.withColumn("digest", F.col("span.digest")).join(single, "digest")
-                 .groupBy("row").agg(F.collect_list("span").alias("owned")))
-        fixed = F.filter("spans", lambda s: s["rank"] < 3)
+        each = found.select("row", "repository", "owner", F.explode("spans").alias("span")).select(
+            "row", "repository", "owner", "span.*")
+        live = scratch.store(
+            ownership(each.select("digest", "repository", "owner"))
+            .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+            .select("digest", F.lit(True).alias("live")), "live")
+        # most spans of widely copied strings are told by the bitmap and do not move to the join
+        marked = with_mark(each.drop("repository", "owner"), live, ["digest"])
+        judged = marked.where("not marked").withColumn("live", F.lit(False)).unionByName(
+            marked.where("marked").join(live, "digest", "left")
+            .withColumn("live", F.coalesce("live", F.lit(False))))
+        by_row = judged.where("live or rank < 3").groupBy("row").agg(F.array_sort(
+            F.collect_list(F.struct("start", "rank", "end", "live"))).alias("judged"))
         names = F.array(*map(F.lit, KINDS))
-        spans = F.transform(
-            F.array_sort(F.concat(fixed, F.coalesce("owned", F.array().cast(
-                T.ArrayType(SPAN))))),
-            lambda s: F.struct(s["start"].alias("start"), names[s["rank"]].alias("kind"),
-                               s["end"].alias("end")))
-        return scratch.keep(found.join(owned, "row", "left").select(
-            F.col("key").alias(key), spans.alias("spans")))
+        spans = F.transform("judged", lambda s: F.struct(
+            s["start"].alias("start"), names[s["rank"]].alias("kind"), s["end"].alias("end")))
+        verdicts = F.transform("judged", lambda s: F.when(s["live"], "live").otherwise("copied"))
+        return scratch.keep(found.select("key", "row").join(by_row, "row", "left").select(
+            F.col("key").alias(key), F.coalesce(spans, F.array()).alias("spans"),
+            F.coalesce(verdicts, F.array()).alias("verdicts")))

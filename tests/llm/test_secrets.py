@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rowsmith.llm.secrets import find_secrets
+from rowsmith.llm.secrets import find_secrets, looks_random
 
 PATTERNS = {
     "assign": (re.compile(
@@ -42,3 +42,22 @@ def test_copied_examples_are_told_from_live_ones(spark):
     assert sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in rows) == [
         (1, [(4, "owned", 24)]), (2, [(6, "owned", 26)]), (3, []), (4, []), (4, [])]
     assert find_secrets(docs.limit(0), "doc_id", F.col("doc_id"), F.col("source")).count() == 0
+
+
+def test_fixed_matches_get_a_verdict_from_both_counts(spark):
+    docs = spark.createDataFrame(
+        [(1, "password: hunter22", "a"), (2, "password: example1", "a"),
+         (3, "token=example1", "b"), (4, "AKIA" + "Q7" * 9, "a")]
+        + [(i, "secret: template", "c") for i in range(5, 20)],
+        "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in find_secrets(docs, "doc_id", F.col("doc_id"), F.col("source")).collect()}
+    assert [rows[i].verdicts for i in (1, 2, 3, 4, 5)] == [
+        ["live"], ["copied"], ["copied"], ["live"], ["copied"]]
+    assert [len(rows[i].spans) for i in range(1, 20)] == [1] * 19
+
+
+def test_candidates_of_one_letter_case():
+    for token in (LIVE.lower(), LIVE.upper(), "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"):
+        assert looks_random(token.encode()), token
+    for token in ("posts/2021/03/04/my-first-day", "keitstlichschenverpf", "a1" * 20):
+        assert not looks_random(token.encode()), token
