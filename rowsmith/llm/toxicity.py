@@ -4,7 +4,9 @@ Two words are alike if they share subsequences of three characters; characters i
 weight but do not break the match, so inserted or doubled letters cost little. The machine sees
 words through their kernel values with a set of landmark words (the Nyström method). As such a
 kernel is an inner product of subsequence weights, the trained machine folds into one table with a
-weight for each subsequence, and a text is scored by sums over that table.
+weight for each subsequence, and a text is scored by sums over that table. The highest word scores,
+the number of suspicious words and their share of the whole text decide together, so a long text is
+not called toxic for a few words that look like insults.
 """
 
 from __future__ import annotations
@@ -133,58 +135,76 @@ def train_table(words: list[str], labels: np.ndarray, landmarks: list[str],
 LOWEST = -2.0  # stands for the word scores that a short text lacks
 
 
-def text_scores(data: np.ndarray, ends: np.ndarray, table: np.ndarray,
-                offset: float) -> np.ndarray:
-    """The two highest word scores of each text; ``ends`` are the texts' ends in ``data``."""
+FEATURES = ("best", "second", "suspicious", "share")
+
+
+def text_features(data: np.ndarray, ends: np.ndarray, table: np.ndarray,
+                  offset: float) -> np.ndarray:
+    """``FEATURES`` of each text: its two highest word scores, the logarithm of one more than its
+    number of words with a positive score, and their share of all its words. ``ends`` are the
+    texts' ends in ``data``."""
     words = Words(data)
     scores = np.maximum(words.scores(table) + offset, LOWEST)
     text = np.searchsorted(ends, words.starts, side="right")
     order = np.lexsort((-scores, text))
     first = np.searchsorted(text[order], np.arange(len(ends)))
-    best = np.full((len(ends), 2), LOWEST, np.float32)
+    features = np.full((len(ends), len(FEATURES)), LOWEST, np.float32)
     for rank in (0, 1):
         at = np.minimum(first + rank, max(len(order) - 1, 0))
         if len(order):
             has = (first + rank < len(order)) & (text[order[at]] == np.arange(len(ends)))
-            best[has, rank] = scores[order[at[has]]]
-    return best
+            features[has, rank] = scores[order[at[has]]]
+    suspicious = np.bincount(text[scores > 0], minlength=len(ends))
+    features[:, 2] = np.log1p(suspicious)
+    features[:, 3] = suspicious / np.maximum(np.bincount(text, minlength=len(ends)), 1)
+    return features
 
 
 @dataclass(frozen=True)
 class Model:
-    """A trained machine: subsequence weights, offset, and the logistic curve over a text's two
-    highest word scores. Without a table every text gets ``prior``."""
+    """A trained machine: subsequence weights, offset, and the logistic curve over a text's
+    ``FEATURES``, its constant last. Without a table every text gets ``prior``."""
 
     prior: float
     table: np.ndarray | None = None
     offset: float = 0.0
-    curve: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    curve: tuple[float, ...] = (0.0,) * (len(FEATURES) + 1)
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Toxicity of each text between 0 and 1."""
         if self.table is None:
             return np.full(len(column), self.prior)
-        best = self.best(column)
-        return 1 / (1 + np.exp(-(best @ np.array(self.curve[:2]) + self.curve[2])))
+        features = self.features(column)
+        return 1 / (1 + np.exp(-(features @ np.array(self.curve[:-1]) + self.curve[-1])))
 
-    def best(self, column: pa.Array) -> np.ndarray:
+    def features(self, column: pa.Array) -> np.ndarray:
         data, offsets = text_bytes(column)
         # white space goes between the texts and around them
         place = np.arange(len(data)) + 1 + np.repeat(np.arange(len(column)), np.diff(offsets))
         spaced = np.full(len(data) + len(column) + 1, 32, np.uint8)
         spaced[place] = data
-        return text_scores(spaced, offsets[1:] + np.arange(1, len(column) + 1), self.table,
-                           self.offset)
+        return text_features(spaced, offsets[1:] + np.arange(1, len(column) + 1), self.table,
+                             self.offset)
+
 
+def fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression of the labels on the texts' features; the constant comes last."""
+    x, y = np.column_stack([features, np.ones(len(features))]), labels.astype(float)
 
-def fit_curve(best: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression of the labels on the two highest word scores."""
-    x, y = np.column_stack([best, np.ones(len(best))]), labels.astype(float)
-    beta = np.zeros(3)
-    for _ in range(30):
+    def loss(beta: np.ndarray) -> float:
+        z = x @ beta
+        return float((np.logaddexp(0, z) - y * z).sum() + 5e-3 * beta @ beta)
+
+    beta = np.zeros(x.shape[1])
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
-        beta = beta + np.linalg.solve(slope, x.T @ (y - p) - 1e-2 * beta)
+        slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(beta))
+        step = np.linalg.solve(slope, x.T @ (y - p) - 1e-2 * beta)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step = step / 2  # a full step can overshoot where the classes hardly overlap
+        if np.abs(step).max() <= 1e-9:
+            break
+        beta = beta + step
     return tuple(beta.tolist())
 
 
@@ -249,27 +269,26 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_word
             table, offset = train_table(
                 insults + plain, np.arange(len(insults) + len(plain)) < len(insults), marks)
             model = Model(prior, table, offset)
-            hard = best_words(others, model).orderBy(F.desc("best"), "word").limit(2 * max_words)
+            hard = with_features(others, model).orderBy(F.desc("best"), "word").limit(2 * max_words)
             plain += [r.word for r in hard.collect()]
-        rows = best_words(sample.withColumnRenamed("text", "word"), model).select(
-            "best", "second", "toxic").toPandas()
-        curve = fit_curve(rows[["best", "second"]].to_numpy(), rows["toxic"].to_numpy())
+        rows = with_features(sample.withColumnRenamed("text", "word"), model).select(
+            *FEATURES, "toxic").toPandas()
+        curve = fit_curve(rows[[*FEATURES]].to_numpy(), rows["toxic"].to_numpy())
         return Model(prior, table, offset, curve)
 
 
-def best_words(texts: DataFrame, model: Model) -> DataFrame:
-    """``texts`` (column ``word``) with the two highest word scores of each."""
+def with_features(texts: DataFrame, model: Model) -> DataFrame:
+    """``texts`` (column ``word``) with the ``FEATURES`` of each."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "word", SLICE_BYTES):
-                best = shared.value.best(part.column("word")).astype(float)
-                yield append(part, best=pa.array(best[:, 0]), second=pa.array(best[:, 1]))
+                values = shared.value.features(part.column("word")).astype(float)
+                yield append(part, **{f: pa.array(v) for f, v in zip(FEATURES, values.T.copy())})
 
     return texts.mapInArrow(scored, T.StructType([
-        *texts.schema, T.StructField("best", T.DoubleType()),
-        T.StructField("second", T.DoubleType())]))
+        *texts.schema, *(T.StructField(f, T.DoubleType()) for f in FEATURES)]))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", output: str = "score") -> DataFrame:

@@ -54,3 +54,22 @@ def test_without_labels_every_text_gets_the_prior(spark):
     labels = spark.createDataFrame([(1, 1), (1, None), (None, 1)], "doc_id long, toxic int")
     for marked, expected in ((labels, 1.0), (labels.limit(0), 0.0)):
         assert {r.score for r in toxicity.score(docs, toxicity.fit(docs, marked)).collect()} == {expected}
+
+
+def test_long_clean_texts_with_a_few_insults_are_told_from_short_toxic_ones(spark):
+    draw = random.Random(5)
+    syllables = ["ta", "re", "mi", "lon", "ster", "qua", "ve", "sol"]
+
+    def text(words, insults):
+        plain = ["".join(draw.choices(syllables, k=draw.randrange(1, 4))) for _ in range(words)]
+        mixed = plain + draw.choices(["idiot", "clown", "moron"], k=insults)
+        draw.shuffle(mixed)
+        return " ".join(mixed)
+
+    kinds = [(40, 8), (40, 0), (600, 2)]  # only the first is toxic
+    rows = [(i, text(*kinds[i % 3]), int(i % 3 == 0)) for i in range(450)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"),
+                         docs.where("doc_id < 300").select("doc_id", "toxic"))
+    held_out = toxicity.score(docs.where("doc_id >= 300"), model).collect()
+    assert np.mean([(r.score >= 0.7) == bool(r.toxic) for r in held_out]) > 0.97
