@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import bpe, decontaminate, exactdedup, ngramjoin, toxicity
-from rowsmith.llm.bitmap import without
+from rowsmith.llm.bitmap import free_name, without
 from rowsmith.llm.queries import TOXIC_FROM, tokenizer_file, toxicity_model
 from rowsmith.llm.scratch import Scratch
 from rowsmith.sources.tables import read_table
@@ -20,8 +20,9 @@ from rowsmith.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents below the toxicity score that rejects."""
     model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model, output="_toxicity").where(
-        F.col("_toxicity") < TOXIC_FROM).select(docs.columns)
+    toxic = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, output=toxic).where(
+        F.col(toxic) < TOXIC_FROM).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +48,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``token_ids`` of every document in place of its text, and whether they decode to it."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumn("exact", exact).drop("text", "decoded")
+    decoded = free_name(docs, "decoded")
+    tokens = bpe.decode(bpe.encode(docs, ranks), ranks, output=decoded)
+    exact = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.withColumn("exact", exact).drop("text", decoded)
 
 
 STAGES = [

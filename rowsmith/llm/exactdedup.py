@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.bitmap import only_marked, without
+from rowsmith.llm.bitmap import free_name, only_marked, without
 from rowsmith.llm.scratch import Scratch
 
 # State on disk, and each partition's store closed after its task: an open store takes memory and
@@ -30,15 +30,16 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
-def with_locator(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``docs`` with ``file`` and ``place``, which name each row's file and its position there.
+def with_locator(docs: DataFrame, scratch: Scratch, file: str = "file",
+                 place: str = "place") -> DataFrame:
+    """``docs`` with new columns ``file`` and ``place``, which name each row's file and its position there.
     Tables that do not come from files are written to one first."""
     try:
         docs.select("_metadata.row_index")
     except AnalysisException:
         docs = scratch.store(docs, "content")
-    return docs.select("*", F.col("_metadata.file_path").alias("file"),
-                       F.col("_metadata.row_index").alias("place"))
+    return docs.select("*", F.col("_metadata.file_path").alias(file),
+                       F.col("_metadata.row_index").alias(place))
 
 
 def keyed_state(spark: SparkSession, arrivals: DataFrame, folder: str, state: str) -> DataFrame:
@@ -106,6 +107,8 @@ def drop_exact_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id"
                           text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     columns = docs.columns
-    docs = with_locator(docs, scratch)
-    dropped = exact_duplicates(docs.select(key, text), key, text).where("not kept")
-    return without(docs, dropped, ["file", "place"]).select(columns)
+    file, place = free_name(docs, "file"), free_name(docs, "place")
+    docs = with_locator(docs, scratch, file, place)
+    dropped = exact_duplicates(docs.select(key, text), key, text).where("not kept").select(
+        F.col("file").alias(file), F.col("place").alias(place))
+    return without(docs, dropped, [file, place]).select(columns)

@@ -31,3 +31,19 @@ def test_each_stage_drops_its_cases_and_keeps_the_rest(spark, tmp_path):
     assert kept == {i for i in range(400) if i % 5} | {1001, 1002, 1007, None}
     assert all(r.exact for r in left) and len(left) == len(kept)
     assert left[0].asDict().keys() == {"doc_id", "lang", "source", "n_chars", "token_ids", "exact"}
+
+
+def test_every_stage_keeps_columns_of_any_name(spark, tmp_path):
+    names = ["bit", "page", "marked", "bits", "file", "place", "toxicity", "decoded"]
+    texts = ["one text of a few words", "one text of a few words", "another one"]
+    where = str(tmp_path)
+    spark.createDataFrame([(i, t, *names) for i, t in enumerate(texts)],
+                          ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)])
+                          ).write.parquet(f"{where}/documents.parquet")
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{where}/labels.parquet")
+    spark.createDataFrame([(1, "not in any of them")], "item_id long, text string"
+                          ).write.parquet(f"{where}/benchmark.parquet")
+    docs = spark.read.parquet(f"{where}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, where).select(names).collect()
+        assert {tuple(r) for r in rows} == {tuple(names)}, name
