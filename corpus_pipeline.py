@@ -39,9 +39,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any ten-word passage of a benchmark item. Rows that share a doc_id stay
-    or go together, and those without one stay."""
-    found = decontaminate.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    """Documents without any ten-word passage of a benchmark item. Shorter items have none, so they
+    reject nothing. Rows that share a doc_id stay or go together, and those without one stay."""
+    words = F.regexp_count("text", F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"))
+    items = read_table(spark, tables_dir, "benchmark").where(words >= 10)
+    found = decontaminate.find_contamination(docs, items, size=10)
     return without(docs, found.where(F.size("hit") > 0).select("doc_id").distinct(), ["doc_id"])
 
 

@@ -47,3 +47,12 @@ def test_every_stage_keeps_columns_of_any_name(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         rows = stage(spark, docs, where).select(names).collect()
         assert {tuple(r) for r in rows} == {tuple(names)}, name
+
+
+def test_short_benchmark_items_reject_nothing(spark, tmp_path):
+    ten = "één two, three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "two"), (2, ten)], "item_id long, text string"
+                          ).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "one two three"), (2, f"so {ten} then")], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert [r.doc_id for r in left.collect()] == [1]
