@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import (
-    bpe, contexttree, decontaminate, exactdedup, ngramjoin, secrets, substrings, toxicity,
-    unigram)
+    bpe, contexttree, decontaminate, exactdedup, nearvectors, ngramjoin, resample, secrets,
+    substrings, toxicity, unigram)
 from rowsmith.llm.scratch import Scratch
 from rowsmith.sources.tables import read_table
 
@@ -126,3 +126,18 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
         return scratch.keep(scores.select(
             "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
             "base_score", "score"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label grouped by links of cosine 0.98 or more, and which one of each group
+    stays."""
+    groups = nearvectors.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
+    return groups.select("vec_id", F.col("links").alias("n_links"),
+                         F.col("component").alias("component_id"),
+                         F.coalesce(F.col("vec_id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn towards the words of the benchmark, with ranks."""
+    return resample.resample(read_table(spark, tables_dir, "documents"),
+                             read_table(spark, tables_dir, "benchmark"), percent=25, seed=7)
