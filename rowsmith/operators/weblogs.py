@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from ..functions.strings import strip
 
-# Four groups of one to three digits.
-IPV4_SHAPE = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
+# Four groups of one to three digits, at the start of a line.
+IPV4_CLIENT = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\s"
+# Hexadecimal digits, dots and at least two colons.
+IPV6_CLIENT = r"^[0-9A-Fa-f.]*:[0-9A-Fa-f.]*:[0-9A-Fa-f.:]*\s"
+# From the end of the bracketed time to the white space after the status.
+REQUEST = r'\]\s+"[A-Z]+\s+\S+\s+[^\s"]+"\s+"?[0-9]{3}"?\s'
 # The hour: the two characters after the first colon of the bracketed time.
 HOUR_IN_TIME = r"^[^:]*:([0-9]{2})"
 
@@ -35,53 +39,48 @@ def log_time(ts_text: Column) -> Column:
     return F.try_to_timestamp(ts_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
+def utc_time(seconds: Column) -> Column:
+    """Zone-free UTC time of seconds since 1970, whatever the session's time zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def parse_access_log(
-    raw: DataFrame, dedupe: bool = True, with_date: bool = False, with_time: bool = False
+    raw: DataFrame, dedupe: bool = True, with_date: bool = False, with_time: bool = False,
+    ipv6: bool = False,
 ) -> DataFrame:
     """Typed requests from raw ``(log_file, line_no, line)`` rows.
 
-    Lines that do not fit the layout give no row. With ``dedupe`` a line shipped twice (same
-    ``log_file`` and ``line_no``) counts once; the shuffle for it carries only the parsed
-    columns.
+    Lines that do not fit the layout give no row, and those of IPv6 clients only do with ``ipv6``.
+    With ``dedupe`` a line shipped twice (same ``log_file`` and ``line_no``) counts once; the shuffle
+    for it carries only the parsed columns.
     """
-    fields = raw.select("log_file", "line_no", F.split(strip("line"), r"\s+").alias("f"))
-    # the request's opening quote and method, at field ``q`` (counted from 1, 0 if there is none)
-    placed = fields.withColumn("q", F.array_position(
-        F.transform("f", lambda x: x.rlike(r'^"[A-Z]+$')), F.lit(True)))
-
-    def field(step: int) -> Column:
-        return F.get("f", (F.col("q") + (step - 1)).cast("int"))
-
-    before = F.array_join(F.slice("f", 2, F.greatest(F.col("q") - 2, F.lit(0)).cast("int")), " ")
-    ts = F.substring_index(F.regexp_replace(before, r"\]$", ""), "[", -1)
-    status = F.regexp_replace(field(3), '^"|"$', "")
-    parsed = placed.select(
+    # The request is searched once, as rows of its own cannot be computed again by later filters.
+    found = F.slice(F.regexp_extract_all("line", F.lit(REQUEST), F.lit(0)), 1, 1)
+    placed = raw.select("log_file", "line_no", strip("line").alias("line")).select(
+        "*", F.explode(found).alias("request"))
+    before = F.left("line", F.instr("line", F.col("request")) - 1)
+    client = before.rlike(IPV4_CLIENT)
+    if ipv6:
+        client = client | before.rlike(IPV6_CLIENT)
+    part = F.split("request", r"\s+")
+    ts = F.substring_index(before, "[", -1)
+    parsed = placed.where(client & before.contains("[")).select(
         "log_file",
         "line_no",
-        ((F.col("q") > 2) & F.get("f", F.lit(0)).rlike(IPV4_SHAPE) & before.rlike(r"\[.+\]$")
-         & field(2).rlike(r'^[^"]+"$') & status.rlike("^[0-9]{3}$") & field(4).isNotNull())
-        .alias("_ok"),
-        F.get("f", F.lit(0)).alias("ip"),
+        F.substring_index(F.translate(before, "\t\n\x0b\f\r", "     "), " ", 1).alias("ip"),
         F.regexp_extract(ts, HOUR_IN_TIME, 1).alias("_hour"),
-        F.substring(field(0), 2, 1_000).alias("method"),
-        field(1).alias("path"),
-        status.alias("_status"),
-        *([ts.alias("_ts")] if (with_date or with_time) else []),
-    )
-    date = F.try_to_date(F.regexp_extract(F.col("_ts"), DATE_IN_TIME, 1), "dd/MMM/yyyy")
-    parsed = parsed.withColumn("_date", date) if with_date else parsed
-    parsed = parsed.withColumn("_time", log_time(F.col("_ts"))) if with_time else parsed
-    parsed = parsed.filter(F.col("_ok") & (F.col("_hour") != "")).select(
-        "log_file",
-        "line_no",
-        "ip",
-        F.col("_hour").cast("int").alias("hour"),
-        "method",
-        "path",
-        F.col("_status").cast("int").alias("status"),
-        *([F.col("_date").alias("date")] if with_date else []),
-        *([F.col("_time").alias("event_time")] if with_time else []),
+        F.ltrim(part[1], F.lit('"')).alias("method"),
+        part[2].alias("path"),
+        F.btrim(part[4], F.lit('"')).cast("int").alias("status"),
+        *([F.try_to_date(F.regexp_extract(ts, DATE_IN_TIME, 1), "dd/MMM/yyyy").alias("date")]
+          if with_date else []),
+        *([log_time(ts).alias("event_time")] if with_time else []),
     )
+    more = parsed.columns[7:]
+    parsed = parsed.where(F.col("_hour") != "").select(
+        "log_file", "line_no", "ip", F.col("_hour").cast("int").alias("hour"), "method", "path",
+        "status", *more)
     return parsed.dropDuplicates(["log_file", "line_no"]) if dedupe else parsed
 
 
@@ -235,3 +234,40 @@ def score_clients_by_date(parsed: DataFrame, weights: tuple[int, int, int] = (1,
     )
     score = w_req * F.col("requests") + w_err * F.col("errors") + w_sens * F.col("sensitive")
     return agg.withColumn("score", score.cast("bigint"))
+
+
+def intrusion_incidents(parsed: DataFrame, gap_seconds: int = 1800,
+                        weights: tuple[int, int, int] = (1, 3, 10)) -> DataFrame:
+    """Visits in which a client asked for sensitive paths, from requests with ``event_time``.
+
+    A visit goes on until more than ``gap_seconds`` pass without a request, whatever the date or
+    file. Requests of one client within one slot of that length always belong together, so they are
+    first summed up per slot, which bounds what a busy client brings to its task, and slots are then
+    joined to visits. Requests without a possible time are left out.
+    """
+    w_req, w_err, w_sens = weights
+    at = F.unix_seconds("event_time")
+    sensitive = is_sensitive_path("path")
+    slots = parsed.where(F.col("event_time").isNotNull()).groupBy(
+        F.lower("ip").alias("client"), F.floor(at / gap_seconds).alias("slot"),
+        F.when(sensitive, base_path()).alias("probed"),
+    ).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(400, 599)).alias("errors"),
+        F.count_if(sensitive).alias("sensitive"),
+        F.count_if(sensitive & F.col("status").between(200, 299)).alias("served"),
+    )
+    by_time = Window.partitionBy("client").orderBy("first")
+    before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("first") - before <= gap_seconds, 0).otherwise(1)
+    visits = slots.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    found = visits.groupBy("client", "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        *[F.sum(c).alias(c) for c in ("requests", "errors", "sensitive", "served")],
+        F.count_distinct("probed").alias("probed_paths"),
+    ).where("sensitive > 0")
+    score = w_req * F.col("requests") + w_err * F.col("errors") + w_sens * F.col("sensitive")
+    return found.select("client", utc_time(F.col("first")).alias("visit_start"),
+                        utc_time(F.col("last")).alias("visit_end"), "requests", "errors", "sensitive",
+                        score.cast("bigint").alias("score"), "probed_paths", "served")

@@ -127,6 +127,13 @@ def suspicious_client_sensitive_paths(spark: SparkSession, tables_dir: str) -> D
     return W.sensitive_hits_of_top(paths)
 
 
+def intrusion_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit that probed sensitive paths, IPv6 clients included, and whether a probe got
+    through."""
+    lines = W.parse_access_log(read_table(spark, tables_dir, "access_log"), with_time=True, ipv6=True)
+    return W.intrusion_incidents(lines)
+
+
 def approx_distinct_clients_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses per hour of day (HyperLogLog++, 1% error)."""
     parsed = W.parse_access_log(read_table(spark, tables_dir, "access_log"), dedupe=False)
@@ -150,21 +157,26 @@ s AS (
          trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS l
   FROM raw
 ),
-fields AS (SELECT log_file, line_no, string_split_regex(l, '\s+') AS f FROM s),
 placed AS (
-  SELECT *, list_position([regexp_matches(x, '^"[A-Z]+$') for x in f], true) AS q FROM fields
+  SELECT log_file, line_no, l,
+    regexp_extract(l, '\]\s+"[A-Z]+\s+\S+\s+[^\s"]+"\s+"?[0-9]{3}"?\s') AS request
+  FROM s
 ),
-m AS (
-  SELECT log_file, line_no, f[1] AS ip, substr(f[q], 2) AS method, f[q + 1] AS path,
-    regexp_extract(array_to_string(f[2:q - 1], ' '), '\[([^\[]+)\]$', 1) AS ts,
-    regexp_extract(f[q + 3], '^"?([0-9]{3})"?$', 1) AS status
-  FROM placed
-  WHERE q > 2 AND len(f) > q + 3 AND regexp_matches(f[1], '^[0-9]{1,3}([.][0-9]{1,3}){3}$')
-    AND regexp_matches(f[q + 2], '^[^"]+"$') AND regexp_matches(f[q + 3], '^"?[0-9]{3}"?$')
+fields AS (
+  SELECT log_file, line_no, substr(l, 1, instr(l, request) - 1) AS before,
+    string_split_regex(request, '\s+') AS f
+  FROM placed WHERE request <> ''
 ),
+clients AS (
+  SELECT log_file, line_no, regexp_extract(before, '^\S+') AS ip, ltrim(f[2], '"') AS method,
+    f[3] AS path, regexp_extract(before, '\[([^\[]+)$', 1) AS ts,
+    CAST(trim(f[5], '"') AS INTEGER) AS status
+  FROM fields WHERE regexp_matches(before, '^\S+\s')
+),
+m AS (SELECT * FROM clients WHERE regexp_matches(ip, '^[0-9]{1,3}([.][0-9]{1,3}){3}$')),
 parsed AS (
   SELECT log_file, line_no, ip, CAST(regexp_extract(ts, '^[^:]*:([0-9]{2})', 1) AS INTEGER) AS hour,
-         method, path, CAST(status AS INTEGER) AS status
+         method, path, status
   FROM m WHERE regexp_extract(ts, '^[^:]*:([0-9]{2})', 1) <> ''
 ),
 flagged AS (
@@ -213,12 +225,41 @@ GROUP BY 1, 2, 3
 """
 
 CLIENT_SCORES_BY_DATE_SQL = _PARSED_SQL.replace(
-    "method, path, CAST(status AS INTEGER) AS status",
-    "method, path, CAST(status AS INTEGER) AS status, "
-    "try_strptime(regexp_extract(ts, '^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})', 1), '%d/%b/%Y')::DATE AS date",
+    "method, path, status\n",
+    "method, path, status, "
+    "try_strptime(regexp_extract(ts, '^([0-9]{2}/[A-Za-z]{3}/[0-9]{4})', 1), '%d/%b/%Y')::DATE AS date\n",
 ) + """
 SELECT date, ip, count(*)::BIGINT AS requests, count_if(is_error)::BIGINT AS errors,
        count_if(is_sensitive)::BIGINT AS sensitive,
        (count(*) + 3 * count_if(is_error) + 10 * count_if(is_sensitive))::BIGINT AS score
 FROM flagged WHERE date IS NOT NULL GROUP BY date, ip
 """
+
+INTRUSION_INCIDENTS_SQL = _PARSED_SQL + """,
+timed AS (
+  SELECT lower(ip) AS client, split_part(path, '?', 1) AS base, status,
+         try_strptime(ts, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS ts
+  FROM clients
+  WHERE regexp_extract(ts, '^[^:]*:([0-9]{2})', 1) <> ''
+    AND (regexp_matches(ip, '^[0-9]{1,3}([.][0-9]{1,3}){3}$')
+         OR (regexp_matches(ip, '^[0-9a-fA-F.:]+$') AND len(ip) - len(replace(ip, ':', '')) >= 2))
+),
+risky AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM (VALUES ('/admin'), ('/login'), ('/wp-login.php'), ('/.env'), ('/phpmyadmin'),
+      ('/cgi-bin'), ('/user_login.php'), ('/.git'), ('/config'), ('/backup')) p(prefix)
+    WHERE base = prefix OR starts_with(base, prefix || '/')) AS sensitive
+  FROM timed WHERE ts IS NOT NULL
+),
+visits AS (
+  SELECT *, sum(starts) OVER (PARTITION BY client ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit
+  FROM (SELECT *, CASE WHEN date_diff('second', lag(ts) OVER (PARTITION BY client ORDER BY ts), ts) <= 1800
+                       THEN 0 ELSE 1 END AS starts FROM risky)
+)
+SELECT client, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS requests,
+       count_if(status BETWEEN 400 AND 599)::BIGINT AS errors, count_if(sensitive)::BIGINT AS sensitive,
+       (count(*) + 3 * count_if(status BETWEEN 400 AND 599) + 10 * count_if(sensitive))::BIGINT AS score,
+       count(DISTINCT CASE WHEN sensitive THEN base END)::BIGINT AS probed_paths,
+       count_if(sensitive AND status BETWEEN 200 AND 299)::BIGINT AS served
+FROM visits GROUP BY client, visit HAVING count_if(sensitive) > 0
+"""

@@ -51,7 +51,7 @@ def test_session_counts_cover_distinct_events(spark, events, parts):
         ts = (start + timedelta(seconds=offset)).strftime("%Y-%m-%d %H:%M:%S")
         rows.append((i, f"u{user}", ts, None, etype, None, None, "1.5", "web", "ads"))
     raw = spark.createDataFrame(rows + rows[: len(rows) // 3], CLICK_EVENTS).repartition(parts)
-    s = SS.sessionize(SS.typed_events(raw), materialise=False)
+    s = SS.sessionize(SS.typed_events(raw))
     got = s.groupBy().sum("event_count").first()[0]
     assert got == len(events)
     nums = s.groupBy("user_id").agg({"session_num": "max", "*": "count"}).collect()

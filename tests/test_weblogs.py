@@ -104,3 +104,32 @@ def test_hour_range_with_a_line_end_is_refused():
 
     with pytest.raises(ValueError):
         parse_hour_range("22-02\n")
+
+
+def test_the_request_follows_the_bracketed_time(spark):
+    # Made-up lines with quotes and brackets in unusual places.
+    lines = ['1.2.3.4 - "ABC [01/Mar/2026:03:00:00 +0000] "GET /a HTTP/1.1" 200 5',
+             '1.2.3.4 [x] [01/Mar/2026:04:00:00 +0000]  "POST\t/b?c=] HTTP/2" "404" 5 "[05/" "GET /z HTTP/1.1" 200 1',
+             '1.2.3.4 - "GET /a HTTP/1.1" 200 5', "1.2.3.4 01:02] \"GET /a HTTP/1.1\" 200 5",
+             '1.2.3.4.5 - [01/Mar/2026:03:00:00 +0000] "GET /a HTTP/1.1" 200 5']
+    out = W.parse_access_log(_raw(spark, lines)).orderBy("line_no").collect()
+    assert [(r.line_no, r.hour, r.method, r.path, r.status) for r in out] == [
+        (1, 3, "GET", "/a", 200), (2, 4, "POST", "/b?c=]", 404)]
+
+
+def test_incidents_cross_midnight_zones_and_slots(spark):
+    # Made-up requests of two clients; times are written in different zones.
+    def at(ip, ts, path, status=200):
+        return f'{ip} - - [{ts}] "GET {path} HTTP/1.1" {status} 5 "-" "x"'
+
+    lines = [at("2001:DB8::1", "01/Mar/2026:23:50:00 +0000", "/Admin"),
+             at("2001:db8::1", "02/Mar/2026:01:20:00 +0100", "/admin/x?a=1", 403),  # 00:20:00, 1800 s later
+             at("2001:db8::1", "02/Mar/2026:00:20:00 +0000", "/admin/x?b=2"),
+             at("2001:db8::1", "02/Mar/2026:00:50:01 +0000", "/login", 500),  # 1801 s later
+             at("1.2.3.4", "31/Feb/2026:00:00:00 +0000", "/login"), at("1.2.3.4", "01/Mar/2026:00:00:00 +0000", "/"),
+             at("dead", "01/Mar/2026:00:00:00 +0000", "/login"), at("a:b", "01/Mar/2026:00:00:00 +0000", "/login")]
+    parsed = W.parse_access_log(_raw(spark, lines), with_time=True, ipv6=True)
+    rows = [tuple(map(str, r)) for r in W.intrusion_incidents(parsed).orderBy("visit_start").collect()]
+    assert rows == [
+        ("2001:db8::1", "2026-03-01 23:50:00", "2026-03-02 00:20:00", "3", "1", "2", "26", "1", "1"),
+        ("2001:db8::1", "2026-03-02 00:50:01", "2026-03-02 00:50:01", "1", "1", "1", "14", "1", "0")]
