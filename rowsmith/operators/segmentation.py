@@ -35,56 +35,89 @@ SEGMENTS = (
 )
 
 
-def rfm_features(
-    sessions: DataFrame, scales=(90.0, 50.0, 5000.0), decimals: int | None = 6
-) -> DataFrame:
-    """Per user: fractional days from the latest session end to (global latest end + 1 day)
-    over ``scales[0]``, sessions over ``scales[1]``, revenue of all sessions over
-    ``scales[2]``; each capped at 1 and rounded half up to ``decimals``.
+def scaled_rfm(last: Column, count: Column, revenue: Column, latest: Column,
+               scales=(90.0, 50.0, 5000.0), decimals: int | None = 6) -> dict[str, Column]:
+    """The three features of a user whose last session ended at ``last``, seen a day after
+    ``latest``: fractional days over ``scales[0]``, sessions over ``scales[1]`` and revenue over
+    ``scales[2]``; each capped at 1 and rounded half up to ``decimals``."""
+    days = (seconds_between(last, latest) + 86400) / 86400.0
+    capped = [F.least(x / scale, F.lit(1.0)) for x, scale in zip((days, count, revenue), scales)]
+    if decimals is not None:
+        capped = [F.round(x, decimals) for x in capped]
+    return {name: x.cast("double") for name, x in zip(FEATURES, capped)}
+
+
+def per_user(sessions: DataFrame, revenue: Column) -> DataFrame:
+    """``_last`` session end, number ``_n`` of sessions and ``_rev`` of every user."""
+    return sessions.groupBy("user_id").agg(
+        F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(revenue), F.lit(0.0)).alias("_rev"))
+
 
-    The global latest end is a one-row aggregate attached by broadcast; no window spans all
-    users.
+def rfm_features(sessions: DataFrame, latest: DataFrame | None = None,
+                 scales=(90.0, 50.0, 5000.0), decimals: int | None = 6) -> DataFrame:
+    """Recency, frequency and revenue of all sessions per user (``scaled_rfm``).
+
+    ``latest`` is a one-row table with the latest session end, which the events tell without building
+    sessions. Without it the sessions are computed a second time for it.
     """
-    r_scale, f_scale, m_scale = scales
-    per_user = sessions.groupBy("user_id").agg(
-        F.max("end_time").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("_rev"),
-    )
-    ref = per_user.agg(F.max("_last").alias("_t"))
-    # Fractional days from the user's last end to (latest end + 1 day), zone-free.
-    days = (seconds_between(F.col("_last"), F.col("_t")) + 86400) / 86400.0
-    feats = {
-        "recency": F.least(days / r_scale, F.lit(1.0)),
-        "frequency": F.least(F.col("_n") / f_scale, F.lit(1.0)),
-        "monetary": F.least(F.col("_rev") / m_scale, F.lit(1.0)),
-    }
-    if decimals is not None:
-        feats = {k: F.round(v, decimals) for k, v in feats.items()}
-    return attach_row(per_user, ref).select(
-        "user_id", *[v.cast("double").alias(k) for k, v in feats.items()]
-    )
+    users = per_user(sessions, F.col("total_revenue"))
+    latest = users.agg(F.max("_last")) if latest is None else latest
+    features = scaled_rfm(F.col("_last"), F.col("_n"), F.col("_rev"), F.col("_t"), scales, decimals)
+    return attach_row(users, latest.toDF("_t")).select(
+        "user_id", *[x.alias(name) for name, x in features.items()])
 
 
-def rfm_features_converted_only(sessions: DataFrame, scales=(90.0, 50.0, 5000.0)) -> DataFrame:
+def rfm_features_converted_only(sessions: DataFrame, latest: DataFrame | None = None,
+                                scales=(90.0, 50.0, 5000.0)) -> DataFrame:
     """Per user: whole calendar days from the latest session date to the global latest date
     over ``scales[0]``, sessions over ``scales[1]`` and revenue of converted sessions over
-    ``scales[2]``; capped at 1, not rounded."""
-    r_scale, f_scale, m_scale = scales
-    per_user = sessions.groupBy("user_id").agg(
-        F.to_date(F.max("end_time")).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-        F.coalesce(F.sum(F.when(F.col("converted"), F.col("total_revenue"))), F.lit(0.0)).alias(
-            "_rev"
-        ),
-    )
-    ref = per_user.agg(F.max("_last").alias("_d"))
-    return attach_row(per_user, ref).select(
-        "user_id",
-        F.least(F.datediff("_d", "_last") / r_scale, F.lit(1.0)).cast("double").alias("recency"),
-        F.least(F.col("_n") / f_scale, F.lit(1.0)).cast("double").alias("frequency"),
-        F.least(F.col("_rev") / m_scale, F.lit(1.0)).cast("double").alias("monetary"),
-    )
+    ``scales[2]``; capped at 1, not rounded. ``latest`` is as for ``rfm_features``."""
+    users = per_user(sessions, F.when(F.col("converted"), F.col("total_revenue")))
+    latest = users.agg(F.max("_last")) if latest is None else latest
+    values = (F.datediff(F.to_date("_t"), F.to_date("_last")), F.col("_n"), F.col("_rev"))
+    return attach_row(users, latest.toDF("_t")).select("user_id", *[
+        F.least(x / scale, F.lit(1.0)).cast("double").alias(name)
+        for name, x, scale in zip(FEATURES, values, scales)])
+
+
+def monthly_features(sessions: DataFrame) -> DataFrame:
+    """Each user's features as they stood at the end of every month, from their first month on.
+
+    The months are those in which any session ends. Sessions are summed up per user and month once;
+    running totals then give the state at each month's end, which holds until the user's next active
+    month. No month computes sessions or features of its own from the start.
+    """
+    month = F.trunc(F.to_date("end_time"), "month").alias("month")
+    active = sessions.groupBy("user_id", month).agg(
+        F.max("end_time").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("total_revenue").alias("_rev"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = (sessions.groupBy(month).agg(F.max("end_time").alias("latest"))
+                .withColumn("latest", F.max("latest").over(so_far))
+                .agg(F.collect_list(F.struct("month", "latest")).alias("calendar")))
+    user = Window.partitionBy("user_id").orderBy("month")
+    running = user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = active.withColumns({
+        "_last": F.max("_last").over(running), "_n": F.sum("_n").over(running),
+        "_rev": F.sum("_rev").over(running), "_next": F.lead("month").over(user)})
+    valid = F.filter("calendar", lambda m: (m["month"] >= F.col("month"))
+                     & (F.col("_next").isNull() | (m["month"] < F.col("_next"))))
+    at = attach_row(state, calendar).select("user_id", "_last", "_n", "_rev", F.inline(valid))
+    features = scaled_rfm(F.col("_last"), F.col("_n"), F.col("_rev"), F.col("latest"))
+    return at.select("user_id", "month", *[x.alias(name) for name, x in features.items()])
+
+
+def segment_moves(monthly: DataFrame, centroids: list[tuple], segments: dict[int, str]) -> DataFrame:
+    """Users per month, segment in the month before (null if they were not there yet) and segment.
+
+    ``segments`` names the clusters to choose from, each by the segment it stands for.
+    """
+    nearest = assign_nearest(monthly, [c for c in centroids if c[0] in segments])
+    names = F.create_map(*[F.lit(x) for pair in segments.items() for x in pair])
+    named = nearest.select("user_id", "month", names[F.col("cluster")].alias("to_segment"))
+    before = F.lag("to_segment").over(Window.partitionBy("user_id").orderBy("month"))
+    return named.withColumn("from_segment", before).groupBy("month", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("users"))
 
 
 def _nearest(centroids, cols=FEATURES) -> Column:

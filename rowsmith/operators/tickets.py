@@ -283,21 +283,24 @@ def revenue_hotspots(priced: DataFrame, k: int = 20, days: int = 365) -> DataFra
     return top.withColumn("tickets_per_day", F.col("tickets") / F.lit(float(days)))
 
 
-def hotspot_concentration(hotspots: DataFrame, priced: DataFrame, n: int = 10) -> DataFrame:
-    """Tickets and revenue of the ``n`` best-ranked locations and their share of all tickets."""
-    top = hotspots.filter(F.col("rank") <= n).agg(
-        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("top_tickets"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("top_revenue"),
-    )
-    total = priced.agg(F.count(F.lit(1)).alias("total_tickets"))
-    return attach_row(top, total).select(
-        "top_tickets",
-        "top_revenue",
-        "total_tickets",
-        F.try_divide(100.0 * F.col("top_tickets"), F.col("total_tickets")).alias(
-            "ticket_share_pct"
-        ),
-    )
+def hotspot_concentration(priced: DataFrame, n: int = 10) -> DataFrame:
+    """Tickets and revenue of the ``n`` locations with most tickets and their share of all tickets.
+
+    The count of all tickets is one more group of the same aggregate, so tickets are read once. Only
+    that group and ``n`` locations reach the last step.
+    """
+    code, name = LOCATION
+    counts = location_keys(priced.select(*LOCATION, "fine")).groupingSets(
+        [[F.col(code), F.col(name)], []], code, name,
+    ).agg(F.grouping_id().alias("whole"), F.count(F.lit(1)).alias("tickets"), F.sum("fine").alias("fines"))
+    counts = counts.where((F.col("whole") > 0) | ((F.col(code) != "") & (F.col(name) != "")))
+    top = counts.orderBy(F.col("whole").desc(), F.col("tickets").desc(), code, name).limit(n + 1)
+    found = [F.coalesce(F.sum(F.when(picked, F.col(c))), F.lit(0)).cast("bigint").alias(out)
+             for picked, c, out in ((F.col("whole") == 0, "tickets", "top_tickets"),
+                                    (F.col("whole") == 0, "fines", "top_revenue"),
+                                    (F.col("whole") > 0, "tickets", "total_tickets"))]
+    return top.agg(*found).withColumn(
+        "ticket_share_pct", F.try_divide(100.0 * F.col("top_tickets"), F.col("total_tickets")))
 
 
 def location_hour_counts(priced: DataFrame) -> DataFrame:
@@ -479,3 +482,28 @@ def approx_distinct_vehicles(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return v.groupBy("street_code1").agg(
         F.approx_count_distinct(vehicle, rsd).cast("double").alias("approx_vehicles")
     )
+
+
+def standard_streets(tickets: DataFrame) -> DataFrame:
+    """Every raw (street code, street name) with its standard code and name and its tickets.
+
+    Names are compared in upper case with single spaces. A missing code is taken from the tickets that
+    have the name and a code, by majority, and a missing name likewise; ties go to the lowest text.
+    All steps after the first count work on distinct raw pairs.
+    """
+    name = F.upper(F.regexp_replace(strip("street_name"), r"\s+", " "))
+    code = strip("street_code1")
+    pairs = tickets.groupBy(F.col("street_code1").alias("raw_code"), F.col("street_name").alias("raw_name")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.first(F.when(~code.isin("", "0"), code)).alias("code"),
+        F.first(F.when(name != "", name)).alias("name"))
+
+    def usual(of: str, other: str) -> DataFrame:
+        known = pairs.where(F.col("code").isNotNull() & F.col("name").isNotNull())
+        counts = known.groupBy(of, other).agg(F.sum("tickets").alias("n"))
+        best = F.min(F.struct((-F.col("n")).alias("n"), other))[other]
+        return counts.groupBy(F.col(of).alias(f"of_{of}")).agg(best.alias(f"usual_{other}"))
+
+    return (pairs.join(usual("code", "name"), F.col("code") == F.col("of_code"), "left")
+            .join(usual("name", "code"), F.col("name") == F.col("of_name"), "left")
+            .select("raw_code", "raw_name", F.coalesce("code", "usual_code").alias("street_code"),
+                    F.coalesce("name", "usual_name").alias("street_name"), "tickets"))

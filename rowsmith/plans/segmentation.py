@@ -18,11 +18,18 @@ from ..operators import segmentation as SG
 from ..operators import sessions as SS
 from ..runtime import broadcast_if_small, work_path_for
 from ..sources.sinks import write_parquet
-from .sessions import _DEFAULT_SESSIONS, _DF_SESSIONS, sessions_dataframe_rules, sessions_default
+from ..sources.tables import read_table
+from .sessions import (
+    _DEFAULT_SESSIONS, _DF_SESSIONS, DF_RULES, sessions_dataframe_rules, sessions_default)
+
+
+def _latest(spark, tables_dir, rules=SS.DEFAULT_RULES) -> DataFrame:
+    """The latest session end, which is the latest usable event."""
+    return SS.typed_events(read_table(spark, tables_dir, "click_events"), rules).agg(F.max("ts"))
 
 
 def _points(spark, tables_dir):
-    return SG.rfm_features(sessions_default(spark, tables_dir))
+    return SG.rfm_features(sessions_default(spark, tables_dir), _latest(spark, tables_dir))
 
 
 @contextmanager
@@ -47,7 +54,8 @@ def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_features_converted_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternative RFM: calendar-day recency and money from converted sessions, unrounded."""
-    return SG.rfm_features_converted_only(sessions_dataframe_rules(spark, tables_dir))
+    return SG.rfm_features_converted_only(
+        sessions_dataframe_rules(spark, tables_dir), _latest(spark, tables_dir, DF_RULES))
 
 
 def assign_nearest_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +131,19 @@ def segment_conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFr
         return _computed(SS.conversion_by(joined, "segment", "device_type"))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers moved from which marketing segment to which, month by month. The clusters
+    are those of all sessions; each month compares the customers' state at its end with them."""
+    with (_cached(sessions_default(spark, tables_dir)) as sessions,
+          _cached(SG.rfm_features(sessions)) as points):
+        run = run_seeded_kmeans(spark, points, work_path_for(spark, "kmeans_seeded", tables_dir))
+        profiles = SG.segment_profiles(SG.assign_nearest(points, run.centroids)).collect()
+        segments = {r["cluster"]: r["segment"] for r in profiles}
+        if not segments:  # no sessions at all: every cluster will do
+            segments = {c[0]: "" for c in run.centroids}
+        return _computed(SG.segment_moves(SG.monthly_features(sessions), run.centroids, segments))
+
+
 def kmeans_library_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means clusters of RFM points with Spark ML's initialisation (seed 42)."""
     return SG.kmeans_library(_points(spark, tables_dir))
@@ -256,3 +277,29 @@ FROM sessions s JOIN final_assigned a ON s.user_id = a.user_id
 JOIN profiles p ON CAST(a.cluster AS INTEGER) = p.cluster
 GROUP BY p.segment, s.device_type
 """
+
+SEGMENT_MIGRATION_SQL = _SEEDED + """,
+months AS (SELECT DISTINCT date_trunc('month', end_time)::DATE AS month FROM sessions),
+state AS (
+  SELECT m.month, s.user_id, max(end_time) AS last_end, count(*) AS n, sum(total_revenue) AS rev,
+         max(max(end_time)) OVER (PARTITION BY m.month) AS latest
+  FROM months m JOIN sessions s ON s.end_time < m.month + INTERVAL 1 MONTH
+  GROUP BY m.month, s.user_id
+),
+monthly AS (
+  SELECT month, user_id,
+    round(least(date_diff('second', last_end, latest + INTERVAL 1 DAY) / 86400.0 / 90.0, 1.0), 6) AS recency,
+    round(least(n / 50.0, 1.0), 6) AS frequency, round(least(rev / 5000.0, 1.0), 6) AS monetary
+  FROM state
+),
+placed AS (
+  SELECT month, user_id, arg_min(segment, (sqrt(pow(recency - c.r, 2) + pow(frequency - c.f, 2)
+                                                + pow(monetary - c.m, 2)), c.cluster)) AS segment
+  FROM monthly, final_centroids c JOIN profiles p ON p.cluster = CAST(c.cluster AS INTEGER)
+  GROUP BY month, user_id
+)
+SELECT month, from_segment, to_segment, count(*)::BIGINT AS users
+FROM (SELECT month, segment AS to_segment,
+             lag(segment) OVER (PARTITION BY user_id ORDER BY month) AS from_segment FROM placed)
+GROUP BY month, from_segment, to_segment
+"""

@@ -168,8 +168,12 @@ def revenue_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspot_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all tickets written at the ten busiest locations."""
-    priced = _priced(spark, tables_dir)
-    return TK.hotspot_concentration(TK.revenue_hotspots(priced), priced)
+    return TK.hotspot_concentration(_priced(spark, tables_dir))
+
+
+def street_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw street code and name with the standard location that it stands for."""
+    return TK.standard_streets(read_table(spark, tables_dir, "parking_tickets"))
 
 
 def hotspot_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,3 +521,20 @@ SELECT CAST(row_number() OVER (ORDER BY fines DESC, tickets DESC, plate_id, regi
        plate_id, registration_state, plate_type, tickets, fines, dominant_color
 FROM profiles ORDER BY fines DESC, tickets DESC, plate_id, registration_state, plate_type LIMIT 100
 """
+
+STREET_STANDARDIZE_SQL = r"""
+WITH cleaned AS (
+  SELECT street_code1 AS raw_code, street_name AS raw_name,
+    nullif(nullif(trim(street_code1, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), ''), '0') AS code,
+    nullif(upper(regexp_replace(trim(street_name, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)),
+                                '\s+', ' ', 'g')), '') AS name
+  FROM parking_tickets
+),
+known AS (SELECT code, name, count(*) AS n FROM cleaned WHERE code IS NOT NULL AND name IS NOT NULL GROUP BY ALL),
+names AS (SELECT code, first(name ORDER BY n DESC, name) AS usual FROM known GROUP BY code),
+codes AS (SELECT name, first(code ORDER BY n DESC, code) AS usual FROM known GROUP BY name)
+SELECT raw_code, raw_name, coalesce(any_value(c.code), any_value(codes.usual)) AS street_code,
+       coalesce(any_value(c.name), any_value(names.usual)) AS street_name, count(*)::BIGINT AS tickets
+FROM cleaned c LEFT JOIN names ON names.code = c.code LEFT JOIN codes ON codes.name = c.name
+GROUP BY raw_code, raw_name
+"""
