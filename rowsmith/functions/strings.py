@@ -44,3 +44,8 @@ def is_integer_text(c: Column | str) -> Column:
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text is a plain decimal number such as ``12``, ``-3.5`` or ``.25``."""
     return col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+
+
+def is_number_text(c: Column | str) -> Column:
+    """True when the text is a decimal number, with or without an exponent."""
+    return col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")

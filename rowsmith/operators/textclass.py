@@ -6,8 +6,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,3 +99,30 @@ def tfidf_pipeline(num_features: int = 10000) -> Pipeline:
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply a fitted pipeline; adds ``probability`` and ``prediction``."""
     return model.transform(df)
+
+
+def fit_categories(features: DataFrame, flags=FLAGS, max_iter: int = 20,
+                   reg: float = 0.01) -> dict[str, LogisticRegressionModel]:
+    """One logistic model per flag, all learned from the same ``features``. Null flags count as unset;
+    a flag without a positive row gets no model."""
+    positives = features.agg(*[F.count_if(F.col(f) == 1).alias(f) for f in flags]).first()
+    models = {}
+    for flag in flags:
+        if positives[flag]:
+            label = F.coalesce(F.col(flag) == 1, F.lit(False)).cast("double").alias("label")
+            models[flag] = LogisticRegression(maxIter=max_iter, regParam=reg).fit(
+                features.select("features", label))
+    return models
+
+
+def category_scores(features: DataFrame, models: dict[str, LogisticRegressionModel],
+                    flags=FLAGS) -> DataFrame:
+    """``features`` with the probability of every flag, 0 where there is no model."""
+    for flag in flags:
+        if flag in models:
+            scored = models[flag].transform(features)
+            features = scored.withColumn(flag, vector_to_array("probability")[1]).drop(
+                "rawPrediction", "probability", "prediction")
+        else:
+            features = features.withColumn(flag, F.lit(0.0))
+    return features

@@ -8,6 +8,8 @@ folder, in a folder named after the input location.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,9 @@ from ..operators import evaluate as EV
 from ..operators import textclass as TC
 from ..runtime import work_path_for
 from ..sources.sinks import path_exists, save_model, write_parquet
-from ..sources.tables import read_table
+from ..sources.tables import FLAGS, read_table
+
+LOG = logging.getLogger(__name__)
 
 
 def _train(spark, tables_dir):
@@ -103,6 +107,48 @@ def toxic_comment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_comment_classifier(spark, tables_dir, _model_dir(spark, tables_dir))
 
 
+def write_category_scores(spark: SparkSession, tables_dir: str, output_dir: str) -> dict[str, float]:
+    """Job: learn every toxicity category from the training comments, save the models, and write each
+    test comment's probabilities to ``output_dir/scores``, replacing earlier output.
+
+    Words are weighted once for all categories. Returns the area under the ROC curve of each category
+    on the test comments whose labels are known, where these hold both classes.
+    """
+    train = TC.clean_text(_train(spark, tables_dir))
+    stages = TC.tfidf_pipeline().fit(train)
+    save_model(stages, f"{output_dir}/features")
+    features = stages.transform(train).select("features", *FLAGS).persist()
+    try:
+        models = TC.fit_categories(features)
+    finally:
+        features.unpersist()
+    for flag, model in models.items():
+        save_model(model, f"{output_dir}/{flag}")
+    docs = stages.transform(TC.clean_text(read_table(spark, tables_dir, "comments_test")))
+    write_parquet(TC.category_scores(docs.select("id", "features"), models).select("id", *FLAGS),
+                  f"{output_dir}/scores")
+
+    scores = spark.read.parquet(f"{output_dir}/scores")
+    labels = read_table(spark, tables_dir, "comment_test_labels")
+    known = TC.attach_known_labels(scores.toDF("id", *[f"p_{f}" for f in FLAGS]), labels).persist()
+    try:
+        classes = known.agg(*[F.count_distinct(F.col(f) == 1).alias(f) for f in FLAGS]).first()
+        areas = {f: EV.roc_auc(known.withColumn("label", (F.col(f) == 1).cast("double")), f"p_{f}")
+                 for f in FLAGS if classes[f] == 2}
+    finally:
+        known.unpersist()
+    for flag, area in areas.items():
+        LOG.info("area under the ROC curve, %s: %.4f", flag, area)
+    return areas
+
+
+def toxicity_category_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each of the six toxicity categories for every test comment."""
+    output_dir = work_path_for(spark, "toxicity_categories", tables_dir)
+    write_category_scores(spark, tables_dir, output_dir)
+    return spark.read.parquet(f"{output_dir}/scores")
+
+
 def _saved_model(spark, tables_dir) -> PipelineModel:
     model_dir = _model_dir(spark, tables_dir)
     # The holdout is written after the model, so its marker says that the model is whole.

@@ -6,8 +6,12 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from table_checks import data_dir
-from rowsmith.plans import segmentation, tabular
+from rowsmith.operators import textclass as TC
+from rowsmith.plans import comments, segmentation, tabular
+from rowsmith.sources.tables import FLAGS
 
 LARGE = data_dir("sf0.1")
 needs_large = pytest.mark.skipif(not os.path.isdir(LARGE), reason="no sf0.1 tables")
@@ -41,3 +45,25 @@ def test_library_kmeans_assigns_everyone(spark, sf_dir):
     pts = segmentation.rfm_features(spark, sf_dir)
     assert seg.count() == pts.count()
     assert {r[0] for r in seg.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+@needs_large
+def test_toxicity_categories(spark, tmp_path):
+    areas = comments.write_category_scores(spark, LARGE, str(tmp_path))
+    assert set(areas) == set(FLAGS) and sum(areas.values()) / len(areas) >= 0.85
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    docs = TC.clean_text(spark.read.parquet(f"{LARGE}/comments_test.parquet"))
+    assert scores.count() == docs.count()
+    assert scores.where(" or ".join(f"{f} is null or {f} not between 0 and 1" for f in FLAGS)).count() == 0
+    same = docs.join(scores, "id").groupBy("clean_text").agg(F.count_distinct("toxic", "threat").alias("n"))
+    assert same.where("n > 1").count() == 0
+
+
+def test_category_without_positives_scores_zero(spark):
+    # Made-up comments, of which only one category ever applies.
+    rows = [(str(i), ["good day", "bad fool"][i % 2], i % 2, *[None] * 5) for i in range(20)]
+    docs = spark.createDataFrame(
+        rows, "id string, clean_text string, " + ", ".join(f"{f} int" for f in FLAGS))
+    features = TC.tfidf_pipeline(64).fit(docs).transform(docs)
+    scores = TC.category_scores(features, TC.fit_categories(features)).collect()
+    assert all((r.toxic > 0.5) == bool(int(r.id) % 2) and r.threat == 0 for r in scores)

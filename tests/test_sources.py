@@ -7,7 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from rowsmith.plans import tabular
+from rowsmith.plans.tickets import write_revenue_hotspots
 from rowsmith.sources import files, sinks
+from rowsmith.sources.files import read_csv, read_heart_csv
 from rowsmith.sources.tables import read_table
 
 
@@ -90,3 +93,50 @@ def test_comments_multiline_round_trip(spark, sf_dir):
     back = files.read_comments_csv(spark, out)
     norm = lambda df: df.select("id", F.coalesce("comment_text", F.lit("")), "toxic")
     assert rows(norm(back), ["id"]) == rows(norm(table), ["id"])
+
+
+def test_csv_typed_by_its_values(spark, tmp_path):
+    # Made-up files.
+    (tmp_path / "a.csv").write_text("id,n,x,t,none\n1, 5 ,1e3,NA,\n+2,,-.5,\"a,b\",NA\n")
+    (tmp_path / "b.csv").write_text("id,n,x,t,none\n-3,99999999999999999999,7,5,\n")
+    table, profile = tabular.load_inferred_csv(spark, str(tmp_path))
+    assert [tuple(r) for r in profile.orderBy("position").collect()] == [
+        (1, "id", "integer", 0, -3.0, 2.0), (2, "n", "integer", 1, 5.0, 1e20),
+        (3, "x", "decimal", 0, -0.5, 1000.0), (4, "t", "text", 1, None, None),
+        (5, "none", "text", 3, None, None)]
+    assert sorted(map(tuple, table.collect())) == [
+        (-3, None, 7.0, "5", None), (1, 5, 1000.0, None, None), (2, None, -0.5, "a,b", None)]
+    one = tmp_path / "whole"
+    table.coalesce(1).write.option("header", True).csv(str(one))
+    again = tabular.load_inferred_csv(spark, str(one))[1].select("column", "data_type")
+    assert dict(map(tuple, again.collect()))["x"] == "decimal"
+
+
+def test_csv_types_from_the_reader_and_heart_files(spark, tmp_path):
+    (tmp_path / "h.csv").write_text("patient_id,male,age\n7,1,NA\n")
+    assert dict(read_csv(spark, str(tmp_path), infer=True).dtypes) == {
+        "patient_id": "int", "male": "int", "age": "string"}
+    row = read_heart_csv(spark, str(tmp_path)).first()
+    assert (row["patient_id"], row["male"], row["age"], row["glucose"]) == (7, "1", "NA", None)
+
+
+def test_hotspots_use_the_cleaned_table_once_it_is_whole(spark, tmp_path):
+    """Without a finished cleaned table the raw tickets are cleaned on the way."""
+    def tickets(street, n):  # made-up tickets
+        return spark.range(n).select(
+            F.col("id").alias("summons_number"), F.lit("P").alias("plate_id"), F.lit("21").alias("violation_code"),
+            F.lit("2024-05-05").alias("issue_date"), F.lit("5").alias("street_code1"), F.lit(street).alias("street_name"))
+
+    raw, cleaned, fines, out = (str(tmp_path / x) for x in ("raw", "cleaned", "fines", "out"))
+    tickets("RAW ST", 3).write.parquet(raw)
+    spark.createDataFrame([("21", "x", "65")], "code string, label string, fine string").write.parquet(fines)
+
+    def top():
+        write_revenue_hotspots(spark, cleaned, raw, fines, out)
+        return [(r.street_name, r.tickets, r.revenue) for r in spark.read.parquet(out).collect()]
+
+    assert top() == [("RAW ST", 3, 195)]
+    tickets("CLEAN ST", 2).write.parquet(cleaned)
+    assert top() == [("CLEAN ST", 2, 130)]
+    (tmp_path / "cleaned" / "_SUCCESS").unlink()
+    assert top() == [("RAW ST", 3, 195)]
