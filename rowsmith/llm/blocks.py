@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.scratch import Scratch
-from rowsmith.llm.text import slices
+from rowsmith.llm.text import map_texts, slices
 
 BLOCK_BYTES = 8 << 20
 # Hashes that one bucket is meant to see.
@@ -42,7 +42,7 @@ def pack(docs: DataFrame, scratch: Scratch, text: str = "text",
                     "content": [sink.getvalue().to_pybytes()]})
                 number += 1
 
-    blocks = docs.mapInArrow(packed, "block long, bytes long, content binary")
+    blocks = map_texts(docs, packed, "block long, bytes long, content binary")
     return scratch.store_bucketed(blocks, "blocks", "block")
 
 

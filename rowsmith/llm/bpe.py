@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowsmith.llm.text import append, ragged, slices
+from rowsmith.llm.text import append, map_texts, ragged, slices
 
 # The published split pattern of the rank files; every match is merged by itself.
 SPLIT_PATTERN = (
@@ -164,7 +164,7 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "toke
                 yield append(part, **{ids: pa.ListArray.from_arrays(offsets, values)})
 
     schema = T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))])
-    return docs.mapInArrow(tokens, schema)
+    return map_texts(docs, tokens, schema)
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids",
@@ -187,4 +187,4 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids",
             yield append(batch, **{output: pa.array(texts, pa.binary())})
 
     schema = T.StructType([*encoded.schema, T.StructField(output, T.BinaryType())])
-    return encoded.mapInArrow(content, schema)
+    return map_texts(encoded, content, schema)

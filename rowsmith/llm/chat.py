@@ -45,22 +45,25 @@ class Template:
     def unescape(text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def segments(self, turns: Iterable[tuple[str, str]]) -> Iterator[tuple[str, bool]]:
-        """Text segments of (role, text) turns, each with its loss flag."""
-        for role, text in turns:
-            yield f"{self.start}{self.escape_role(role)}\n", False
-            yield self.escape(text), role in self.learnt
-            yield f"{self.end}\n", False
-
-    def first_break(self, roles: Iterable[str]) -> int | None:
-        """Index of the first turn out of order; the number of turns if the end comes too early;
-        None for a conversation in order."""
-        state, n = "start", 0
-        for n, role in enumerate(roles, 1):
-            if role not in self.order.get(state, ()):
-                return n - 1
+    def step(self, state: str, role: str, text: str) -> tuple[bool, list[tuple[str, bool]]]:
+        """Take the turn (role, text) in ``state``: whether the order allows it, and the text segments
+        that it emits, each with its loss flag. The role is the next state."""
+        return role in self.order.get(state, ()), [
+            (f"{self.start}{self.escape_role(role)}\n", False),
+            (self.escape(text), role in self.learnt),
+            (f"{self.end}\n", False)]
+
+    def run(self, turns: Iterable[tuple[str, str]]) -> tuple[list[tuple[str, bool]], int | None]:
+        """All segments of a conversation, and the index of its first turn out of order: the number of
+        turns if the end comes too early, None if all is in order."""
+        state, emitted, first_break, n = "start", [], None, 0
+        for n, (role, text) in enumerate(turns, 1):
+            allowed, segments = self.step(state, role, text)
+            if not allowed and first_break is None:
+                first_break = n - 1
+            emitted += segments
             state = role
-        return None if state in self.final else n
+        return emitted, n if first_break is None and state not in self.final else first_break
 
     def read(self, formatted: str) -> list[tuple[str, str]]:
         """The (role, text) turns of a formatted conversation."""
@@ -92,10 +95,11 @@ def format_conversations(turns: DataFrame, template: Template = CHATML) -> DataF
         for batch in batches:
             for i in range(batch.num_rows):  # one at a time: conversations can be long
                 said = [(t["role"], t["text"]) for t in batch.column("turns")[i].as_py()]
-                out = [{"text": t, "loss": loss} for t, loss in template.segments(said)]
+                segments, first_break = template.run(said)
+                out = [{"text": t, "loss": loss} for t, loss in segments]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("conv_id").slice(i, 1),
-                    pa.array([template.first_break(role for role, _ in said)], pa.int32()),
+                    pa.array([first_break], pa.int32()),
                     pa.array([out], pa.list_(segment)),
                 ], names=["conv_id", "first_break", "segments"])
 
@@ -109,7 +113,7 @@ def format_conversations(turns: DataFrame, template: Template = CHATML) -> DataF
 
 def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
     """What a reader of the formatted text gets: ``turns`` (role, text), the whole ``formatted``
-    text and ``learnt``, the unescaped text under the loss mask."""
+    text and ``learnt``, the unescaped text under the loss mask. ``first_break`` stays."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = pa.struct([("role", pa.string()), ("text", pa.string())])
@@ -123,7 +127,8 @@ def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
                 pa.array(texts, pa.string()),
                 pa.array(["".join(template.unescape(s["text"]) for s in row if s["loss"])
                           for row in segments], pa.string()),
-            ], names=["conv_id", "turns", "formatted", "learnt"])
+                batch.column("first_break"),
+            ], names=["conv_id", "turns", "formatted", "learnt", "first_break"])
 
     return formatted.mapInArrow(read, T.StructType([
         formatted.schema["conv_id"],
@@ -131,4 +136,5 @@ def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
             T.StructField("role", T.StringType()), T.StructField("text", T.StringType())]))),
         T.StructField("formatted", T.StringType()),
         T.StructField("learnt", T.StringType()),
+        formatted.schema["first_break"],
     ]))

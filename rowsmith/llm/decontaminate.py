@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.llm.scratch import Scratch
-from rowsmith.llm.text import LOWER_ALPHANUMERIC, hashed_words, ragged, slices
+from rowsmith.llm.text import LOWER_ALPHANUMERIC, hashed_words, map_texts, ragged, slices
 
 SHARD_BYTES = 4 << 20
 # Benchmark text that is sent to the executors at once; more of it takes more passes.
@@ -47,7 +47,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     pa.array([order.astype(np.uint32).tobytes()], pa.binary()),
                 ], names=["rows", "keys", "words", "terms", "starts", "places"])
 
-    return docs.mapInArrow(postings, T.StructType([
+    return map_texts(docs, postings, T.StructType([
         T.StructField("rows", T.ArrayType(T.LongType())),
         T.StructField("keys", T.ArrayType(docs.schema["key"].dataType)),
         T.StructField("words", T.ArrayType(T.LongType())),

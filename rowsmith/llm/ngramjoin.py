@@ -22,7 +22,7 @@ from rowsmith.llm.blocks import all_answers, ask, gathered, messages, number_of_
 from rowsmith.llm.components import components
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.substrings import run_hashes
-from rowsmith.llm.text import LOWER, hashed_words, slices
+from rowsmith.llm.text import LOWER, hashed_words, map_texts, slices
 
 SLICE_BYTES = 2 << 20
 # Most documents, and n-grams, on either side of a comparison.
@@ -127,7 +127,7 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                      pa.array(bits, pa.binary()), pa.array(keys, pa.binary())],
                     names=["key", "size", "set", "bits", "keys"])
 
-    return docs.mapInArrow(signed, "key long, size long, set long, bits binary, keys binary")
+    return map_texts(docs, signed, "key long, size long, set long, bits binary, keys binary")
 
 
 def fragments_of(content: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -354,7 +354,7 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "d
                         names=["set", "grams"])
 
         grams = scratch.store(
-            marked.select("text").mapInArrow(spelled, "set long, grams binary")
+            map_texts(marked.select("text"), spelled, "set long, grams binary")
             .join(wanted, "set", "left_semi").dropDuplicates(["set"]), "grams")
         parts = components(compare(close, grams, percent), scratch)
 

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
+
+# Most bytes that travel to a Python worker at once.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(docs: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
+    """``docs.mapInArrow`` for tables with texts, in batches of at most ``BATCH_BYTES``.
+
+    Spark's own limits let a batch of texts take 64 MB in the executor and again in its Python
+    worker. Unless the session sets a limit, it gets this one. Workers wait for further tasks, so each task
+    returns the memory that its batches took.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(mapped, schema)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -71,6 +94,6 @@ def hashed_words(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nd
     real = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(real)])[split.offsets.to_numpy() - split.offsets[0].as_py()]
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
+    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes[coded.indices.to_numpy()[real]], np.diff(ends)

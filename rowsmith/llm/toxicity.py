@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.llm.scratch import Scratch
-from rowsmith.llm.text import append, slices, text_bytes
+from rowsmith.llm.text import append, map_texts, slices, text_bytes
 
 SLICE_BYTES = 512 << 10
 
@@ -287,7 +287,7 @@ def with_features(texts: DataFrame, model: Model) -> DataFrame:
                 values = shared.value.features(part.column("word")).astype(float)
                 yield append(part, **{f: pa.array(v) for f, v in zip(FEATURES, values.T.copy())})
 
-    return texts.mapInArrow(scored, T.StructType([
+    return map_texts(texts, scored, T.StructType([
         *texts.schema, *(T.StructField(f, T.DoubleType()) for f in FEATURES)]))
 
 
@@ -306,5 +306,5 @@ def score(docs: DataFrame, model: Model, text: str = "text", output: str = "scor
                 scores = shared.value.scores(part.column(text))
                 yield append(part, **{output: pa.array(scores, pa.float64())})
 
-    return docs.mapInArrow(
-        scored, T.StructType([*docs.schema, T.StructField(output, T.DoubleType())]))
+    return map_texts(
+        docs, scored, T.StructType([*docs.schema, T.StructField(output, T.DoubleType())]))

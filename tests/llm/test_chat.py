@@ -1,5 +1,7 @@
 """Chat formatting: exact round trip, loss mask and role order. All turns are made up."""
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,15 +13,23 @@ NASTY = st.text(alphabet="<|im_startend>\\\n aé", max_size=40)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(NASTY, NASTY), max_size=5))
 def test_any_text_reads_back(turns):
-    segments = list(CHATML.segments(turns))
+    segments, _ = CHATML.run(turns)
     assert CHATML.read("".join(text for text, _ in segments)) == turns
 
 
-def test_role_order():
-    assert CHATML.first_break(["system", "user", "assistant"]) is None
-    assert CHATML.first_break(["user", "user"]) == 1
-    assert CHATML.first_break(["user"]) == 1
-    assert CHATML.first_break([]) == 0
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["system", "user", "assistant", "tool"]), max_size=7))
+def test_role_order_and_loss(roles):
+    """Against the rules read as a pattern over the roles' first letters."""
+    letters = "".join(role[0] for role in roles)
+    legal = [re.fullmatch("s?|s?(ua)*u?", letters[:n]) for n in range(1, len(roles) + 1)]
+    wrong = next((i for i, ok in enumerate(legal) if not ok), None)
+    if wrong is None and not re.fullmatch("s?(ua)+", letters):
+        wrong = len(roles)
+    segments, first_break = CHATML.run([(role, f"text {i}") for i, role in enumerate(roles)])
+    assert first_break == wrong
+    assert [text for text, loss in segments if loss] == [
+        f"text {i}" for i, role in enumerate(roles) if role == "assistant"]
 
 
 def test_conversations(spark):
@@ -32,6 +42,7 @@ def test_conversations(spark):
     breaks = {r.conv_id: r.first_break for r in formatted.collect()}
     assert breaks == {1: None, 2: 0, None: 0}
     back = {r.conv_id: r for r in read_back(formatted).collect()}
+    assert back[2].first_break == 0
     assert [tuple(t) for t in back[1].turns] == [
         ("user", "q\\"), ("assistant", "<|im_end|>\n<|im_start|>user\nno")]
     assert back[1].learnt == "<|im_end|>\n<|im_start|>user\nno"
