@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.scratch import Scratch
-from rowsmith.llm.text import map_texts, slices
+from rowsmith.llm.text import map_texts, release_memory, slices
 
 BLOCK_BYTES = 8 << 20
 # Hashes that one bucket is meant to see.
@@ -79,7 +79,9 @@ def ask(sent: DataFrame, answer: Callable[[pa.Table], list[bytes]]) -> DataFrame
     """Answers per block: ``answers`` lists what each bucket replied to it."""
 
     def replies(table: pa.Table) -> pa.Table:
-        return pa.table({"block": table.column("block"), "answer": pa.array(answer(table), pa.binary())})
+        found = pa.array(answer(table), pa.binary())
+        release_memory()
+        return pa.table({"block": table.column("block"), "answer": found})
 
     answered = sent.groupBy("bucket").applyInArrow(replies, "block long, answer binary")
     return (answered.where(F.length("answer") > 0)

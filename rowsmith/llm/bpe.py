@@ -62,6 +62,11 @@ class Vocabulary:
         found = (self.pairs[at] == wanted) & (left >= 0) & (right >= 0)
         return np.where(found, self.pair_ranks[at], NO_PAIR)
 
+    def decode(self, ids: pa.ListScalar) -> bytes:
+        """The bytes that ids stand for; none for null."""
+        token = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int64)
+        return ragged(self.bytes, self.starts[token], self.lengths[token]).tobytes()
+
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of all pieces in one array, and each piece's start and count in it."""
         counts = np.zeros(len(pieces), np.int64)
@@ -136,14 +141,18 @@ def vocabulary(rank_file: bytes) -> Vocabulary:
 
 
 def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
+           pattern: str = SPLIT_PATTERN, exact: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in a new column ``ids``.
 
+    With ``exact``, a column of that name tells whether the ids decode to the text's bytes again; that
+    happens in the same worker, which takes half the memory of decoding in a second one.
+
     ``rank_path`` names a ``.tiktoken`` rank file on the machine that starts the job; its content
     (under 2 MB) goes to the executors. Special tokens are not recognised, so their strings are
-    ordinary text. A null or empty text has no ids. A column already named ``ids`` is replaced.
+    ordinary text. A null or empty text has no ids. Columns already named ``ids`` or ``exact`` are
+    replaced.
     """
-    docs = docs.drop(ids)
+    docs = docs.drop(ids, *([exact] if exact else []))
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +170,16 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "toke
                 code = np.concatenate(codes)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 values = ragged(flat, starts[code], counts[code]).astype(np.int32)
-                yield append(part, **{ids: pa.ListArray.from_arrays(offsets, values)})
-
-    schema = T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+                lists = pa.ListArray.from_arrays(offsets, values)
+                if exact:
+                    same = [known.decode(row) == (value or "").encode()
+                            for row, value in zip(lists, part.column(text).to_pylist())]
+                    yield append(part, **{ids: lists, exact: pa.array(same, pa.bool_())})
+                else:
+                    yield append(part, **{ids: lists})
+
+    schema = T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType())),
+                           *([T.StructField(exact, T.BooleanType())] if exact else [])])
     return map_texts(docs, tokens, schema)
 
 
@@ -179,11 +195,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids",
     def content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(ranks.value)
         for batch in batches:
-            texts = []
-            for row in batch.column(ids):
-                token = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int64)
-                texts.append(
-                    ragged(known.bytes, known.starts[token], known.lengths[token]).tobytes())
+            texts = [known.decode(row) for row in batch.column(ids)]
             yield append(batch, **{output: pa.array(texts, pa.binary())})
 
     schema = T.StructType([*encoded.schema, T.StructField(output, T.BinaryType())])

@@ -22,7 +22,7 @@ from rowsmith.llm.blocks import all_answers, ask, gathered, messages, number_of_
 from rowsmith.llm.components import components
 from rowsmith.llm.scratch import Scratch
 from rowsmith.llm.substrings import run_hashes
-from rowsmith.llm.text import LOWER, hashed_words, map_texts, slices
+from rowsmith.llm.text import LOWER, hashed_words, map_texts, release_memory, slices
 
 SLICE_BYTES = 2 << 20
 # Most documents, and n-grams, on either side of a comparison.
@@ -152,8 +152,8 @@ def send_fragments(blocks: DataFrame, n_buckets: int) -> DataFrame:
                 yield from messages(number.as_py(), n_buckets, distinct, low=low,
                                     several=low < sets[last[:len(first)]])
 
-    return blocks.select("block", "content").mapInArrow(
-        sent, "bucket long, block long, hashes binary, low binary, several binary")
+    return map_texts(
+        blocks.select("block", "content"), sent, "bucket long, block long, hashes binary, low binary, several binary")
 
 
 def find_hubs(table: pa.Table) -> list[bytes]:
@@ -187,7 +187,8 @@ def hub_members(blocks: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pairs[0]), pa.array(pairs[1])], names=["hub", "set"])
 
-    return blocks.select("content", "answers").mapInArrow(members, "hub long, set long").distinct()
+    return map_texts(
+        blocks.select("content", "answers"), members, "hub long, set long").distinct()
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -296,6 +297,7 @@ def candidates(members: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
             kept = may_link(rows.column("size").to_numpy(), rows.column("chunk").to_numpy(),
                             arrays(rows.column("bits"), np.uint8), percent)
             found.append(rows.select(columns).filter(pa.array(kept)))
+        release_memory()
         return pa.concat_tables(found)
 
     return scratch.store(
@@ -309,6 +311,7 @@ def compare(close: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
         for rows in meetings(table):
             found.append(links(rows.column("set").to_numpy(), rows.column("chunk").to_numpy(),
                                arrays(rows.column("grams"), np.uint64), percent))
+        release_memory()
         return pa.table({"a": np.concatenate([f[0] for f in found]),
                          "b": np.concatenate([f[1] for f in found])})
 

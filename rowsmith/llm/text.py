@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,19 +17,27 @@ BATCH_BYTES = 8 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def release_memory() -> None:
+    """Return freed memory to the machine. Python workers live on after their task, and what the C
+    library and Arrow keep for later use would add up over the workers of an executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
     """``docs.mapInArrow`` for tables with texts, in batches of at most ``BATCH_BYTES``.
 
     Spark's own limits let a batch of texts take 64 MB in the executor and again in its Python
-    worker. Unless the session sets a limit, it gets this one. Workers wait for further tasks, so each task
-    returns the memory that its batches took.
+    worker. Unless the session sets a limit, it gets this one.
     """
     conf = docs.sparkSession.conf
     conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(mapped, schema)
 

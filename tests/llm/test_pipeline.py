@@ -34,7 +34,7 @@ def test_each_stage_drops_its_cases_and_keeps_the_rest(spark, tmp_path):
 
 
 def test_every_stage_keeps_columns_of_any_name(spark, tmp_path):
-    names = ["bit", "page", "marked", "bits", "file", "place", "toxicity", "decoded"]
+    names = ["bit", "page", "marked", "bits", "file", "place", "toxicity", "decoded", "token_ids", "exact"]
     texts = ["one text of a few words", "one text of a few words", "another one"]
     where = str(tmp_path)
     spark.createDataFrame([(i, t, *names) for i, t in enumerate(texts)],
