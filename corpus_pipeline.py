@@ -48,12 +48,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``token_ids`` of every document in place of its text, and whether they decode to it."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = free_name(docs, "decoded")
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks, output=decoded)
-    exact = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumn("exact", exact).drop("text", decoded)
+    """Token ids of every document in place of its text, and whether they decode to it: ``token_ids``
+    and ``exact``, with underscores before them if ``docs`` has such columns already."""
+    ids, exact = free_name(docs, "token_ids"), free_name(docs, "exact")
+    return bpe.encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ids=ids, exact=exact).drop("text")
 
 
 STAGES = [
