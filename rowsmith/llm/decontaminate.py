@@ -142,8 +142,8 @@ def search(index: DataFrame, items: list[tuple], size: int, slack: int) -> DataF
                     pa.array([r[2] for r in rows], pa.list_(pa.int64())),
                 ], names=["row", "items", "hit"])
 
-    return index.select("rows", "words", "terms", "starts", "places").mapInArrow(
-        matches, "row long, items array<long>, hit array<long>")
+    return map_texts(
+        index.select("rows", "words", "terms", "starts", "places"), matches, "row long, items array<long>, hit array<long>")
 
 
 def query_blocks(items: DataFrame, max_bytes: int) -> Iterator[list[tuple]]:
@@ -171,7 +171,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, sl
     items without an id are hit, but not listed. Rows with equal or null keys are kept apart.
     """
     with Scratch(docs.sparkSession) as scratch:
-        index = scratch.store(build_index(docs, key, text), "index")
+        index = scratch.store(build_index(docs, key, text), "index", large_rows=True)
         found = None
         for block in query_blocks(benchmark.select("item_id", "text"), query_bytes):
             more = search(index, block, size, slack)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.runtime import cut_lineage, work_path
 
+LARGE_ROWS = {"parquet.block.row.count.limit": "1"}
+
 
 class Scratch:
     """A new folder below ``spark.checkpoint.dir`` that lives as long as the ``with`` block.
@@ -36,17 +38,22 @@ class Scratch:
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and read it back, which also fixes its rows."""
-        df.write.parquet(self.folder(name))
+    def store(self, df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Write ``df`` as Parquet and read it back, which also fixes its rows.
+
+        Spark writes and reads the rows of a row group together. With ``large_rows``, for rows of
+        megabytes, each is a row group of its own, so that a task holds one at a time.
+        """
+        df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(self.folder(name))
         return self.spark.read.schema(df.schema).parquet(self.folder(name))
 
     def store_bucketed(self, df: DataFrame, name: str, column: str) -> DataFrame:
-        """Like :meth:`store`, laid out so that joins on ``column`` leave these rows in place."""
+        """Like :meth:`store` for large rows, laid out so that joins on ``column`` leave these rows
+        in place."""
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         table = f"scratch_{self.name}_{name}"
         self.tables.append(table)
-        (df.write.format("parquet").bucketBy(buckets, column).sortBy(column)
+        (df.write.format("parquet").options(**LARGE_ROWS).bucketBy(buckets, column).sortBy(column)
          .option("path", self.folder(name)).saveAsTable(table))
         return self.spark.table(table)
 
