@@ -102,6 +102,17 @@ def spelling_review(raw: DataFrame, col: str, mapping: dict, raw_name: str, std_
     )
 
 
+def color_review_by_year(raw: DataFrame, rules: CleaningRules = FULL_RULES) -> DataFrame:
+    """Per issue year of all tickets: how many name a colour, and how many of these spell it in another
+    way than the standard one. Case and padding are no corrections."""
+    key = raw_key("vehicle_color")
+    counts = raw.groupBy(rules.issue_year().alias("issue_year")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count(key).alias("colored"),
+        F.count_if(key != standardize("vehicle_color", rules.colors)).alias("corrected"))
+    return counts.withColumn(
+        "corrected_pct", F.try_divide(100.0 * F.col("corrected"), F.col("colored")))
+
+
 def hour_of_day_table(raw: DataFrame) -> DataFrame:
     """Strict and lenient hour for every ticket."""
     return raw.select(

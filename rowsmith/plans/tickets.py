@@ -171,6 +171,11 @@ def hotspot_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.hotspot_concentration(_priced(spark, tables_dir))
 
 
+def ticket_color_review_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colour spelling corrections per issue year, to see whether data entry improves."""
+    return TK.color_review_by_year(read_table(spark, tables_dir, "parking_tickets"))
+
+
 def street_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw street code and name with the standard location that it stands for."""
     return TK.standard_streets(read_table(spark, tables_dir, "parking_tickets"))
@@ -382,6 +387,18 @@ SELECT vehicle_color AS raw_color, {_std('vehicle_color', 'colors')} AS standard
        count(*)::BIGINT AS tickets
 FROM parking_tickets GROUP BY vehicle_color
 """
+TICKET_COLOR_REVIEW_BY_YEAR_SQL = f"""
+WITH colors(k, v) AS (VALUES {_values(COLOR_MAP)}),
+t AS (
+  SELECT {_year_strict('issue_date')} AS issue_year, {_std('vehicle_color', 'colors')} AS standard,
+         nullif(upper(trim(vehicle_color, {_WS})), '') AS raw
+  FROM parking_tickets
+)
+SELECT issue_year, count(*)::BIGINT AS tickets, count(raw)::BIGINT AS colored,
+       count_if(raw <> standard)::BIGINT AS corrected,
+       CASE WHEN count(raw) > 0 THEN 100.0 * count_if(raw <> standard) / count(raw) END AS corrected_pct
+FROM t GROUP BY issue_year
+"""
 TICKET_STATE_STANDARDIZE_SQL = f"""
 WITH states(k, v) AS (VALUES {_values(STATE_MAP)})
 SELECT registration_state AS raw_state, {_std('registration_state', 'states')} AS standard_state,
