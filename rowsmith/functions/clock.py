@@ -82,6 +82,16 @@ def in_years(year: Column, years: tuple[str, ...] = ("2024", "2025")) -> Column:
     return F.coalesce(year.isin(*years), F.lit(False))
 
 
+def issue_day(c: Column | str) -> Column:
+    """Date of an issue date written MM/DD/YYYY or YYYY-MM-DD (months and days of one or two digits)
+    or YYYYMMDD; null for any other text and for impossible dates."""
+    s = strip(col_of(c))
+    ok = s.rlike(r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{8})$")
+    iso = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2")
+    iso = F.regexp_replace(iso, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+    return F.when(ok, iso.try_cast("date"))
+
+
 # Accepted event time layouts: ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS``,
 # ``MM/DD/YYYY HH:MM:SS`` and ``MM/DD/YYYY HH:MM``, each field with one or two digits.
 ISO_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:\s+|T)([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import wall_seconds
 from ..runtime import attach_row, broadcast_if_small
+from .sessions import CART_TYPES
 
 DAY_SECONDS = 86400
 
@@ -100,3 +101,17 @@ def retention(events: DataFrame) -> DataFrame:
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"),
         "cohort_users", "active_users",
         (100.0 * F.col("active_users") / F.col("cohort_users")).alias("retention_pct"))
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """What is still in each user's cart, with time and price of the last time it was put there.
+
+    The last cart, removal or purchase event of a user and product decides. Finding it is a running
+    maximum, so repeated deliveries need no extra shuffle and busy users are reduced before this one.
+    """
+    in_cart = F.col("event_type").isin(*CART_TYPES)
+    moves = events.where(F.col("product_id").isNotNull()
+                         & (in_cart | F.col("event_type").isin("remove_from_cart", "purchase")))
+    last = F.max(F.struct("ts", "event_id", in_cart.alias("in_cart"), "price"))
+    return moves.groupBy("user_id", "product_id").agg(last.alias("last")).where("last.in_cart").select(
+        "user_id", "product_id", F.col("last.ts").alias("added_at"), "last.price")

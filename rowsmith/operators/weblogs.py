@@ -45,6 +45,25 @@ def utc_time(seconds: Column) -> Column:
     return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
+def _find_requests(raw: DataFrame, explode, *also: Column) -> DataFrame:
+    """Stripped lines with the text from the end of the time to the status as ``request``.
+
+    It is searched once, as rows of its own cannot be computed again by later filters. Lines without
+    one are left out by ``explode`` and kept by ``explode_outer``. ``also`` are further columns of ``raw``.
+    """
+    found = F.slice(F.regexp_extract_all("line", F.lit(REQUEST), F.lit(0)), 1, 1)
+    return raw.select("log_file", "line_no", strip("line").alias("line"), *also).select(
+        "*", explode(found).alias("request"))
+
+
+def _before_request() -> Column:
+    return F.left("line", F.instr("line", F.col("request")) - 1)
+
+
+def _first_word(text: Column) -> Column:
+    return F.substring_index(F.translate(text, "\t\n\x0b\f\r", "     "), " ", 1)
+
+
 def parse_access_log(
     raw: DataFrame, dedupe: bool = True, with_date: bool = False, with_time: bool = False,
     ipv6: bool = False,
@@ -55,11 +74,7 @@ def parse_access_log(
     With ``dedupe`` a line shipped twice (same ``log_file`` and ``line_no``) counts once; the shuffle
     for it carries only the parsed columns.
     """
-    # The request is searched once, as rows of its own cannot be computed again by later filters.
-    found = F.slice(F.regexp_extract_all("line", F.lit(REQUEST), F.lit(0)), 1, 1)
-    placed = raw.select("log_file", "line_no", strip("line").alias("line")).select(
-        "*", F.explode(found).alias("request"))
-    before = F.left("line", F.instr("line", F.col("request")) - 1)
+    placed, before = _find_requests(raw, F.explode), _before_request()
     client = before.rlike(IPV4_CLIENT)
     if ipv6:
         client = client | before.rlike(IPV6_CLIENT)
@@ -68,7 +83,7 @@ def parse_access_log(
     parsed = placed.where(client & before.contains("[")).select(
         "log_file",
         "line_no",
-        F.substring_index(F.translate(before, "\t\n\x0b\f\r", "     "), " ", 1).alias("ip"),
+        _first_word(before).alias("ip"),
         F.regexp_extract(ts, HOUR_IN_TIME, 1).alias("_hour"),
         F.ltrim(part[1], F.lit('"')).alias("method"),
         part[2].alias("path"),
@@ -271,3 +286,49 @@ def intrusion_incidents(parsed: DataFrame, gap_seconds: int = 1800,
     return found.select("client", utc_time(F.col("first")).alias("visit_start"),
                         utc_time(F.col("last")).alias("visit_end"), "requests", "errors", "sensitive",
                         score.cast("bigint").alias("score"), "probed_paths", "served")
+
+
+def sort_lines(raw: DataFrame) -> DataFrame:
+    """Every line once, either as a request or with the reason why it is none.
+
+    ``copies`` is how often the line came. Requests of IPv4 and IPv6 clients have ``ts`` (UTC), its
+    ``day``, ``client`` in lower case, ``method``, ``path`` and ``status``. All other lines have a
+    ``reason`` and their ``text``, which requests don't carry through the shuffle.
+    """
+    before = _before_request()
+    time = F.substring_index(before, "[", -1)
+    part = F.split("request", r"\s+")
+    read = _find_requests(raw, F.explode_outer, F.col("line").alias("text")).select(
+        "log_file", "line_no", "text", "request", F.unix_seconds(log_time(time)).alias("at"),
+        (before.rlike(IPV4_CLIENT) | before.rlike(IPV6_CLIENT)).alias("has_client"),
+        (before.contains("[") & time.rlike(HOUR_IN_TIME)).alias("has_time"),
+        F.lower(_first_word(before)).alias("client"))
+    reason = (F.when(F.col("request").isNull(), "no request and status after a bracketed time")
+              .when(~F.col("has_client"), "no client address")
+              .when(~F.col("has_time"), "no bracketed time")
+              .when(F.col("at").isNull(), "impossible time"))
+    sorted_out = read.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    ts = utc_time(F.col("at"))
+    values = {
+        "ts": ts, "client": F.col("client"), "method": F.ltrim(part[1], F.lit('"')), "path": part[2],
+        "status": F.btrim(part[4], F.lit('"')).cast("int")}
+    lines = sorted_out.select(
+        "log_file", "line_no", "reason", *[F.when(good, v).alias(c) for c, v in values.items()],
+        F.when(~good, F.col("text")).alias("text"))
+    return lines.groupBy("log_file", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ("reason", *values, "text")],
+    ).withColumn("day", F.to_date("ts"))
+
+
+def delivery_report(lines: DataFrame) -> DataFrame:
+    """Per log file, from ``sort_lines``: what arrived, what is missing up to its highest line
+    number, and what was loaded or rejected."""
+    numbered = F.count_if(F.col("line_no") >= 1)
+    return lines.groupBy("log_file").agg(
+        F.sum("copies").alias("rows_received"), F.count(F.lit(1)).alias("lines"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - numbered).alias("missing_lines"),
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

@@ -38,6 +38,11 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.retention(_events(spark, tables_dir))
 
 
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers put in the cart and neither bought nor took out, for reminder mails."""
+    return J.abandoned_carts(_events(spark, tables_dir))
+
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = _DEFAULT_SESSIONS + """,
 bought AS (
   SELECT DISTINCT user_id, session_num, product_id AS p FROM n
@@ -84,3 +89,14 @@ SELECT cohort_week, (date_diff('day', cohort_week, week) // 7)::INTEGER AS weeks
 FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
 GROUP BY cohort_week, week
 """
+
+ABANDONED_CARTS_SQL = _DEFAULT_SESSIONS + """,
+moves AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, product_id ORDER BY ts DESC, event_id DESC) AS back
+  FROM clean
+  WHERE product_id IS NOT NULL
+    AND event_type IN ('cart', 'add_to_cart', 'addtocart', 'remove_from_cart', 'purchase')
+)
+SELECT user_id, product_id, ts AS added_at, price
+FROM moves WHERE back = 1 AND event_type NOT IN ('remove_from_cart', 'purchase')
+"""

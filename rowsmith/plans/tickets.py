@@ -7,9 +7,13 @@ tables from ``tables_dir``. The ``*_SQL`` constants state the same results in Du
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.standardize import COLOR_MAP, COLOR_MAP_KEEP_R, STATE_MAP, STATE_MAP_DATAFRAME_RULES
+from ..operators import forecast as FC
 from ..operators import tickets as TK
 from ..runtime import cut_lineage, work_path_for
 from ..sources.sinks import path_exists, write_parquet
@@ -66,6 +70,33 @@ def ticket_color_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+FORECAST_SCHEMA = "precinct string, day date, tickets bigint, forecast double"
+
+
+def write_precinct_forecast(
+    spark: SparkSession, ticket_path: str, output_dir: str, days: int = 28
+) -> DataFrame:
+    """Job: write each precinct's expected tickets for the ``days`` days after the latest ticket to
+    ``output_dir``/forecast. Returns the proof: the latest ``days`` days as they would have been
+    forecast before them, beside the tickets that came."""
+    counts = f"{output_dir}/daily"
+    write_parquet(FC.daily_tickets(TK.required_and_years_only(
+        read_parquet(spark, ticket_path, PARKING_TICKETS))), counts)
+    daily = spark.read.parquet(counts)
+    latest = daily.agg(F.max("day")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    ahead = FC.forecast_days(daily, latest + timedelta(days=1), days)
+    write_parquet(ahead.drop("tickets"), f"{output_dir}/forecast")
+    return FC.forecast_days(daily, latest - timedelta(days=days - 1), days)
+
+
+def precinct_ticket_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and actual tickets of every precinct on each of the latest 28 days."""
+    return write_precinct_forecast(spark, f"{tables_dir}/parking_tickets.parquet",
+                                   work_path_for(spark, "precinct_ticket_forecast", tables_dir))
+
+
 def ticket_state_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw state spelling with its standard code and ticket count."""
     return TK.spelling_review(

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..operators import weblogs as W
 from ..runtime import cut_lineage, work_path_for
 from ..sources.files import read_log_files
-from ..sources.sinks import read_delimited, write_delimited
+from ..sources.sinks import append_new, read_delimited, write_delimited, write_parquet
 from ..sources.tables import read_parquet, read_table, ACCESS_LOG
 
 
@@ -149,6 +149,27 @@ def client_scores_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_logs(spark: SparkSession, raw: DataFrame, output_dir: str) -> DataFrame:
+    """Job: add raw log lines to the table ``output_dir``/requests, split by UTC day, and the lines
+    that are no requests to ``output_dir``/rejected. Lines that are there already, from an earlier or
+    an interrupted run, are not added again. Returns the delivery report of ``raw`` per file."""
+    staged = f"{output_dir}/staged"
+    write_parquet(W.sort_lines(raw), staged)
+    lines = spark.read.parquet(staged)
+    keys = ["log_file", "line_no"]
+    append_new(lines.where("reason is null").drop("reason", "text", "copies"),
+               f"{output_dir}/requests", keys, partition_by="day")
+    append_new(lines.where("reason is not null").select(*keys, "text", "reason"),
+               f"{output_dir}/rejected", keys)
+    return W.delivery_report(lines)
+
+
+def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the log lines into the request table and report per file whether it arrived whole."""
+    return ingest_logs(spark, read_table(spark, tables_dir, "access_log"),
+                       work_path_for(spark, "access_log_ingest", tables_dir))
+
+
 # DuckDB statement of the parsed-request table, shared by the statements below.
 _PARSED_SQL = r"""
 WITH raw AS (SELECT DISTINCT log_file, line_no, line FROM access_log),
@@ -263,3 +284,22 @@ SELECT client, min(ts) AS visit_start, max(ts) AS visit_end, count(*)::BIGINT AS
        count_if(sensitive AND status BETWEEN 200 AND 299)::BIGINT AS served
 FROM visits GROUP BY client, visit HAVING count_if(sensitive) > 0
 """
+
+ACCESS_LOG_INGEST_SQL = _PARSED_SQL + """,
+good AS (
+  SELECT log_file, line_no, try_strptime(ts, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS ts
+  FROM clients
+  WHERE regexp_extract(ts, '^[^:]*:([0-9]{2})', 1) <> ''
+    AND (regexp_matches(ip, '^[0-9]{1,3}([.][0-9]{1,3}){3}$')
+         OR (regexp_matches(ip, '^[0-9a-fA-F.:]+$') AND len(ip) - len(replace(ip, ':', '')) >= 2))
+),
+loaded AS (SELECT log_file, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
+           FROM good WHERE ts IS NOT NULL GROUP BY log_file)
+SELECT a.log_file, count(*)::BIGINT AS rows_received, count(DISTINCT line_no)::BIGINT AS lines,
+       (max(line_no) - count(DISTINCT line_no))::BIGINT AS missing_lines,
+       coalesce(any_value(l.n), 0)::BIGINT AS loaded,
+       (count(DISTINCT line_no) - coalesce(any_value(l.n), 0))::BIGINT AS rejected,
+       any_value(l.first_ts) AS first_ts, any_value(l.last_ts) AS last_ts
+FROM access_log a LEFT JOIN loaded l ON a.log_file IS NOT DISTINCT FROM l.log_file
+GROUP BY a.log_file
+"""

@@ -1,8 +1,9 @@
-"""Writers for job outputs. Every writer replaces earlier output at the same path."""
+"""Writers for job outputs. Every writer but ``append_new`` replaces earlier output at the same path."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -14,6 +15,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Add the rows of ``df`` whose ``keys`` the Parquet table at ``path`` does not hold yet.
+
+    ``keys`` are unique within ``df`` and never null. With ``partition_by`` the table has a folder for
+    each value, only folders of values that ``df`` holds are read, and large ones get several files.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.schema(df.schema).parquet(path)
+        if partition_by:
+            first, last = df.agg(F.min(partition_by), F.max(partition_by)).first()
+            known = known.where(F.col(partition_by).between(first, last))
+        df = df.join(known.select(keys), keys, "left_anti")
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    writer = df.write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write ``df`` as CSV or TSV text, replacing earlier output.
 

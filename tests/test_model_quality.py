@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from rowsmith.operators import textclass as TC
-from rowsmith.plans import comments, segmentation, tabular
+from rowsmith.operators import tabular as TB
+from rowsmith.plans import comments, segmentation, tabular, tickets
 from rowsmith.sources.tables import FLAGS
 
 LARGE = data_dir("sf0.1")
@@ -67,3 +69,40 @@ def test_category_without_positives_scores_zero(spark):
     features = TC.tfidf_pipeline(64).fit(docs).transform(docs)
     scores = TC.category_scores(features, TC.fit_categories(features)).collect()
     assert all((r.toxic > 0.5) == bool(int(r.id) % 2) and r.threat == 0 for r in scores)
+
+
+@needs_large
+def test_ticket_forecast_beats_the_month_before(spark):
+    rows = tickets.precinct_ticket_forecast(spark, LARGE).collect()
+    first = min(r.day for r in rows)
+    daily = {(r.precinct, r.day): r.tickets for r in spark.read.parquet(
+        tickets.work_path_for(spark, "precinct_ticket_forecast", LARGE) + "/daily").collect()}
+    naive = [(daily.get((r.precinct, r.day - timedelta(days=28)), 0) - r.tickets) ** 2 for r in rows]
+    assert (max(r.day for r in rows) - first).days == 27
+    assert sum((r.forecast - r.tickets) ** 2 for r in rows) <= 0.7 * sum(naive)
+
+
+@needs_large
+def test_patient_risk_ranks_and_is_calibrated(spark):
+    labels = TB.labelled_measurements(spark.read.parquet(f"{LARGE}/heart_study.parquet"))
+    scores = tabular.patient_risk_scores(spark, LARGE)
+    rows = scores.join(labels.select("patient_id", "label"), "patient_id").toPandas()
+    assert len(rows) == labels.count() and rows.risk.between(0, 1).all()
+    rows = rows.dropna(subset=["label"])
+    ranks, ill = rows.risk.rank(), rows.label == 1
+    auc = (ranks[ill].sum() - ill.sum() * (ill.sum() + 1) / 2) / (ill.sum() * (~ill).sum())
+    assert auc >= 0.75 and abs(rows.risk.mean() - ill.mean()) <= 0.03
+
+
+def test_nobodys_own_outcome_changes_their_risk(spark, tmp_path):
+    heart = spark.read.parquet(f"{data_dir('sf0.001')}/heart_study.parquet")
+    label, own = F.col("ten_year_chd"), F.col("patient_id") == 7
+    risks = []
+    for name, changed in (("a", F.when(own, "0").otherwise(label)), ("b", F.when(own, "1").otherwise(label)),
+                          ("c", F.lit("NA"))):
+        table = heart.withColumn("ten_year_chd", changed)
+        tabular.write_patient_risk(spark, table, f"{tmp_path}/{name}")
+        scores = spark.read.parquet(f"{tmp_path}/{name}/scores")
+        assert scores.count() == heart.count() and scores.where("risk is null").count() == 0
+        risks.append(scores.where("patient_id = 7").first().risk)
+    assert risks[0] == risks[1] and risks[2] == 0.5

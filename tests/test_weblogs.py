@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowsmith.operators import weblogs as W
+from rowsmith.plans import weblogs
 
 
 def _raw(spark, lines):
@@ -133,3 +134,28 @@ def test_incidents_cross_midnight_zones_and_slots(spark):
     assert rows == [
         ("2001:db8::1", "2026-03-01 23:50:00", "2026-03-02 00:20:00", "3", "1", "2", "26", "1", "1"),
         ("2001:db8::1", "2026-03-02 00:50:01", "2026-03-02 00:50:01", "1", "1", "1", "14", "1", "0")]
+
+
+def test_loading_lines_again_leaves_none_twice(spark, tmp_path):
+    lines = [line("10.0.0.7", "/", "200"), "  no request ", line("2001:DB8::1", "/admin", "404"),
+             line("10.0.0.7", "/", "200").replace("/Mar/", "/Foo/"),
+             line("10.0.0.7", "/late", "200", hour="23").replace("+0000", "-0200")]
+    raw = _raw(spark, lines).where("line_no <> 5")
+    for arrived in (raw.where("line_no < 3"), raw.union(raw), _raw(spark, lines), raw.limit(0)):
+        report = weblogs.ingest_logs(spark, arrived, str(tmp_path)).collect()
+    assert report == []
+    found = spark.read.parquet(f"{tmp_path}/requests").orderBy("line_no").collect()
+    assert [(r.line_no, r.client, r.path, str(r.day)) for r in found] == [
+        (1, "10.0.0.7", "/", "2026-03-09"), (3, "2001:db8::1", "/admin", "2026-03-09"),
+        (5, "10.0.0.7", "/late", "2026-03-10")]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").orderBy("line_no").collect()
+    assert [(r.line_no, r.text, r.reason) for r in rejected] == [
+        (2, lines[1], "no request and status after a bracketed time"), (4, lines[3], "impossible time")]
+
+
+def test_delivery_report_counts_copies_and_gaps(spark):
+    row = line("10.0.0.7", "/", "200")
+    raw = spark.createDataFrame([("a", n, row) for n in (1, 2, 2, 5)] + [("b", 1, "x")],
+                                "log_file string, line_no bigint, line string")
+    report = {r.log_file: tuple(r)[1:6] for r in W.delivery_report(W.sort_lines(raw)).collect()}
+    assert report == {"a": (4, 3, 2, 3, 0), "b": (1, 1, 0, 0, 1)}
