@@ -35,6 +35,19 @@ def test_client_scores_restart_and_redelivery(spark):
     assert rows == [(14, "10.0.0.1", 3, 2, 1, 19)]
 
 
+def batches_written(folder):
+    return [name for name in os.listdir(folder) if name.startswith("batch_id=")]
+
+
+def test_scores_take_small_log_files_together(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    for i in range(3):
+        _land(spark, [("a.log", i, line("10.0.0.1", "/", "200"))], ACCESS_LOG, f"{base}/landing")
+    jobs.run_client_scores(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out")
+    assert [r["requests"] for r in jobs.client_scores_table(spark, f"{base}/out").collect()] == [3]
+    assert len(batches_written(f"{base}/out")) == 1
+
+
 def test_sessions_absorb_late_and_repeated_events(spark):
     def ev(i, ts, etype="view"):
         return (i, "u1", ts, None, etype, None, None, "2.0", "mobile", "direct")
