@@ -8,7 +8,7 @@ import tempfile
 
 from rowsmith.operators import sessions as SS
 from rowsmith.plans import streams
-from rowsmith.sources.tables import ACCESS_LOG, CLICK_EVENTS
+from rowsmith.sources.tables import ACCESS_LOG, CLICK_EVENTS, PARKING_TICKETS
 from rowsmith.streaming import jobs
 from rowsmith.streaming.upsert import KeyedChangeLog
 
@@ -48,6 +48,19 @@ def test_scores_take_small_log_files_together(spark):
     assert len(batches_written(f"{base}/out")) == 1
 
 
+def test_hourly_counts_take_small_ticket_files_together(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    made_up = {"summons_number": 1, "plate_id": "AAA1", "registration_state": "NY", "issue_date": "03/09/2024",
+               "violation_code": "21", "violation_time": "0205P", "street_name": "MAIN ST",
+               "vehicle_color": "BLUE", "violation_county": "NY"}
+    for i in range(3):
+        ticket = [made_up.get(c) for c in PARKING_TICKETS.fieldNames()]
+        _land(spark, [(i, *ticket[1:])], PARKING_TICKETS, f"{base}/landing")
+    jobs.run_ticket_hourly_counts(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out")
+    assert [tuple(r) for r in jobs.ticket_hourly_counts_table(spark, f"{base}/out").collect()] == [(14, 3)]
+    assert len(batches_written(f"{base}/out")) == 1
+
+
 def test_sessions_absorb_late_and_repeated_events(spark):
     def ev(i, ts, etype="view"):
         return (i, "u1", ts, None, etype, None, None, "2.0", "mobile", "direct")
