@@ -112,6 +112,12 @@ def time_bucket(ts: Column, bucket_minutes: int) -> Column:
     return F.floor((F.hour(ts) * 60 + F.minute(ts)) / bucket_minutes).cast("int")
 
 
+def bucketed_events(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """What sessions need to know of each event, with its ``day`` and time bucket."""
+    return events.select(*SESSION_COLUMNS).withColumns(
+        {"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
+
+
 def partial_sessions(
     events: DataFrame, rules: SessionRules = DEFAULT_RULES, bucket_minutes: int = 60
 ) -> DataFrame:
@@ -122,16 +128,20 @@ def partial_sessions(
     (user, day, bucket), and deduplication by event id, the gap window and this aggregate all
     reuse that partitioning.
     """
-    gap = rules.gap_seconds
-    ev = events.select(*SESSION_COLUMNS).withColumns({"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
     keys = PARTIAL_KEYS
     # Repeated deliveries are identical rows: ``distinct`` removes them with map-side partial
     # aggregation before any shuffle, so even an event delivered many times never piles up
     # in one task. The per-bucket pass then removes any copy that differs outside the key.
-    ev = ev.distinct().repartition(*keys).dropDuplicates([*keys, "event_id"])
+    ev = bucketed_events(events, bucket_minutes).distinct().repartition(*keys)
+    return cut_sessions(ev.dropDuplicates([*keys, "event_id"]), rules)
+
+
+def cut_sessions(ev: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """Partial sessions of ``bucketed_events`` that hold each event once."""
+    keys = PARTIAL_KEYS
     w = Window.partitionBy(*keys).orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
-    starts = prev.isNull() | (seconds_between(prev, F.col("ts")) > gap)
+    starts = prev.isNull() | (seconds_between(prev, F.col("ts")) > rules.gap_seconds)
     ev = ev.withColumn("_start", starts.cast("int")).withColumn(
         "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
@@ -158,16 +168,18 @@ def partial_sessions(
 def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Whole sessions from partial sessions.
 
-    A partial session continues the user's previous one when both lie on the same day within the
-    gap. Those of one bucket are further apart than the gap, so a user has at most (days x
-    buckets per day x bucket length / gap) of them, however many events there are, and one window
-    per user stays small. The merge reuses its partitioning.
+    A partial session continues the user's earlier ones when it starts on the same day as the latest
+    of them ended, within the gap. They may overlap, as those built from separate deliveries do. Those
+    of one bucket and delivery are further apart than the gap, so a user has at most (days x buckets
+    per day x bucket length / gap) of them per delivery, however many events there are, and one
+    window per user stays small. The merge reuses its partitioning.
     """
     w = Window.partitionBy("user_id").orderBy("start_time")
-    continues = (F.lag("day").over(w) == F.col("day")) & (
-        seconds_between(F.lag("end_time").over(w), F.col("start_time")) <= rules.gap_seconds)
+    ended = F.max("end_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.to_date("_ended") == F.col("day")) & (
+        seconds_between(F.col("_ended"), F.col("start_time")) <= rules.gap_seconds)
     starts = F.when(continues, 0).otherwise(1)
-    numbered = partial.withColumn("_start", starts).withColumn(
+    numbered = partial.withColumn("_ended", ended).withColumn("_start", starts).withColumn(
         "session_num",
         F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
 

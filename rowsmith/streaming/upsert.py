@@ -3,7 +3,7 @@
 Micro-batch ``n`` writes its rows to ``<path>/batch_id=<n>``, replacing that folder, so a
 batch that Spark re-runs after a restart overwrites its own earlier attempt instead of adding
 to it. Readers merge on read: the current table holds, for every key group, the rows of the
-latest batch that wrote that group.
+latest batch that wrote that group. Tables without keys hold the rows of all batches.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ class KeyedChangeLog:
     Every ``compact_every`` batches the merged table is written as a snapshot under
     ``_base/upto=<n>``; readers take the newest snapshot plus the batch folders after it, which
     the file index prunes by ``batch_id``, so reads do not grow with the length of the stream.
-    Folders starting with ``_`` are invisible to the batch-folder scan.
+    Folders starting with ``_`` are invisible to the batch-folder scan. Without keys the table grows
+    with the stream, so it is written again only after twice as many batches as the last time.
     """
 
     def __init__(self, path: str, keys: list[str], compact_every: int = 50):
@@ -33,10 +34,14 @@ class KeyedChangeLog:
 
     def write(self, rows: DataFrame, batch_id: int, schema: T.StructType | None = None) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-        if schema is not None and self.compact_every and batch_id > 0 \
-                and batch_id % self.compact_every == 0:
+        if schema is not None and self._snapshot_due(batch_id):
             self.compact(rows.sparkSession, schema, batch_id)
 
+    def _snapshot_due(self, batch_id: int) -> bool:
+        if not self.compact_every or batch_id <= 0 or batch_id % self.compact_every:
+            return False
+        return bool(self.keys) or (batch_id // self.compact_every).bit_count() == 1
+
     def _snapshots(self, spark: SparkSession) -> list[int]:
         base = f"{self.path}/_base"
         if not path_exists(spark, base):
@@ -72,6 +77,8 @@ class KeyedChangeLog:
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
+        if not self.keys:
+            return merged.select(*names)
         newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
         return merged.withColumn("_newest", newest).filter(
             F.col(BATCH) == F.col("_newest")

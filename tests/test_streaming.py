@@ -4,6 +4,7 @@ compaction of the result tables."""
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 from rowsmith.operators import sessions as SS
@@ -85,6 +86,44 @@ def test_sessions_absorb_late_and_repeated_events(spark):
     assert got == want == [(1, 3, True), (2, 1, False), (3, 1, False)]
 
 
+def test_each_batch_of_sessions_writes_its_new_events_only(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    # made-up events: one user, one hour, the second of them delivered again last
+    for i, minute in enumerate((10, 50, 30, 50)):
+        event = (minute, "u1", f"2024-01-01 10:{minute}:00", None, "view", None, None, "2.0", "mobile", "direct")
+        _land(spark, [event], CLICK_EVENTS, f"{base}/landing")
+        jobs.run_sessions(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out")
+        written = spark.read.parquet(f"{base}/out/partial_sessions/batch_id={i}")
+        assert [r["event_count"] for r in written.collect()] == ([1] if i < 3 else [])
+    assert [r["event_count"] for r in jobs.sessions_table(spark, f"{base}/out").collect()] == [3]
+
+
+def test_sessions_from_overlapping_batches(spark):
+    rng = random.Random(5)
+    base = tempfile.mkdtemp(prefix="stream-")
+    # made-up events of three users over two days, dealt over the files at random, some of them twice
+    events = [(i, f"u{rng.randrange(3)}", f"2024-01-0{rng.randint(1, 2)} {rng.randrange(24)}:{rng.randrange(60)}:00",
+               None, rng.choice(["view", "purchase"]), None, None, "2.0", rng.choice(["mobile", "desktop"]), "direct")
+              for i in range(150)]
+    events += rng.sample(events, 30)
+    rng.shuffle(events)
+    for i in range(4):
+        _land(spark, events[i::4], CLICK_EVENTS, f"{base}/landing")
+    jobs.run_sessions(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out", files_per_batch=1)
+    assert len(batches_written(f"{base}/out/partial_sessions")) == 4
+    want = SS.sessionize(SS.typed_events(spark.createDataFrame(events, CLICK_EVENTS)))
+    assert sorted(jobs.sessions_table(spark, f"{base}/out").collect()) == sorted(want.collect())
+
+
+def test_rows_without_keys_all_stay(spark):
+    rows = spark.range(1)
+    log = KeyedChangeLog(tempfile.mkdtemp(prefix="log-") + "/t", [], compact_every=1)
+    for batch in range(4):
+        log.write(rows, batch, rows.schema)
+    assert log.current(spark, rows.schema).count() == 4
+    assert log._snapshots(spark) == [1, 2]
+
+
 def test_streams_of_an_empty_table(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     for name, schema in (("access_log", ACCESS_LOG), ("click_events", CLICK_EVENTS)):
