@@ -115,6 +115,19 @@ def test_sessions_from_overlapping_batches(spark):
     assert sorted(jobs.sessions_table(spark, f"{base}/out").collect()) == sorted(want.collect())
 
 
+def test_conversion_by_device_takes_small_event_files_together(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    rules = SS.SessionRules.dataframe_rules()
+    # made-up events of one user, of which the last is a purchase
+    for i, kind in enumerate(("view", "cart", "purchase")):
+        event = (i, "u1", f"2024-01-01 10:0{i}:00", None, kind, None, None, "2.0", "mobile", "direct")
+        _land(spark, [event], CLICK_EVENTS, f"{base}/landing")
+    jobs.run_sessions(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out", rules)
+    found = jobs.conversion_by_device_table(spark, f"{base}/out", rules).collect()
+    assert [tuple(r) for r in found] == [("mobile", 1, 1, 100.0)]
+    assert len(batches_written(f"{base}/out/partial_sessions")) == 1
+
+
 def test_rows_without_keys_all_stay(spark):
     rows = spark.range(1)
     log = KeyedChangeLog(tempfile.mkdtemp(prefix="log-") + "/t", [], compact_every=1)
