@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import segmentation as SG
 from ..operators import sessions as SS
-from ..runtime import broadcast_if_small, work_path_for
+from ..runtime import broadcast_if_small, cut_lineage, work_path_for
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
 from .sessions import (
@@ -146,7 +146,8 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_library_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means clusters of RFM points with Spark ML's initialisation (seed 42)."""
-    return SG.kmeans_library(_points(spark, tables_dir))
+    # Stored once for training and assignment, in the partitions that the initialisation depends on.
+    return SG.kmeans_library(cut_lineage(_points(spark, tables_dir)))
 
 
 def kmeans_library_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,10 @@ def test_sessions_need_no_join_and_no_product(spark, sf_dir):
     assert "Join" not in plan and "product_id" not in plan
     # one more shuffle, of the partial sessions by user
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+
+
+def test_library_segments_do_not_build_sessions_again(spark, sf_dir):
+    from rowsmith.plans import segmentation
+
+    plan = plan_of(segmentation.kmeans_library_segments(spark, sf_dir))
+    assert "Window" not in plan and "click_events" not in plan
