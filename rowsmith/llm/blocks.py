@@ -25,13 +25,26 @@ BLOCK_BYTES = 8 << 20
 BUCKET_HASHES = 2_000_000
 
 
+def joined(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches put together up to ``max_bytes``, as Spark may send smaller ones."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > max_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack(docs: DataFrame, scratch: Scratch, text: str = "text",
          max_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Store ``docs`` as blocks: ``block`` (number), ``bytes`` and ``content``."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in joined(batches, max_bytes):
             for part in slices(batch, text, max_bytes):
                 sink = pa.BufferOutputStream()
                 options = pa.ipc.IpcWriteOptions(compression="zstd")
