@@ -95,6 +95,7 @@ def issue_day(c: Column | str) -> Column:
 # Accepted event time layouts: ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS``,
 # ``MM/DD/YYYY HH:MM:SS`` and ``MM/DD/YYYY HH:MM``, each field with one or two digits.
 ISO_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:\s+|T)([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+PLAIN_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?$"
 
 
@@ -104,13 +105,15 @@ def parse_event_time(c: Column | str) -> Column:
 
     Two pattern tests admit only the accepted layouts; a US date is then rewritten in ISO
     order and the text cast to ``timestamp_ntz``, which checks the calendar and clock without
-    any time zone (so no daylight-saving gap can move a wall-clock time).
+    any time zone (so no daylight-saving gap can move a wall-clock time). Text that the cast reads
+    as it stands, which most is, takes one pattern test and no rewriting.
     """
     s = strip(col_of(c))
     ok = s.rlike(ISO_TIME) | s.rlike(US_TIME)
     iso = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+", "$3-$1-$2 ")
     iso = F.regexp_replace(iso, r"\s+", " ")
-    return F.when(ok, iso.try_cast("timestamp_ntz"))
+    plain = s.rlike(PLAIN_TIME)
+    return F.when(plain, s.try_cast("timestamp_ntz")).when(ok, iso.try_cast("timestamp_ntz"))
 
 
 def wall_seconds(ts: Column | str) -> Column:

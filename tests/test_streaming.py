@@ -128,6 +128,16 @@ def test_conversion_by_device_takes_small_event_files_together(spark):
     assert len(batches_written(f"{base}/out/partial_sessions")) == 1
 
 
+def test_new_events_are_looked_up_once_in_state(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    # made-up events of one user
+    _land(spark, [(i, "u1", f"2024-01-01 10:0{i}:00", None, "view", None, None, "2.0", "mobile", "direct")
+                  for i in range(10)], CLICK_EVENTS, f"{base}/landing")
+    query = jobs.run_sessions(spark, f"{base}/landing", f"{base}/ckpt", f"{base}/out")
+    state = next(p.stateOperators[0] for p in query.recentProgress if p.numInputRows)
+    assert state.customMetrics["rocksdbGetCount"] == 10
+
+
 def test_rows_without_keys_all_stay(spark):
     rows = spark.range(1)
     log = KeyedChangeLog(tempfile.mkdtemp(prefix="log-") + "/t", [], compact_every=1)
