@@ -101,9 +101,6 @@ def funnel_counts(events: DataFrame) -> DataFrame:
     )
 
 
-# What sessions need to know of an event.
-SESSION_COLUMNS = ["event_id", "user_id", "ts", "event_type", "price", "device_type",
-                   "traffic_source"]
 PARTIAL_KEYS = ["user_id", "day", "_bucket"]
 
 
@@ -113,9 +110,15 @@ def time_bucket(ts: Column, bucket_minutes: int) -> Column:
 
 
 def bucketed_events(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """What sessions need to know of each event, with its ``day`` and time bucket."""
-    return events.select(*SESSION_COLUMNS).withColumns(
-        {"day": F.to_date("ts"), "_bucket": time_bucket(F.col("ts"), bucket_minutes)})
+    """What sessions need to know of each event, with its ``day`` and time bucket.
+
+    Every event is shuffled with these columns, so only purchases have their price, as ``revenue``.
+    """
+    etype = F.col("event_type")
+    return events.select(
+        "event_id", "user_id", "ts", funnel_stage(etype).alias("stage"),
+        F.when(etype == "purchase", F.col("price")).alias("revenue"), "device_type", "traffic_source",
+        F.to_date("ts").alias("day"), time_bucket(F.col("ts"), bucket_minutes).alias("_bucket"))
 
 
 def partial_sessions(
@@ -137,31 +140,36 @@ def partial_sessions(
 
 
 def cut_sessions(ev: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Partial sessions of ``bucketed_events`` that hold each event once."""
+    """Partial sessions of ``bucketed_events`` that hold each event once.
+
+    Event ids only tell which of several events at one time is a session's first, so they are not
+    shuffled unless the rules take device and source from the first event.
+    """
     keys = PARTIAL_KEYS
-    w = Window.partitionBy(*keys).orderBy("ts", "event_id")
+    w = Window.partitionBy(*keys).orderBy("ts")
     prev = F.lag("ts").over(w)
     starts = prev.isNull() | (seconds_between(prev, F.col("ts")) > rules.gap_seconds)
-    ev = ev.withColumn("_start", starts.cast("int")).withColumn(
-        "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    # Summed up to each time, so that events at one time are in one session in whatever order they come.
+    ev = ev.withColumn("_start", starts.cast("int")).withColumn("_local", F.sum("_start").over(w))
 
-    etype = F.col("event_type")
-    is_purchase = etype == "purchase"
+    stage = F.col("stage")
     first_key = F.struct("ts", "event_id")
+    first_event = [
+        F.min(first_key).alias("_first"),
+        F.min_by("device_type", first_key).alias("_first_device"),
+        F.min_by("traffic_source", first_key).alias("_first_source"),
+    ] if rules.first_event_attribution else []
     return ev.groupBy(*keys, "_local").agg(
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
         F.count(F.lit(1)).alias("event_count"),
-        F.sum(F.when(is_purchase, F.col("price"))).alias("_revenue"),
-        F.min(first_key).alias("_first"),
-        F.min_by("device_type", first_key).alias("_first_device"),
-        F.min_by("traffic_source", first_key).alias("_first_source"),
+        F.sum("revenue").alias("_revenue"),
+        *first_event,
         F.min("device_type").alias("_min_device"),
         F.min("traffic_source").alias("_min_source"),
-        F.bool_or(etype == "view").alias("has_view"),
-        F.bool_or(etype.isin(*CART_TYPES)).alias("has_cart"),
-        F.bool_or(is_purchase).alias("has_purchase"),
+        F.bool_or(stage == "view").alias("has_view"),
+        F.bool_or(stage == "cart").alias("has_cart"),
+        F.bool_or(stage == "purchase").alias("has_purchase"),
     )
 
 

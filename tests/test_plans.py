@@ -67,6 +67,16 @@ def test_sessions_need_no_join_and_no_product(spark, sf_dir):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
 
 
+def test_new_events_are_cut_into_sessions_without_ids_and_prices(spark, sf_dir):
+    raw = read_table(spark, sf_dir, "click_events")
+    for rules, needs_id in ((SS.DEFAULT_RULES, True), (SS.SessionRules.dataframe_rules(), False)):
+        new = SS.bucketed_events(SS.typed_events(raw.limit(10), rules)).localCheckpoint()
+        shuffled = plan_of(SS.cut_sessions(new, rules)).split("Exchange hashpartitioning")[1].split("\n", 1)[1]
+        assert "revenue#" in shuffled and "price#" not in shuffled
+        # the first node below the shuffle says which columns it takes
+        assert ("event_id#" in shuffled.split("\n")[0]) == needs_id
+
+
 def test_library_segments_do_not_build_sessions_again(spark, sf_dir):
     from rowsmith.plans import segmentation
 

@@ -60,6 +60,33 @@ def test_cleaning_drops_bad_times_and_users_and_repeats(spark):
     assert out[8]["price"] == 0.0
 
 
+def test_sessions_of_odd_events(spark):
+    rows = [
+        ev(2, "u1", "2024-01-01 10:00:00", "purchase", price="2.50", device="desktop", source=None),
+        ev(1, "u1", "2024-01-01 10:00:00", None, price="9.00", device="tablet", source=""),  # same time, lower id
+        ev(3, "u1", "2024-01-01 10:05:00", "Purchase", price=None),
+        ev(4, "u1", "2024-01-01 12:00:00", "addtocart", device=None),
+        ev(4, "u2", "2024-01-01 12:00:00", None, price=None, device=None, source=None),  # an id of another user
+        ev(5, None, "2024-01-01 12:00:00", "view"),
+    ]
+    raw = events_df(spark, rows + rows)
+    columns = ["user_id", "session_num", "event_count", "converted", "total_revenue", "device_type",
+               "traffic_source", "has_view", "has_cart", "has_purchase"]
+    found = {}
+    for rules in (SS.DEFAULT_RULES, SS.SessionRules.dataframe_rules()):
+        sessions = SS.sessionize(SS.typed_events(raw, rules), rules).select(*columns)
+        found[rules] = [tuple(r) for r in sessions.orderBy("user_id", "session_num").collect()]
+    assert found[SS.DEFAULT_RULES] == [
+        ("u1", 1, 3, True, 2.5, "tablet", None, False, False, True),
+        ("u1", 2, 1, False, 0.0, None, "direct", False, True, False),
+        ("u2", 1, 1, False, 0.0, None, None, False, False, False)]
+    assert found[SS.SessionRules.dataframe_rules()] == [
+        ("", 1, 1, False, 0.0, "mobile", "direct", True, False, False),
+        ("u1", 1, 3, True, 2.5, "desktop", "direct", False, False, True),
+        ("u1", 2, 1, False, 0.0, None, "direct", False, True, False),
+        ("u2", 1, 1, False, 0.0, None, None, False, False, False)]
+
+
 def test_duration_buckets(spark):
     df = spark.createDataFrame([(m, True) for m in (5.0, 5.01, 60.0, 60.01)],
                                "duration_minutes double, converted boolean")
