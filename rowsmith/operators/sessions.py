@@ -184,16 +184,18 @@ def stitch_sessions(partial: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
     """
     w = Window.partitionBy("user_id").orderBy("start_time")
     ended = F.max("end_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    continues = (F.to_date("_ended") == F.col("day")) & (
+    continues = (F.to_date("_ended") == F.to_date("start_time")) & (
         seconds_between(F.col("_ended"), F.col("start_time")) <= rules.gap_seconds)
     starts = F.when(continues, 0).otherwise(1)
+    if rules.first_event_attribution:  # the time of the first event is the start
+        partial = partial.withColumn("_first", F.col("_first.event_id"))
     numbered = partial.withColumn("_ended", ended).withColumn("_start", starts).withColumn(
         "session_num",
         F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
 
     if rules.first_event_attribution:
-        device = F.min_by("_first_device", "_first")
-        source = F.min_by("_first_source", "_first")
+        first = F.struct("start_time", "_first")
+        device, source = F.min_by("_first_device", first), F.min_by("_first_source", first)
     else:
         device, source = F.min("_min_device"), F.min("_min_source")
     s = numbered.groupBy("user_id", "session_num").agg(

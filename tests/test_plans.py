@@ -77,6 +77,14 @@ def test_new_events_are_cut_into_sessions_without_ids_and_prices(spark, sf_dir):
         assert ("event_id#" in shuffled.split("\n")[0]) == needs_id
 
 
+def test_stitching_shuffles_each_time_once(spark, sf_dir):
+    events = SS.typed_events(read_table(spark, sf_dir, "click_events").limit(10))
+    partial = SS.partial_sessions(events).localCheckpoint()
+    shuffled = plan_of(SS.stitch_sessions(partial)).split("Exchange hashpartitioning")[1].split("\n")[1]
+    # neither the day nor the first event's time, which the start tells
+    assert "start_time#" in shuffled and "day#" not in shuffled and ".event_id AS _first#" in shuffled
+
+
 def test_library_segments_do_not_build_sessions_again(spark, sf_dir):
     from rowsmith.plans import segmentation
 
