@@ -85,6 +85,15 @@ def test_stitching_shuffles_each_time_once(spark, sf_dir):
     assert "start_time#" in shuffled and "day#" not in shuffled and ".event_id AS _first#" in shuffled
 
 
+def test_kmeans_step_moves_no_columns_that_features_do_not_need(spark, sf_dir):
+    from rowsmith.plans import segmentation
+
+    plan = plan_of(segmentation.kmeans_single_step(spark, sf_dir))
+    assert not [c for c in ("device_type", "traffic_source", "stage#") if c in plan]
+    # copies of an event are combined within each task before they are shuffled
+    assert re.search(r"Exchange hashpartitioning\([^)]*event_id[^)]*\).*\n.*HashAggregate.*partial_first", plan)
+
+
 def test_library_segments_do_not_build_sessions_again(spark, sf_dir):
     from rowsmith.plans import segmentation
 
